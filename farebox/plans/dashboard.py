@@ -20,6 +20,7 @@ from farebox.operators.quantiles import approx_quantiles, hazen_quantiles
 from farebox.operators.ranking import top_row
 from farebox.operators.reshape import month_matrix
 from farebox.plans.stations import CLEAN_ROWS_SQL, clean_rows
+from farebox.session import workspace
 
 ROW_COLUMNS = ("record_id", "station_id", "operator_id", "date", "year", "transport_type", "ridership")
 WHISKER_SPAN = 1.5
@@ -76,11 +77,24 @@ def _fences(q: DataFrame) -> DataFrame:
             .withColumn("_hi_fence", F.col("q3") + F.lit(WHISKER_SPAN) * iqr)
 
 
+BROADCAST_GROUP_ROWS = 1_000_000
+
+
+def bounded_broadcast(per_group: DataFrame, limit: int = BROADCAST_GROUP_ROWS) -> DataFrame:
+    """Mark a one-row-per-group table for broadcast when its counted size is within ``limit``.
+
+    Past the limit the join is left to the planner (shuffle join, with
+    adaptive execution splitting a skewed key).
+    """
+    workspace(per_group.sparkSession)
+    per_group = per_group.checkpoint()
+    return F.broadcast(per_group) if per_group.count() <= limit else per_group
+
+
 def _with_whiskers(rows: DataFrame, g: list[str], q: DataFrame) -> DataFrame:
     fences = _fences(q)
-    # One row per group: its size is the number of groups, broadcast to the scan.
     r = F.col("ridership").cast("double")
-    joined = rows.select(*g, r.alias("_v")).join(F.broadcast(fences.select(*g, "_lo_fence", "_hi_fence")), g)
+    joined = rows.select(*g, r.alias("_v")).join(bounded_broadcast(fences.select(*g, "_lo_fence", "_hi_fence")), g)
     whiskers = joined.groupBy(*g).agg(
         F.min(F.when(F.col("_v") >= F.col("_lo_fence"), F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_hi_fence"), F.col("_v"))).alias("upper_whisker"))
@@ -91,7 +105,7 @@ def box_outliers(rows: DataFrame, stats: DataFrame | None = None, group_cols=("t
     """Rows strictly outside their group's whiskers."""
     g = list(group_cols)
     stats = stats if stats is not None else box_stats(rows, g)
-    w = F.broadcast(stats.select(*g, "lower_whisker", "upper_whisker"))
+    w = bounded_broadcast(stats.select(*g, "lower_whisker", "upper_whisker"))
     out = rows.join(w, g).filter((F.col("ridership") < F.col("lower_whisker")) |
                                  (F.col("ridership") > F.col("upper_whisker")))
     return out.drop("lower_whisker", "upper_whisker")
@@ -213,7 +227,7 @@ def approx_box_outliers(rows: DataFrame, group_cols=("transport_type",), accurac
     fences = _fences(approx_box_stats(rows, g, accuracy))
     r = F.col("ridership").cast("double")
     joined = rows.select(*g, r.alias("_v")).filter(F.col("_v").isNotNull()).join(
-        F.broadcast(fences.select(*g, "n", "_lo_fence", "_hi_fence")), g)
+        bounded_broadcast(fences.select(*g, "n", "_lo_fence", "_hi_fence")), g)
     return joined.groupBy(*g, "n").agg(
         F.count(F.when((F.col("_v") < F.col("_lo_fence")) | (F.col("_v") > F.col("_hi_fence")), 1)).alias("outliers"))
 
