@@ -73,35 +73,39 @@ def terminal_row_total(terminal: DataFrame) -> DataFrame:
     return terminal.select("_pos", "operator_id", "date", total.alias("ridership"))
 
 
-def _finish(rows: DataFrame, first: int, last: int) -> DataFrame:
+def _finish(rows: DataFrame, first: int, last: int, carry=()) -> DataFrame:
     rows = rows.withColumn("year", F.year("date"))
-    return filter_year_range(rows, first, last).select(*CONFORMED_COLUMNS)
+    return filter_year_range(rows, first, last).select(*CONFORMED_COLUMNS, *carry)
 
 
-def conform_wide(wide: DataFrame, strict: bool) -> DataFrame:
+def conform_wide(wide: DataFrame, strict: bool, dedupe: bool = True, carry=()) -> DataFrame:
     """Wide records to subway and bus rows.
 
     Records with a null date or count are dropped; among records equal in
-    operator and the texts of date and both counts the lowest ``_pos`` stays.
+    operator and the texts of date and both counts the lowest ``_pos`` stays
+    (unless ``dedupe`` is off).  Columns in ``carry`` pass through.
     """
-    texts = wide.select("_pos", "operator_id", "date", SUBWAY_COL, BUS_COL)
-    kept = drop_exact_duplicates(drop_null_rows(texts, ["date", SUBWAY_COL, BUS_COL]), ignore=["_pos"])
-    long = unpivot_modes(kept, ["_pos", "operator_id", "date"], WIDE_MODES)
+    texts = wide.select("_pos", "operator_id", "date", SUBWAY_COL, BUS_COL, *carry)
+    kept = drop_null_rows(texts, ["date", SUBWAY_COL, BUS_COL])
+    if dedupe:
+        kept = drop_exact_duplicates(kept, ignore=["_pos", *carry])
+    long = unpivot_modes(kept, ["_pos", "operator_id", "date", *carry], WIDE_MODES)
     number = to_number_strict("ridership") if strict else to_number_lenient("ridership")
     return long.select("operator_id", "_pos", day_of(parse_feed_timestamp("date", strict=True)).alias("date"),
-                       number.alias("ridership"), "transport_type")
+                       number.alias("ridership"), "transport_type", *carry)
 
 
-def conform_terminal_strict(terminal: DataFrame) -> DataFrame:
+def conform_terminal_strict(terminal: DataFrame, dedupe: bool = True, carry=()) -> DataFrame:
     """Terminal records to ferry rows by the batch rules: a missing count drops the record."""
-    kept = drop_null_rows(terminal.select("_pos", "operator_id", "date", *TERMINAL_COUNTS), list(TERMINAL_COUNTS))
+    kept = drop_null_rows(terminal.select("_pos", "operator_id", "date", *TERMINAL_COUNTS, *carry),
+                          list(TERMINAL_COUNTS))
     typed = kept.select("_pos", "operator_id",
                         day_of(parse_feed_timestamp("date", strict=True)).alias("date"),
                         to_number_strict("whitehall_terminal", "whitehall count").alias("_w"),
-                        to_number_strict("stgeorge_terminal", "stgeorge count").alias("_s"))
-    distinct = drop_exact_duplicates(typed, ignore=["_pos"])
+                        to_number_strict("stgeorge_terminal", "stgeorge count").alias("_s"), *carry)
+    distinct = drop_exact_duplicates(typed, ignore=["_pos", *carry]) if dedupe else typed
     return distinct.select("operator_id", "_pos", "date", (F.col("_w") + F.col("_s")).alias("ridership"),
-                           F.lit(feeds.FERRY).alias("transport_type"))
+                           F.lit(feeds.FERRY).alias("transport_type"), *carry)
 
 
 def conform_terminal_lenient(terminal: DataFrame) -> DataFrame:
@@ -118,10 +122,16 @@ def conform_terminal_lenient(terminal: DataFrame) -> DataFrame:
                            F.lit(feeds.FERRY).alias("transport_type"))
 
 
-def conform_strict(wide: DataFrame, terminal: DataFrame, first: int = 2020, last: int = 2024) -> DataFrame:
-    """Both feeds conformed by the batch rules; keys may still repeat."""
-    both = conform_wide(wide, strict=True).unionByName(conform_terminal_strict(terminal))
-    return _finish(both, first, last)
+def conform_strict(wide: DataFrame, terminal: DataFrame, first: int = 2020, last: int = 2024,
+                   dedupe: bool = True, carry=()) -> DataFrame:
+    """Both feeds conformed by the batch rules; keys may still repeat.
+
+    With ``dedupe`` off every eligible record gives its rows, which is what
+    a replay over subsets of the records needs; ``carry`` columns pass through.
+    """
+    both = conform_wide(wide, strict=True, dedupe=dedupe, carry=carry).unionByName(
+        conform_terminal_strict(terminal, dedupe=dedupe, carry=carry))
+    return _finish(both, first, last, carry)
 
 
 def conform_lenient(wide: DataFrame, terminal: DataFrame, first: int = 2020, last: int = 2024) -> DataFrame:
