@@ -30,7 +30,7 @@ from farebox.functions.numbers import round_half_up
 from farebox.operators.cleaning import first_per_key
 from farebox.plans import feeds as feed_plans
 from farebox.plans.feeds import DAILY_KEY
-from farebox.plans.stations import clean_rows
+from farebox.plans.stations import CLEAN_ROWS_SQL, clean_rows
 from farebox.plans.warehouse import DAILY_SCHEMA, TYPES_SCHEMA, YEARLY_SCHEMA, Warehouse
 from farebox.session import new_run_folder, workspace
 from farebox.sources import tables
@@ -588,3 +588,17 @@ SELECT coalesce((SELECT sum(ridership) FROM _r), 0)::DOUBLE AS total,
        (SELECT count(*) FROM daily_ridership)::BIGINT AS rows
 FROM (SELECT 1) LEFT JOIN (SELECT * FROM _r ORDER BY ridership DESC, date, transport_type, operator_id LIMIT 1) p
   ON TRUE"""
+
+UPSERT_TRANSPORT_TYPES_SQL = CLEAN_ROWS_SQL + """
+, _modes AS (
+  SELECT transport_type FROM clean
+  UNION SELECT transport_type FROM (""" + feed_plans.CONFORMED_LENIENT_SQL + """ SELECT transport_type FROM conformed)
+),
+_unseen AS (
+  SELECT DISTINCT transport_type FROM _modes
+  WHERE transport_type IS NOT NULL AND transport_type NOT IN (SELECT transport_type FROM transport_types)
+)
+SELECT transport_type_id, transport_type FROM transport_types
+UNION ALL
+SELECT ((SELECT coalesce(max(transport_type_id), 0) FROM transport_types)
+        + row_number() OVER (ORDER BY transport_type))::INTEGER, transport_type FROM _unseen"""
