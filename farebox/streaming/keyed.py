@@ -1,0 +1,71 @@
+"""A table of one row per key, merged batch by batch on read.
+
+Each micro-batch writes its rows to ``epochs/epoch=<id>``; the table's
+content is, per key, the row that comes first in ``order`` over all epochs
+written so far.  Because "first in a fixed order" is associative and
+commutative, the result does not depend on how the stream was cut into
+batches or in which order the reports arrived.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from farebox.operators.cleaning import first_per_key
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[Column],
+                 schema, partition_by: Sequence[str] = ("year",)):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
+        self.order = list(order)
+        self.schema = schema
+        self.partition_by = list(partition_by)
+
+    @property
+    def epochs_path(self) -> str:
+        return f"{self.path}/epochs"
+
+    def epoch_folder(self, epoch_id: int) -> str:
+        return f"{self.epochs_path}/epoch={int(epoch_id)}"
+
+    def write_epoch(self, rows: DataFrame, epoch_id: int) -> None:
+        """Write one batch's rows; a replayed epoch replaces its own folder only."""
+        writer = rows.select(*self.schema.fieldNames()).write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(self.epoch_folder(epoch_id))
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    def all_rows(self, before_epoch: int | None = None) -> DataFrame:
+        """Every stored row (all epochs, or those before ``before_epoch``) with its ``epoch``."""
+        if not self._exists(self.epochs_path):
+            return self.spark.createDataFrame([], self.schema).withColumn("epoch", F.lit(0).cast("long"))
+        with_epoch = StructType([*self.schema.fields, StructField("epoch", LongType())])
+        df = self.spark.read.schema(with_epoch).option("basePath", self.epochs_path).parquet(self.epochs_path)
+        if before_epoch is not None:
+            df = df.filter(F.col("epoch") < before_epoch)
+        return df
+
+    def read(self, before_epoch: int | None = None) -> DataFrame:
+        """The table: per key the first row in ``order``."""
+        rows = self.all_rows(before_epoch)
+        return first_per_key(rows, self.key, self.order).select(*self.schema.fieldNames())
+
+    def compact(self, out: str) -> str:
+        """Write the resolved table once, partitioned like the epochs, and return its folder."""
+        writer = self.read().write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(out)
+        return out
