@@ -316,8 +316,8 @@ def replay_fetch_loads(wh: Warehouse, wide: DataFrame, terminal: DataFrame, unti
     tables as they stand after ``until`` (default: the last fetch day).
     Returns the last ledger row.
     """
-    fetch = lambda df: df.withColumn("fetch_day", utc_day("fetched_at"))
-    w, t = fetch(wide), fetch(terminal)
+    w = wide.withColumn("fetch_day", utc_day("fetched_at"))
+    t = terminal.withColumn("fetch_day", utc_day("fetched_at"))
     if until is not None:
         w, t = w.filter(F.col("fetch_day") <= F.lit(until)), t.filter(F.col("fetch_day") <= F.lit(until))
     rows = feed_plans.conform_strict(w, t, dedupe=False, carry=("fetch_day",))
