@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from farebox.session import workspace
 
-HISTOGRAM_BUCKETS = 1024
-DIRECT_RANK_ROWS = 4096
+HISTOGRAM_BUCKETS = 1024          # fewest buckets per interval and round
+MAX_HISTOGRAM_BUCKETS = 65_536     # most buckets per interval and round
+HISTOGRAM_BUDGET = 1 << 22         # bound on histogram rows per round, over all intervals
+DIRECT_RANK_ROWS = 65_536          # an interval this small is ranked directly
 BROADCAST_TARGET_ROWS = 1_000_000
 MAX_ROUNDS = 80
 
@@ -32,39 +34,41 @@ def _maybe_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_TARGET_ROW
 
 
 def exact_rank_values(data: DataFrame, group_cols: Sequence[str], value_col: str, targets: DataFrame,
-                      buckets: int = HISTOGRAM_BUCKETS, direct_rows: int = DIRECT_RANK_ROWS) -> DataFrame:
+                      buckets: int | None = None, direct_rows: int | None = None) -> DataFrame:
     """The value at 1-based rank ``k`` of every group, for each row of ``targets``.
 
     ``data`` holds ``group_cols`` and a non-null, non-NaN ``value_col``;
-    ``targets`` holds ``group_cols``, ``k`` and the group's ``lo``/``hi`` (its
-    minimum and maximum).  Returns ``group_cols``, ``k`` and ``value``.
+    ``targets`` holds ``group_cols``, ``k``, the group's ``lo``/``hi`` (its
+    minimum and maximum) and ``rows`` (its size).  Returns ``group_cols``,
+    ``k`` and ``value``.
     """
     workspace(data.sparkSession)
+    direct_rows = DIRECT_RANK_ROWS if direct_rows is None else direct_rows
     g = list(group_cols)
     v = F.col(value_col)
-    state = (targets.select(*g, F.col("k").cast("long"), F.col("lo").cast("double"), F.col("hi").cast("double"))
+    # ``rows`` is the number of values inside [lo, hi]; a group small enough is ranked directly.
+    state = (targets.select(*g, F.col("k").cast("long"), F.col("lo").cast("double"), F.col("hi").cast("double"),
+                            F.col("rows").cast("long"))
                     .withColumn("below", F.lit(0).cast("long"))
-                    .withColumn("rows", F.lit(None).cast("long"))
                     .checkpoint())
+    settled_c = F.col("lo") == F.col("hi")
+    small_c = ~settled_c & (F.col("rows") <= direct_rows)
+    open_c = ~settled_c & (F.col("rows") > direct_rows)
     done_parts = []
     for _ in range(MAX_ROUNDS):
-        # Targets whose interval holds one distinct value are answered.
-        settled = state.filter(F.col("lo") == F.col("hi"))
-        done_parts.append(settled.select(*g, "k", F.col("lo").alias("value")))
-        open_ = state.filter((F.col("lo") != F.col("hi")) &
-                             (F.col("rows").isNull() | (F.col("rows") > direct_rows)))
-        small = state.filter((F.col("lo") != F.col("hi")) & (F.col("rows") <= direct_rows))
-        n_small = small.count()
-        if n_small:
-            done_parts.append(_rank_directly(data, g, value_col, small, n_small).checkpoint())
-        n_open = open_.count()
-        if n_open == 0:
+        counts = state.agg(F.count(F.when(small_c, 1)).alias("small"), F.count(F.when(open_c, 1)).alias("open")).first()
+        done_parts.append(state.filter(settled_c).select(*g, "k", F.col("lo").alias("value")))
+        if counts["small"]:
+            done_parts.append(_rank_directly(data, g, value_col, state.filter(small_c), counts["small"]).checkpoint())
+        if counts["open"] == 0:
             break
+        open_ = state.filter(open_c)
         intervals = open_.select(*g, "lo", "hi").distinct()
-        hits = (data.join(_maybe_broadcast(intervals, n_open), g)
+        per = buckets or max(HISTOGRAM_BUCKETS, min(MAX_HISTOGRAM_BUCKETS, HISTOGRAM_BUDGET // counts["open"]))
+        hits = (data.join(_maybe_broadcast(intervals, counts["open"]), g)
                     .filter((v >= F.col("lo")) & (v <= F.col("hi"))))
         width = F.col("hi") - F.col("lo")
-        bucket = F.least(F.floor((v - F.col("lo")) / width * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
+        bucket = F.least(F.floor((v - F.col("lo")) / width * F.lit(float(per))), F.lit(per - 1)).cast("int")
         hist = (hits.groupBy(*g, "lo", "hi", bucket.alias("b"))
                     .agg(F.count(F.lit(1)).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax")))
         joined = open_.drop("rows").join(hist, [*g, "lo", "hi"])
@@ -73,8 +77,8 @@ def exact_rank_values(data: DataFrame, group_cols: Sequence[str], value_col: str
         chosen = cum.filter((F.col("below") + F.col("cum") - F.col("cnt") < F.col("k")) &
                             (F.col("k") <= F.col("below") + F.col("cum")))
         state = chosen.select(*g, "k", F.col("bmin").alias("lo"), F.col("bmax").alias("hi"),
-                              (F.col("below") + F.col("cum") - F.col("cnt")).alias("below"),
-                              F.col("cnt").alias("rows")).checkpoint()
+                              F.col("cnt").alias("rows"),
+                              (F.col("below") + F.col("cum") - F.col("cnt")).alias("below")).checkpoint()
     else:
         raise RuntimeError("rank selection did not converge")
     out = done_parts[0]
@@ -116,7 +120,8 @@ def hazen_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
         with_h = stats.select("*", *[h.alias(f"_h{i}") for i, h in enumerate(hs)])
         ks = F.array_distinct(F.array(*[c for i in range(len(probs))
                                          for c in (F.floor(f"_h{i}"), F.ceil(f"_h{i}"))]))
-        targets = with_h.select(*g, F.explode(ks).alias("k"), F.col("min").alias("lo"), F.col("max").alias("hi"))
+        targets = with_h.select(*g, F.explode(ks).alias("k"), F.col("min").alias("lo"), F.col("max").alias("hi"),
+                                F.col("n").alias("rows"))
         values = exact_rank_values(data, g, value_col, targets)
         by_group = values.groupBy(*g).agg(
             F.map_from_entries(F.collect_list(F.struct(F.col("k"), F.col("value")))).alias("_at"))

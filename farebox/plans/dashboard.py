@@ -9,7 +9,7 @@ under ``root``.  Sums and means skip nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import day_type, month_label
@@ -121,10 +121,10 @@ def monthly_totals(rows: DataFrame) -> DataFrame:
 def mode_share(rows: DataFrame) -> DataFrame:
     """Each mode's total and its percentage of all riders (null when that sum is 0).
 
-    The grand total is a scalar subquery, run once and inlined as a constant.
+    The grand total is summed over the per-mode totals, one row per mode.
     """
     per_mode = rows.groupBy("transport_type").agg(_sum().alias("total_ridership"))
-    grand = rows.select(_sum()).scalar()
+    grand = F.sum("total_ridership").over(Window.partitionBy())
     return per_mode.withColumn("percent", percent_of("total_ridership", grand))
 
 
@@ -165,24 +165,36 @@ def year_month_matrix(rows: DataFrame) -> DataFrame:
 def kpi_figures(rows: DataFrame, entity_col: str = "station_id") -> DataFrame:
     """One row of headline figures: total, avg_daily, the peak row, top_mode and rows.
 
-    The peak row is a ``min_by`` in the same global aggregation as the total,
-    so the table is scanned once for both; the daily mean and the top mode
-    are scalar subqueries over their own aggregations.
+    One pass over the rows aggregates them per (date, mode) cell, keeping
+    the cell's sum, row count and best row.  Every figure is then read off
+    the cells (one row per calendar day and mode): the mean of the daily
+    sums is the total over the number of days with values, and each mode's
+    total is a window over its cells.
     """
     r = F.col("ridership").cast("double")
-    present = rows.filter(F.col("ridership").isNotNull())
-    peak = F.min_by(F.struct(F.col("date").alias("date"), F.col("transport_type").alias("mode"),
-                             F.col(entity_col).alias("entity"), r.alias("ridership")),
-                    F.struct((-r).alias("neg"), F.col("date"), F.col("transport_type"), F.col(entity_col)))
-    base = present.agg(F.coalesce(F.sum(r), F.lit(0.0)).alias("total"), peak.alias("_peak"))
-    avg_daily = avg_daily_riders(present).select("avg_daily").scalar()
-    top = top_mode(present).select("top_mode").scalar()
-    n_rows = rows.select(F.count(F.lit(1))).scalar()
+    order = F.struct((-r).alias("neg"), F.col("date"), F.col("transport_type"), F.col(entity_col))
+    best = F.struct(F.col("date").alias("date"), F.col("transport_type").alias("mode"),
+                    F.col(entity_col).alias("entity"), r.alias("ridership"))
+    cells = rows.groupBy("date", "transport_type").agg(
+        F.sum(r).alias("_sum"), F.count(F.lit(1)).alias("_rows"), F.count(r).alias("_present"),
+        F.min_by(F.when(r.isNotNull(), best), F.when(r.isNotNull(), order)).alias("_best"),
+        F.min(F.when(r.isNotNull(), order)).alias("_order"))
+    has_values = F.col("_present") > 0
+    mode_total = F.sum(F.when(has_values, F.col("_sum"))).over(Window.partitionBy("transport_type"))
+    cells = cells.withColumn("_mode_total", mode_total)
+    top_order = F.struct((-F.col("_mode_total")).alias("neg"), F.col("transport_type"))
+    base = cells.agg(
+        F.coalesce(F.sum("_sum"), F.lit(0.0)).alias("total"),
+        F.countDistinct(F.when(has_values, F.col("date"))).alias("_days"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
+        F.min_by("_best", "_order").alias("_peak"),
+        F.min_by("transport_type", F.when(has_values, top_order)).alias("_top"))
+    avg_daily = F.coalesce(F.col("total") / F.when(F.col("_days") > 0, F.col("_days")), F.lit(0.0))
     return base.select(
         "total", avg_daily.alias("avg_daily"),
         F.col("_peak.date").alias("peak_date"), F.col("_peak.mode").alias("peak_mode"),
         F.col("_peak.entity").alias(f"peak_{entity_col}"), F.col("_peak.ridership").alias("peak_ridership"),
-        top.alias("top_mode"), n_rows.alias("rows"))
+        F.coalesce(F.col("_top"), F.lit("N/A")).alias("top_mode"), "rows")
 
 
 def kpi_report_text(rows: DataFrame, entity_col: str = "station_id") -> DataFrame:

@@ -97,23 +97,29 @@ def operator_box_outliers(rows: DataFrame) -> DataFrame:
 
 
 def operator_kpis(rows: DataFrame) -> DataFrame:
-    """The headline figures per operator: total, mean day, peak row and top mode."""
+    """The headline figures per operator: total, mean day, peak row and top mode.
+
+    One pass aggregates the rows per (operator, date, mode) cell; the
+    figures are read off the cells, with each operator's mode totals as a
+    window over that operator's cells of one mode (bounded by calendar days).
+    """
     r = F.col("ridership").cast("double")
-    present = rows.filter(F.col("ridership").isNotNull())
-    base = present.groupBy("operator_id").agg(
-        F.sum(r).alias("total"),
-        F.min_by(F.struct(F.col("date"), F.col("station_id"), r.alias("ridership")),
-                 F.struct((-r).alias("neg"), F.col("date"), F.col("station_id"))).alias("_peak"))
-    daily = (present.groupBy("operator_id", "date").agg(F.sum(r).alias("_day"))
-                    .groupBy("operator_id").agg(F.avg("_day").alias("avg_daily")))
-    modes = (present.groupBy("operator_id", "transport_type").agg(F.sum(r).alias("_t"))
-                    .groupBy("operator_id")
-                    .agg(F.min_by("transport_type", F.struct((-F.col("_t")).alias("neg"),
-                                                             F.col("transport_type"))).alias("top_mode")))
-    return (base.join(daily, "operator_id").join(modes, "operator_id")
-                .select("operator_id", "total", "avg_daily", F.col("_peak.date").alias("peak_date"),
-                        F.col("_peak.station_id").alias("peak_station_id"),
-                        F.col("_peak.ridership").alias("peak_ridership"), "top_mode"))
+    order = F.struct((-r).alias("neg"), F.col("date"), F.col("station_id"))
+    cells = (rows.filter(F.col("ridership").isNotNull())
+                 .groupBy("operator_id", "date", "transport_type")
+                 .agg(F.sum(r).alias("_sum"),
+                      F.min_by(F.struct(F.col("date"), F.col("station_id"), r.alias("ridership")), order).alias("_best"),
+                      F.min(order).alias("_order")))
+    cells = cells.withColumn("_mode_total",
+                             F.sum("_sum").over(Window.partitionBy("operator_id", "transport_type")))
+    agg = cells.groupBy("operator_id").agg(
+        F.sum("_sum").alias("total"), F.countDistinct("date").alias("_days"),
+        F.min_by("_best", "_order").alias("_peak"),
+        F.min_by("transport_type", F.struct((-F.col("_mode_total")).alias("neg"),
+                                            F.col("transport_type"))).alias("top_mode"))
+    return agg.select("operator_id", "total", (F.col("total") / F.col("_days")).alias("avg_daily"),
+                      F.col("_peak.date").alias("peak_date"), F.col("_peak.station_id").alias("peak_station_id"),
+                      F.col("_peak.ridership").alias("peak_ridership"), "top_mode")
 
 
 def operator_month_matrix(rows: DataFrame) -> DataFrame:

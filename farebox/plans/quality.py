@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farebox.functions.dates import is_late
 from farebox.functions.text import normalize_mode
 from farebox.operators.cleaning import drop_exact_duplicates, drop_null_rows
+from farebox.plans import feeds as feed_plans
 from farebox.plans.stations import (
     _WS_SQL, CLEAN_ROWS_SQL, MAX_ABS_RIDERSHIP, MAX_MODE_LENGTH, clean_rows, clean_station_entries_to,
     read_clean_table, reject_summary,
@@ -89,10 +90,12 @@ def constraint_violations(entries: DataFrame, stations: DataFrame, modes: DataFr
     distinct = drop_exact_duplicates(entries).withColumn("transport_type", normalize_mode("transport_type"))
     known_modes = modes.select(F.col("transport_type").alias("_mode")).distinct().withColumn("_mode_known", F.lit(True))
     known_stations = stations.select("station_id").distinct().withColumn("_station_known", F.lit(True))
+    # Reports per station-day, combined map-side and joined back; unlike a window over
+    # the key, a station-day with very many reports is split by adaptive skew handling.
+    per_key = distinct.groupBy("station_id", "date").agg(F.count(F.lit(1)).alias("_per_key"))
     j = (distinct.join(known_modes, distinct["transport_type"] == known_modes["_mode"], "left")
-                 .join(known_stations, "station_id", "left"))
-    per_key = F.count(F.lit(1)).over(Window.partitionBy("station_id", "date"))
-    j = j.withColumn("_per_key", per_key)
+                 .join(known_stations, "station_id", "left")
+                 .join(per_key, ["station_id", "date"], "left"))
     mode, r = F.col("transport_type"), F.col("ridership")
     rules = F.array(
         F.when(mode.isNull(), F.lit("null_mode")),
@@ -220,3 +223,103 @@ UNION ALL SELECT 'bad_number', record_id, station_id, date FROM _k WHERE isnan(r
 UNION ALL SELECT 'duplicate_key', record_id, station_id, date FROM _k WHERE per_key > 1
 UNION ALL SELECT 'orphan_station', record_id, station_id, date FROM _k
   WHERE station_id NOT IN (SELECT station_id FROM stations)"""
+
+
+# ---------------------------------------------------------------- further reports
+
+def mode_dimension_drift(entries: DataFrame, modes: DataFrame) -> DataFrame:
+    """Mode spellings of the station feed whose normalized form is not in the mode dimension.
+
+    One row per distinct raw text: its normalized form, the reports using it
+    (exact copies folded) and the first and last service day it was seen,
+    to decide which new modes to admit or which spellings to map.
+    """
+    distinct = drop_exact_duplicates(entries.select("record_id", "station_id", "operator_id", "date",
+                                                    "transport_type", "ridership", "reported_at"))
+    known = modes.select(F.col("transport_type").alias("_known")).distinct()
+    texts = (distinct.filter(F.col("transport_type").isNotNull())
+                     .groupBy(F.col("transport_type").alias("raw_text"))
+                     .agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"),
+                          F.max("date").alias("last_date")))
+    norm = texts.withColumn("transport_type", normalize_mode("raw_text"))
+    drift = norm.join(known, norm["transport_type"] == known["_known"], "left_anti")
+    return drift.select("raw_text", "transport_type", "rows", "first_date", "last_date")
+
+
+def reporting_lag(entries: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Hours from the end of the service day (00:00 UTC of the next day) to the report, per operator and month.
+
+    Exact copies are folded first.  The median and 95th percentile come from
+    Spark's mergeable quantile sketch (rank error at most rows/``accuracy``),
+    so a large operator is summarized by every task at once.
+    """
+    distinct = drop_exact_duplicates(entries.select("record_id", "station_id", "operator_id", "date",
+                                                    "transport_type", "ridership", "reported_at"))
+    day_end = (F.unix_date("date").cast("long") + 1) * F.lit(86_400_000_000)
+    hours = (F.unix_micros("reported_at") - day_end) / F.lit(3_600_000_000.0)
+    return (distinct.groupBy("operator_id", F.year("date").alias("year"), F.month("date").alias("month"))
+                    .agg(F.count(F.lit(1)).alias("rows"),
+                         F.percentile_approx(hours, [0.5, 0.95], accuracy).alias("_q"),
+                         F.max(hours).alias("max_lag_hours"))
+                    .select("operator_id", F.col("year").cast("int"), F.col("month").cast("int"), "rows",
+                            F.col("_q")[0].alias("median_lag_hours"), F.col("_q")[1].alias("p95_lag_hours"),
+                            "max_lag_hours"))
+
+
+def feed_station_coverage(feed_rows: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per operator and day: the loaded feed rows, the clean station rows, and which side delivered.
+
+    ``coverage`` is 'both', 'feed_only' or 'stations_only'; days on which
+    neither side delivered are absent.
+    """
+    feed = feed_rows.groupBy("operator_id", "date").agg(F.count(F.lit(1)).alias("feed_rows"))
+    st = clean.groupBy("operator_id", "date").agg(F.count(F.lit(1)).alias("station_rows"))
+    both = feed.join(st, ["operator_id", "date"], "full")
+    coverage = (F.when(F.col("feed_rows").isNotNull() & F.col("station_rows").isNotNull(), F.lit("both"))
+                 .when(F.col("feed_rows").isNotNull(), F.lit("feed_only"))
+                 .otherwise(F.lit("stations_only")))
+    return both.select("operator_id", "date", F.coalesce("feed_rows", F.lit(0)).cast("long").alias("feed_rows"),
+                       F.coalesce("station_rows", F.lit(0)).cast("long").alias("station_rows"),
+                       coverage.alias("coverage"))
+
+
+def mode_dimension_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    return mode_dimension_drift(tables.station_entries(spark, root),
+                                tables.read_table(spark, root, tables.TRANSPORT_TYPES))
+
+
+def reporting_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    return reporting_lag(tables.station_entries(spark, root))
+
+
+def feed_station_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    feed = feed_plans.first_wins(feed_plans.strict_rows(spark, root))
+    return feed_station_coverage(feed, clean_rows(spark, root))
+
+
+MODE_DIMENSION_DRIFT_SQL = f"""
+WITH _d AS (SELECT DISTINCT * FROM station_entries),
+_t AS (
+  SELECT transport_type AS raw_text, lower(trim(transport_type, {_WS_SQL})) AS mode, count(*)::BIGINT AS rows,
+         min(date) AS first_date, max(date) AS last_date
+  FROM _d WHERE transport_type IS NOT NULL GROUP BY transport_type
+)
+SELECT raw_text, mode AS transport_type, rows, first_date, last_date FROM _t
+WHERE mode NOT IN (SELECT transport_type FROM transport_types)"""
+
+
+def _with_clean_rows(sql: str) -> str:
+    """Prefix a statement that starts with its own WITH list by the clean-row definitions."""
+    head = CLEAN_ROWS_SQL.strip()
+    assert head.startswith("WITH ") and sql.lstrip().startswith("WITH ")
+    return head + ",\n" + sql.lstrip()[len("WITH "):]
+
+
+FEED_STATION_COVERAGE_SQL = _with_clean_rows(feed_plans.STRICT_FIRST_WINS_SQL) + """
+, _f AS (SELECT operator_id, date, count(*) AS feed_rows FROM first_wins GROUP BY ALL),
+_s AS (SELECT operator_id, date, count(*) AS station_rows FROM clean GROUP BY ALL)
+SELECT coalesce(_f.operator_id, _s.operator_id) AS operator_id, coalesce(_f.date, _s.date) AS date,
+       coalesce(feed_rows, 0)::BIGINT AS feed_rows, coalesce(station_rows, 0)::BIGINT AS station_rows,
+       CASE WHEN feed_rows IS NOT NULL AND station_rows IS NOT NULL THEN 'both'
+            WHEN feed_rows IS NOT NULL THEN 'feed_only' ELSE 'stations_only' END AS coverage
+FROM _f FULL JOIN _s ON _f.operator_id = _s.operator_id AND _f.date = _s.date"""

@@ -73,10 +73,20 @@ def valid_reports(entries: DataFrame, first=FIRST_DAY, last=LAST_DAY) -> DataFra
 def clean_station_entries(entries: DataFrame, first=FIRST_DAY, last=LAST_DAY) -> DataFrame:
     """One trusted row per (station_id, date): the earliest valid report.
 
+    The day range and ridership tests reach the Parquet scan as pushed
+    filters.  The mode is normalized once, and its test orders the window
+    instead of filtering before it: a report with an unusable mode sorts
+    last in its station-day, wins only when no valid report exists, and is
+    then dropped.  (As a filter, Catalyst would inline the normalization
+    into every predicate and evaluate it several times per row.)
+
     Output columns: record_id, station_id, operator_id, date, year,
     transport_type, ridership, reported_at.
     """
-    winners = first_per_key(valid_reports(entries, first, last), STATION_KEY, earliest_report_order())
+    kept = entries.filter(in_day_range(F.col("date"), first, last) & valid_ridership(F.col("ridership")))
+    norm = with_normalized_mode(kept)
+    usable = valid_mode(F.col("transport_type"))
+    winners = first_per_key(norm, STATION_KEY, [usable.desc(), *earliest_report_order()]).filter(usable)
     return winners.select(
         "record_id", "station_id", "operator_id", "date", F.year("date").alias("year"),
         "transport_type", "ridership", "reported_at",

@@ -40,6 +40,7 @@ def test_exact_quantiles_match_brute_force_through_many_rounds(spark, monkeypatc
     # Small thresholds force several narrowing rounds even on a few thousand rows.
     monkeypatch.setattr(qmod, "DIRECT_RANK_ROWS", 5)
     monkeypatch.setattr(qmod, "HISTOGRAM_BUCKETS", 4)
+    monkeypatch.setattr(qmod, "MAX_HISTOGRAM_BUCKETS", 4)
     rng = np.random.default_rng(seed)
     groups = {
         "hot": list(rng.integers(0, 50, 3000)) + [1e9, -7.5],      # many ties and far outliers
