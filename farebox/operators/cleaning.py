@@ -90,3 +90,20 @@ def search_mode(df: DataFrame, pattern: str, mode_col: str = "transport_type") -
     if not pattern:
         return df
     return df.filter(F.col(mode_col).rlike("(?iu)" + pattern))
+
+
+def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
+    """Rename one column; nothing happens when ``old`` is absent (for example to repair
+    an upstream misspelling only where it occurs)."""
+    return df.withColumnRenamed(old, new) if old in df.columns else df
+
+
+def normalize_text_columns(df: DataFrame) -> DataFrame:
+    """Lower-case every text column and strip its outer white space (tabs, newlines and
+    no-break spaces included); other columns are unchanged."""
+    from pyspark.sql.types import StringType
+
+    from farebox.functions.text import normalize_mode
+
+    return df.select(*[normalize_mode(f.name).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+                       for f in df.schema.fields])

@@ -20,6 +20,7 @@ the ledger row is appended last.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -177,6 +178,16 @@ def load_daily(wh: Warehouse, incoming: DataFrame, modes: DataFrame | None = Non
     skipped.  Tables are written before the ledger row, so a failure part
     way leaves the previous version visible.
     """
+    # The incoming rows feed both the fingerprint and the write; keep them for the load.
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _load_daily(wh, incoming, modes, label, force)
+    finally:
+        incoming.unpersist()
+
+
+def _load_daily(wh: Warehouse, incoming: DataFrame, modes: DataFrame | None, label: str | None,
+                force: str | None) -> dict:
     state = wh.latest()
     stored = wh.daily(state)
     inc_fp = table_fingerprint(incoming).first().asDict()

@@ -15,7 +15,7 @@ from farebox.functions.text import normalize_mode
 from farebox.operators.cleaning import drop_exact_duplicates, drop_null_rows
 from farebox.plans import feeds as feed_plans
 from farebox.plans.stations import (
-    _WS_SQL, CLEAN_ROWS_SQL, MAX_ABS_RIDERSHIP, MAX_MODE_LENGTH, clean_rows, clean_station_entries_to,
+    WHITESPACE_SQL, CLEAN_ROWS_SQL, MAX_ABS_RIDERSHIP, MAX_MODE_LENGTH, clean_rows, clean_station_entries_to,
     read_clean_table, reject_summary,
 )
 from farebox.session import new_run_folder
@@ -179,7 +179,7 @@ WHERE record_id IS NOT NULL AND station_id IS NOT NULL AND operator_id IS NOT NU
 DEDUPE_EXACT_ROWS_SQL = _DISTINCT_ENTRIES_SQL + "SELECT * FROM _d"
 
 NORMALIZE_MODE_TEXT_SQL = f"""
-SELECT transport_type AS raw_text, lower(trim(transport_type, {_WS_SQL})) AS transport_type,
+SELECT transport_type AS raw_text, lower(trim(transport_type, {WHITESPACE_SQL})) AS transport_type,
        count(*)::BIGINT AS rows
 FROM station_entries WHERE transport_type IS NOT NULL GROUP BY 1"""
 
@@ -210,7 +210,7 @@ WHERE date - prev > 1"""
 CONSTRAINT_VIOLATIONS_SQL = f"""
 WITH _d AS (
   SELECT DISTINCT record_id, station_id, operator_id, date,
-         lower(trim(transport_type, {_WS_SQL})) AS mode, ridership, reported_at,
+         lower(trim(transport_type, {WHITESPACE_SQL})) AS mode, ridership, reported_at,
          transport_type AS raw
   FROM station_entries
 ),
@@ -300,7 +300,7 @@ def feed_station_coverage_job(spark: SparkSession, root: str) -> DataFrame:
 MODE_DIMENSION_DRIFT_SQL = f"""
 WITH _d AS (SELECT DISTINCT * FROM station_entries),
 _t AS (
-  SELECT transport_type AS raw_text, lower(trim(transport_type, {_WS_SQL})) AS mode, count(*)::BIGINT AS rows,
+  SELECT transport_type AS raw_text, lower(trim(transport_type, {WHITESPACE_SQL})) AS mode, count(*)::BIGINT AS rows,
          min(date) AS first_date, max(date) AS last_date
   FROM _d WHERE transport_type IS NOT NULL GROUP BY transport_type
 )

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,13 +103,13 @@ def classify_station_rows(entries: DataFrame, first=FIRST_DAY, last=LAST_DAY) ->
     normalized mode as ``mode``, ``copies`` and ``reason``.
     """
     distinct = entries.groupBy(*entries.columns).agg(F.count(F.lit(1)).alias("copies"))
-    mode = normalize_mode("transport_type")
+    mode = F.col("mode")
     r = F.col("ridership")
     first_fail = (F.when(mode.isNull(), "null_mode")
                    .when(F.length(mode) > MAX_MODE_LENGTH, "long_mode")
                    .when(~valid_ridership(r), "bad_ridership")
                    .when(~in_day_range(F.col("date"), first, last), "out_of_range_date"))
-    checked = distinct.withColumn("mode", mode).withColumn("_fail", first_fail)
+    checked = distinct.withColumn("mode", normalize_mode("transport_type")).withColumn("_fail", first_fail)
     w = Window.partitionBy(*STATION_KEY, F.col("_fail").isNull()).orderBy(*earliest_report_order())
     ranked = checked.withColumn("_rank", F.row_number().over(w))
     reason = (F.when(F.col("_fail").isNotNull(), F.col("_fail"))
@@ -133,7 +134,15 @@ def clean_station_entries_to(entries: DataFrame, out: str, first=FIRST_DAY, last
     reason and ``rows``, the landed rows it stands for (extra copies are
     listed under 'repeat').  Returns the two folders written.
     """
-    classified = classify_station_rows(entries, first, last)
+    # Both tables come from one classification, kept for the two writes.
+    classified = classify_station_rows(entries, first, last).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _write_clean_and_quarantine(classified, out)
+    finally:
+        classified.unpersist()
+
+
+def _write_clean_and_quarantine(classified: DataFrame, out: str) -> dict[str, str]:
     kept = (classified.filter(F.col("reason") == "kept")
                       .select("record_id", "station_id", "operator_id", "date", F.year("date").alias("year"),
                               F.col("mode").alias("transport_type"), "ridership", "reported_at"))
@@ -159,11 +168,11 @@ def clean_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 # DuckDB SQL stating the clean rows over a view named station_entries.
-_WS_SQL = "'" + WHITESPACE.replace("'", "''") + "'"
+WHITESPACE_SQL = "'" + WHITESPACE.replace("'", "''") + "'"
 CLEAN_ROWS_SQL = f"""
 WITH _norm AS (
   SELECT record_id, station_id, operator_id, date,
-         lower(trim(transport_type, {_WS_SQL})) AS transport_type, ridership, reported_at
+         lower(trim(transport_type, {WHITESPACE_SQL})) AS transport_type, ridership, reported_at
   FROM station_entries
 ),
 _valid AS (
@@ -189,7 +198,7 @@ WITH _distinct AS (
   FROM station_entries GROUP BY ALL
 ),
 _checked AS (
-  SELECT *, lower(trim(transport_type, {_WS_SQL})) AS mode FROM _distinct
+  SELECT *, lower(trim(transport_type, {WHITESPACE_SQL})) AS mode FROM _distinct
 ),
 _fail AS (
   SELECT *, CASE

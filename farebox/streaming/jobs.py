@@ -108,7 +108,7 @@ def _sql():
     from farebox.plans import feeds as feed_plans
     from farebox.plans import quality, stations
 
-    ws = stations._WS_SQL
+    ws = stations.WHITESPACE_SQL
     valid = f"""
 WITH _n AS (
   SELECT DISTINCT record_id, station_id, operator_id, date, lower(trim(transport_type, {ws})) AS transport_type,
