@@ -283,6 +283,26 @@ def feed_station_coverage(feed_rows: DataFrame, clean: DataFrame) -> DataFrame:
                        coverage.alias("coverage"))
 
 
+def reconcile_feed_vs_stations(feed_rows: DataFrame, clean: DataFrame) -> DataFrame:
+    """Published daily totals against the sum of station counts, per operator, day and mode.
+
+    ``feed_rows`` are conformed feed rows after first-landed-wins (one per
+    key); station rows are summed per key.  A key found on one side only
+    has a null on the other and a null difference (station minus feed).
+    """
+    key = ["operator_id", "date", "transport_type"]
+    feed = feed_rows.select(*key, F.col("ridership").cast("double").alias("feed_ridership"))
+    st = clean.groupBy(*key).agg(F.sum(F.col("ridership").cast("double")).alias("station_ridership"))
+    both = feed.join(st, key, "full")
+    return both.select(*key, "feed_ridership", "station_ridership",
+                       (F.col("station_ridership") - F.col("feed_ridership")).alias("difference"))
+
+
+def reconcile_feed_vs_stations_job(spark: SparkSession, root: str) -> DataFrame:
+    feed = feed_plans.first_wins(feed_plans.strict_rows(spark, root))
+    return reconcile_feed_vs_stations(feed, clean_rows(spark, root))
+
+
 def mode_dimension_drift_job(spark: SparkSession, root: str) -> DataFrame:
     return mode_dimension_drift(tables.station_entries(spark, root),
                                 tables.read_table(spark, root, tables.TRANSPORT_TYPES))
@@ -323,3 +343,11 @@ SELECT coalesce(_f.operator_id, _s.operator_id) AS operator_id, coalesce(_f.date
        CASE WHEN feed_rows IS NOT NULL AND station_rows IS NOT NULL THEN 'both'
             WHEN feed_rows IS NOT NULL THEN 'feed_only' ELSE 'stations_only' END AS coverage
 FROM _f FULL JOIN _s ON _f.operator_id = _s.operator_id AND _f.date = _s.date"""
+
+RECONCILE_FEED_VS_STATIONS_SQL = _with_clean_rows(feed_plans.STRICT_FIRST_WINS_SQL) + """
+, _s AS (SELECT operator_id, date, transport_type, sum(ridership) AS station_ridership FROM clean GROUP BY ALL)
+SELECT coalesce(f.operator_id, s.operator_id) AS operator_id, coalesce(f.date, s.date) AS date,
+       coalesce(f.transport_type, s.transport_type) AS transport_type, f.ridership AS feed_ridership,
+       s.station_ridership, s.station_ridership - f.ridership AS difference
+FROM first_wins f FULL JOIN _s s
+  ON f.operator_id = s.operator_id AND f.date = s.date AND f.transport_type = s.transport_type"""

@@ -1,4 +1,4 @@
-"""Coverage, mode drift and reporting lag reports, against DuckDB statements and brute force."""
+"""Feed reconciliation, coverage, mode drift and reporting lag reports, against DuckDB statements and brute force."""
 
 from __future__ import annotations
 
@@ -12,8 +12,9 @@ from tests.conftest import assert_matches_sql, duckdb_rows
 
 
 @pytest.mark.parametrize("job,sql", [(q.mode_dimension_drift_job, q.MODE_DIMENSION_DRIFT_SQL),
-                                     (q.feed_station_coverage_job, q.FEED_STATION_COVERAGE_SQL)],
-                         ids=["mode_dimension_drift", "feed_station_coverage"])
+                                     (q.feed_station_coverage_job, q.FEED_STATION_COVERAGE_SQL),
+                                     (q.reconcile_feed_vs_stations_job, q.RECONCILE_FEED_VS_STATIONS_SQL)],
+                         ids=["mode_dimension_drift", "feed_station_coverage", "reconcile_feed_vs_stations"])
 @pytest.mark.parametrize("which", ["tiny", "odd"])
 def test_matches_duckdb(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
