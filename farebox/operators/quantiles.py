@@ -97,45 +97,57 @@ def _rank_directly(data: DataFrame, g: list[str], value_col: str, small: DataFra
                   .select(*g, "k", F.col(value_col).alias("value")))
 
 
+def quantile_input(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """The narrow input of the quantile operators: group columns and a non-null, non-NaN double value."""
+    v = F.col(value_col)
+    return df.select(*group_cols, v.cast("double").alias(value_col)).filter(v.isNotNull() & ~F.isnan(v))
+
+
 def hazen_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float] = (0.25, 0.5, 0.75), names: Sequence[str] | None = None) -> DataFrame:
+                    probs: Sequence[float] = (0.25, 0.5, 0.75), names: Sequence[str] | None = None,
+                    prepared: bool = False) -> DataFrame:
     """Exact quantiles per group by Hazen's rule, with the group's n, min and max.
 
     With a group's n values sorted as x1..xn and h = n*p + 0.5 clamped to
     [1, n], the p-quantile is x_floor(h) + (h - floor(h)) * (x_ceil(h) - x_floor(h)).
     Nulls and NaN are left out.  Output: ``group_cols``, ``n``, ``min``,
-    ``max`` and one column per probability, named by ``names``.
+    ``max`` and one column per probability, named by ``names``.  With
+    ``prepared`` the caller passes :func:`quantile_input` rows it has
+    persisted itself; otherwise they are prepared and persisted here.
     """
-    g = list(group_cols)
-    names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
-    v = F.col(value_col)
-    data = df.select(*g, v.cast("double").alias(value_col)).filter(v.isNotNull() & ~F.isnan(v))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    if prepared:
+        return _hazen(df, list(group_cols), value_col, probs, names)
+    data = quantile_input(df, group_cols, value_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        workspace(df.sparkSession)
-        stats = (data.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"))
-                     .checkpoint())
-        hs = [F.least(F.greatest(F.col("n") * F.lit(p) + F.lit(0.5), F.lit(1.0)), F.col("n").cast("double"))
-              for p in probs]
-        with_h = stats.select("*", *[h.alias(f"_h{i}") for i, h in enumerate(hs)])
-        ks = F.array_distinct(F.array(*[c for i in range(len(probs))
-                                         for c in (F.floor(f"_h{i}"), F.ceil(f"_h{i}"))]))
-        targets = with_h.select(*g, F.explode(ks).alias("k"), F.col("min").alias("lo"), F.col("max").alias("hi"),
-                                F.col("n").alias("rows"))
-        values = exact_rank_values(data, g, value_col, targets)
-        by_group = values.groupBy(*g).agg(
-            F.map_from_entries(F.collect_list(F.struct(F.col("k"), F.col("value")))).alias("_at"))
-        joined = with_h.join(by_group, g)
-        cols = []
-        for i, name in enumerate(names):
-            h = F.col(f"_h{i}")
-            lo = F.element_at("_at", F.floor(h).cast("long"))
-            hi = F.element_at("_at", F.ceil(h).cast("long"))
-            cols.append((lo + (h - F.floor(h)) * (hi - lo)).alias(name))
-        result = joined.select(*g, "n", "min", "max", *cols).checkpoint()
+        return _hazen(data, list(group_cols), value_col, probs, names)
     finally:
         data.unpersist()
-    return result
+
+
+def _hazen(data: DataFrame, g: list[str], value_col: str, probs, names) -> DataFrame:
+    names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
+    v = F.col(value_col)
+    workspace(data.sparkSession)
+    stats = (data.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"))
+                 .checkpoint())
+    hs = [F.least(F.greatest(F.col("n") * F.lit(p) + F.lit(0.5), F.lit(1.0)), F.col("n").cast("double"))
+          for p in probs]
+    with_h = stats.select("*", *[h.alias(f"_h{i}") for i, h in enumerate(hs)])
+    ks = F.array_distinct(F.array(*[c for i in range(len(probs))
+                                     for c in (F.floor(f"_h{i}"), F.ceil(f"_h{i}"))]))
+    targets = with_h.select(*g, F.explode(ks).alias("k"), F.col("min").alias("lo"), F.col("max").alias("hi"),
+                            F.col("n").alias("rows"))
+    values = exact_rank_values(data, g, value_col, targets)
+    by_group = values.groupBy(*g).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("k"), F.col("value")))).alias("_at"))
+    joined = with_h.join(by_group, g)
+    cols = []
+    for i, name in enumerate(names):
+        h = F.col(f"_h{i}")
+        lo = F.element_at("_at", F.floor(h).cast("long"))
+        hi = F.element_at("_at", F.ceil(h).cast("long"))
+        cols.append((lo + (h - F.floor(h)) * (hi - lo)).alias(name))
+    return joined.select(*g, "n", "min", "max", *cols).checkpoint()
 
 
 def approx_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,

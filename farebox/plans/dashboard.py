@@ -9,6 +9,7 @@ under ``root``.  Sums and means skip nulls.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from farebox.functions.dates import day_type, month_label
 from farebox.functions.formatting import billions_text, count_text, day_text, millions_text, mode_text
 from farebox.functions.numbers import percent_of
 from farebox.operators import cleaning
-from farebox.operators.quantiles import approx_quantiles, hazen_quantiles
+from farebox.operators.quantiles import approx_quantiles, hazen_quantiles, quantile_input
 from farebox.operators.ranking import top_row
 from farebox.operators.reshape import month_matrix
 from farebox.plans.stations import CLEAN_ROWS_SQL, clean_rows
@@ -61,14 +62,21 @@ def weekday_weekend_avg(rows: DataFrame) -> DataFrame:
                      F.count(F.lit(1)).alias("rows")))
 
 
-def box_stats(rows: DataFrame, group_cols=("transport_type",)) -> DataFrame:
+def box_stats(rows: DataFrame, group_cols=("transport_type",), with_outliers: bool = False) -> DataFrame:
     """Exact box-plot statistics per group: n, min, Hazen quartiles, max and whiskers.
 
-    Whiskers are the most extreme values within 1.5 IQR of the box.
+    Whiskers are the most extreme values within 1.5 IQR of the box.  The
+    narrow (group, value) input is kept for the quantile rounds and the
+    whisker pass, which also counts the outliers (a value is outside the
+    whiskers exactly when it is outside the fences) when ``with_outliers``.
     """
     g = list(group_cols)
-    q = hazen_quantiles(rows, g, "ridership", names=("q1", "median", "q3"))
-    return _with_whiskers(rows, g, q)
+    data = quantile_input(rows, g, "ridership").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        q = hazen_quantiles(data, g, "ridership", names=("q1", "median", "q3"), prepared=True)
+        return _with_whiskers(data, g, q, with_outliers).checkpoint()
+    finally:
+        data.unpersist()
 
 
 def _fences(q: DataFrame) -> DataFrame:
@@ -91,14 +99,17 @@ def bounded_broadcast(per_group: DataFrame, limit: int = BROADCAST_GROUP_ROWS) -
     return F.broadcast(per_group) if per_group.count() <= limit else per_group
 
 
-def _with_whiskers(rows: DataFrame, g: list[str], q: DataFrame) -> DataFrame:
+def _with_whiskers(data: DataFrame, g: list[str], q: DataFrame, with_outliers: bool = False) -> DataFrame:
     fences = _fences(q)
-    r = F.col("ridership").cast("double")
-    joined = rows.select(*g, r.alias("_v")).join(bounded_broadcast(fences.select(*g, "_lo_fence", "_hi_fence")), g)
+    v = F.col("ridership")
+    joined = data.join(bounded_broadcast(fences.select(*g, "_lo_fence", "_hi_fence")), g)
+    outside = (v < F.col("_lo_fence")) | (v > F.col("_hi_fence"))
     whiskers = joined.groupBy(*g).agg(
-        F.min(F.when(F.col("_v") >= F.col("_lo_fence"), F.col("_v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("_v") <= F.col("_hi_fence"), F.col("_v"))).alias("upper_whisker"))
-    return q.join(whiskers, g).select(*g, "n", "min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker")
+        F.min(F.when(v >= F.col("_lo_fence"), v)).alias("lower_whisker"),
+        F.max(F.when(v <= F.col("_hi_fence"), v)).alias("upper_whisker"),
+        F.count(F.when(outside, 1)).alias("outliers"))
+    cols = [*g, "n", "min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker"]
+    return q.join(whiskers, g).select(*cols, *(["outliers"] if with_outliers else []))
 
 
 def box_outliers(rows: DataFrame, stats: DataFrame | None = None, group_cols=("transport_type",)) -> DataFrame:

@@ -85,15 +85,8 @@ def station_yoy_change(rows: DataFrame) -> DataFrame:
 def operator_box_outliers(rows: DataFrame) -> DataFrame:
     """Exact box statistics per (operator, mode) and the number of rows outside the whiskers."""
     g = ["operator_id", "transport_type"]
-    stats = dashboard.box_stats(rows, g)
-    r = F.col("ridership").cast("double")
-    counted = (rows.select(*g, r.alias("_v")).filter(F.col("_v").isNotNull())
-                   .join(dashboard.bounded_broadcast(stats.select(*g, "lower_whisker", "upper_whisker")), g)
-                   .groupBy(*g)
-                   .agg(F.count(F.when((F.col("_v") < F.col("lower_whisker")) |
-                                       (F.col("_v") > F.col("upper_whisker")), 1)).alias("outliers")))
-    return (stats.join(counted, g)
-                 .select(*g, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"))
+    stats = dashboard.box_stats(rows, g, with_outliers=True)
+    return stats.select(*g, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
 def operator_kpis(rows: DataFrame) -> DataFrame:
