@@ -177,3 +177,28 @@ def test_second_mode_upsert_adds_nothing(spark):
     once = ld.upsert_modes(types, modes)
     assert_same_rows(once.collect(), [(1, "subway"), (2, "bus"), (3, "aerial tramway"), (4, "tram")])
     assert_same_rows(ld.upsert_modes(once, modes).collect(), once.collect())
+
+
+def test_unreadable_feed_writes_nothing(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    ld.load_daily(wh, incoming(spark, BASE))
+    before, rows_before = wh.latest(), daily_rows(wh)
+    # A feed whose date text cannot be read fails while the incoming rows are computed.
+    bad = spark.createDataFrame([(1, "03/01/2020", "subway", 5.0, 1)],
+                                "operator_id bigint, date string, transport_type string, ridership double, _pos bigint")
+    from farebox.functions.dates import day_of, parse_feed_timestamp
+    rows = bad.withColumn("date", day_of(parse_feed_timestamp("date"))).withColumn("year", F.year("date"))
+    with pytest.raises(Exception, match="unreadable feed date"):
+        ld.load_daily(wh, ld.incoming_daily(rows), force="full")
+    after = wh.latest()
+    assert after["version"] == before["version"] and daily_rows(wh) == rows_before
+    assert len(wh.ledger().collect()) == 1
+
+
+def test_insert_reports_offered_and_inserted_and_reruns_add_nothing(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    ld.load_daily(wh, incoming(spark, BASE[:3]))
+    first = ld.load_daily(wh, incoming(spark, BASE), force="incremental")
+    assert (first["incoming_rows"], first["rows_added"]) == (6, 3)
+    again = ld.load_daily(wh, incoming(spark, BASE), force="incremental")
+    assert again["rows_added"] == 0 and again["row_count"] == 6
