@@ -28,8 +28,8 @@ def landed_feeds_stream(wide_stream: DataFrame, terminal_stream: DataFrame) -> D
     return union_feeds(feeds.land_wide_feed(wide_stream), feeds.land_terminal_feed(terminal_stream))
 
 
-def land_feeds_to(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Append the landed records to the Parquet folder ``out``; stop when caught up."""
-    q = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-               .trigger(availableNow=True).start())
-    q.awaitTermination()
+def land_feeds_to(stream: DataFrame, out: str, checkpoint: str, every: str | None = None):
+    """Append the landed records to the Parquet folder ``out`` (see :func:`farebox.streaming.stations.start`)."""
+    from farebox.streaming.stations import start
+
+    return start(stream.writeStream.format("parquet").option("path", out), checkpoint, every)

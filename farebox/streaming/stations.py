@@ -84,13 +84,20 @@ def _clean_shape(rows: DataFrame) -> DataFrame:
                        "transport_type", "ridership", "reported_at")
 
 
-def _run(query_builder, checkpoint: str, trigger_once: bool = True):
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    q = writer.start()
-    q.awaitTermination()
-    return q
+def start(writer, checkpoint: str, every: str | None = None):
+    """Start a streaming write with its checkpoint.
+
+    Without ``every`` the query consumes everything available, stops, and
+    is returned finished; with ``every`` (for example '1 minute') it keeps
+    running on that processing-time trigger and the running query is
+    returned for the caller to manage.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every is None:
+        q = writer.trigger(availableNow=True).start()
+        q.awaitTermination()
+        return q
+    return writer.trigger(processingTime=every).start()
 
 
 # ---------------------------------------------------------------- clean station-day table
@@ -200,20 +207,22 @@ class StationDayStream:
         group_cols, counted = self.rollups[name]
         return self._latest_rollup(name, 1 << 62, group_cols, counted)
 
-    def run(self, stream: DataFrame, checkpoint: str | None = None) -> None:
-        """Consume everything available now, then stop; progress is kept in the checkpoint."""
-        _run(stream.writeStream.foreachBatch(self.process_batch), checkpoint or f"{self.out}/_checkpoint")
+    def run(self, stream: DataFrame, checkpoint: str | None = None, every: str | None = None):
+        """Merge the stream batch by batch; progress is kept in the checkpoint (see :func:`start`)."""
+        return start(stream.writeStream.foreachBatch(self.process_batch), checkpoint or f"{self.out}/_checkpoint",
+                     every)
 
 
 # ---------------------------------------------------------------- append-only streams
 
-def dedupe_to(stream: DataFrame, out: str, checkpoint: str, max_delay: str | None = None) -> None:
+def dedupe_to(stream: DataFrame, out: str, checkpoint: str, max_delay: str | None = None, every: str | None = None):
     """Write each distinct report once to the Parquet folder ``out``."""
-    _run(drop_redeliveries(stream, max_delay).writeStream.format("parquet").option("path", out), checkpoint)
+    return start(drop_redeliveries(stream, max_delay).writeStream.format("parquet").option("path", out), checkpoint,
+                 every)
 
 
 def late_reports_to(stream: DataFrame, out: str, checkpoint: str, after_days: int = 8,
-                    max_delay: str | None = None) -> None:
+                    max_delay: str | None = None, every: str | None = None):
     """Write every distinct report that arrived after the lateness bound to the quarantine ``out``."""
     late = drop_redeliveries(stream, max_delay).filter(is_late("date", "reported_at", after_days))
-    _run(late.writeStream.format("parquet").option("path", out), checkpoint)
+    return start(late.writeStream.format("parquet").option("path", out), checkpoint, every)

@@ -64,3 +64,23 @@ def test_dedupe_across_batches_and_restart(spark, odd, split_feed, scratch):
     st.dedupe_to(st.read_station_stream(spark, split_feed, max_files_per_trigger=2), out, ck)
     got = spark.read.schema(st.ENTRY_SCHEMA).parquet(out)
     assert_same_rows(got.collect(), duckdb_rows(sj.STREAM_DEDUPE_ENTRIES_SQL, odd))
+
+
+def test_continuous_run_picks_up_new_files(spark, odd, scratch):
+    import os
+
+    src = f"{scratch}/source"
+    entries = spark.read.parquet(f"{odd}/station_entries.parquet")
+    entries.orderBy("record_id", "reported_at").limit(500).write.parquet(f"{src}/part-a")
+    stream = st.read_station_stream(spark, f"{src}/*")
+    q = st.dedupe_to(stream, f"{scratch}/out", f"{scratch}/ck", every="1 second")
+    try:
+        q.processAllAvailable()
+        first = spark.read.schema(st.ENTRY_SCHEMA).parquet(f"{scratch}/out").count()
+        # The same reports delivered again: nothing new passes.
+        entries.orderBy("record_id", "reported_at").limit(500).write.parquet(f"{src}/part-b")
+        q.processAllAvailable()
+        assert spark.read.schema(st.ENTRY_SCHEMA).parquet(f"{scratch}/out").count() == first
+        assert os.path.isdir(f"{scratch}/ck")
+    finally:
+        q.stop()
