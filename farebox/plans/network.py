@@ -129,6 +129,22 @@ def operator_daily_from_stations(rows: DataFrame) -> DataFrame:
                       F.year("date").alias("year"), "stations")
 
 
+def station_mode_changes(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Days on which a station's mode differs from its previous reported day.
+
+    Uses the clean rows (one per station and day) in day order per station,
+    a window bounded by the days covered.  ``listed_mode`` is the station
+    list's mode (null for stations not listed), to tell a relabelled station
+    from a mislabelled report.
+    """
+    w = Window.partitionBy("station_id").orderBy("date")
+    seq = rows.select("station_id", "date", "transport_type").withColumn("previous_mode", F.lag("transport_type").over(w))
+    changes = seq.filter(F.col("previous_mode").isNotNull() & (F.col("previous_mode") != F.col("transport_type")))
+    listed = stations.select("station_id", F.col("transport_type").alias("listed_mode"))
+    return (changes.join(listed, "station_id", "left")
+                   .select("station_id", "date", "previous_mode", "transport_type", "listed_mode"))
+
+
 # ---------------------------------------------------------------- jobs over stored tables
 
 def operator_yearly_by_mode_job(spark: SparkSession, root: str) -> DataFrame:
@@ -167,6 +183,10 @@ def operator_month_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     return operator_month_matrix(clean_rows(spark, root))
 
 
+def station_mode_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return station_mode_changes(clean_rows(spark, root), tables.read_table(spark, root, tables.STATIONS))
+
+
 def operator_daily_from_stations_job(spark: SparkSession, root: str) -> DataFrame:
     return operator_daily_from_stations(clean_rows(spark, root))
 
@@ -266,3 +286,10 @@ OPERATOR_DAILY_FROM_STATIONS_SQL = CLEAN_ROWS_SQL + """
 SELECT operator_id, date, transport_type, round(sum(ridership)::DECIMAL(38,6), 2)::DECIMAL(12,2) AS ridership,
        year(date)::INTEGER AS year, count(*)::BIGINT AS stations
 FROM clean GROUP BY operator_id, date, transport_type"""
+
+STATION_MODE_CHANGES_SQL = CLEAN_ROWS_SQL + """
+SELECT c.station_id, c.date, c.previous_mode, c.transport_type, s.transport_type AS listed_mode
+FROM (SELECT station_id, date, transport_type,
+             lag(transport_type) OVER (PARTITION BY station_id ORDER BY date) AS previous_mode FROM clean) c
+LEFT JOIN stations s USING (station_id)
+WHERE c.previous_mode IS NOT NULL AND c.previous_mode <> c.transport_type"""

@@ -20,6 +20,7 @@ CASES = [
     (n.operator_kpis_job, n.OPERATOR_KPIS_SQL),
     (n.operator_month_matrix_job, n.OPERATOR_MONTH_MATRIX_SQL),
     (n.operator_daily_from_stations_job, n.OPERATOR_DAILY_FROM_STATIONS_SQL),
+    (n.station_mode_changes_job, n.STATION_MODE_CHANGES_SQL),
     (q.clean_station_entries_job, s.CLEAN_STATION_ENTRIES_SQL),
     (q.clean_rejects_summary_job, s.REJECT_SUMMARY_SQL),
     (q.drop_null_rows_job, q.DROP_NULL_ROWS_SQL),
