@@ -303,6 +303,46 @@ def reconcile_feed_vs_stations_job(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_feed_vs_stations(feed, clean_rows(spark, root))
 
 
+ANOMALY_HISTORY_DAYS = 8
+ANOMALY_MIN_HISTORY = 4
+ANOMALY_SCORE = 3.5
+IQR_TO_SIGMA = 1.349
+
+
+def ridership_anomalies(daily: DataFrame, key=("operator_id", "transport_type"), history: int = ANOMALY_HISTORY_DAYS,
+                        min_history: int = ANOMALY_MIN_HISTORY, threshold: float = ANOMALY_SCORE) -> DataFrame:
+    """Daily totals far outside their weekday's recent range, per ``key``.
+
+    Each day is compared with the previous ``history`` reported days of the
+    same weekday: the baseline is their median and the spread their
+    interquartile range / 1.349 (a robust standard deviation).  A day is
+    reported when at least ``min_history`` earlier days exist, the spread is
+    positive and |ridership - median| / spread exceeds ``threshold``.  The
+    window holds one key's days of one weekday, so it is bounded by the
+    calendar, never by the data volume.
+    """
+    k = list(key)
+    r = F.col("ridership").cast("double")
+    days = daily.filter(F.col("ridership").isNotNull()).select(*k, "date", r.alias("ridership"),
+                                                              F.weekday("date").alias("_weekday"))
+    w = Window.partitionBy(*k, "_weekday").orderBy("date").rowsBetween(-history, -1)
+    q = F.percentile(F.col("ridership"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).over(w)
+    scored = days.withColumn("_q", q).withColumn("_n", F.count("ridership").over(w))
+    spread = (F.col("_q")[2] - F.col("_q")[0]) / F.lit(IQR_TO_SIGMA)
+    scored = scored.select(*k, "date", "ridership", F.col("_q")[1].alias("baseline_median"),
+                           spread.alias("baseline_spread"), "_n")
+    score = (F.col("ridership") - F.col("baseline_median")) / F.col("baseline_spread")
+    flagged = scored.filter((F.col("_n") >= min_history) & (F.col("baseline_spread") > 0)) \
+                    .withColumn("score", score).filter(F.abs(F.col("score")) > threshold)
+    return flagged.select(*k, "date", "ridership", "baseline_median", "baseline_spread", "score")
+
+
+def operator_ridership_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Anomalous days of the operators' published feed totals, before they are loaded."""
+    feed = feed_plans.first_wins(feed_plans.strict_rows(spark, root))
+    return ridership_anomalies(feed)
+
+
 def mode_dimension_drift_job(spark: SparkSession, root: str) -> DataFrame:
     return mode_dimension_drift(tables.station_entries(spark, root),
                                 tables.read_table(spark, root, tables.TRANSPORT_TYPES))
@@ -351,3 +391,16 @@ SELECT coalesce(f.operator_id, s.operator_id) AS operator_id, coalesce(f.date, s
        s.station_ridership, s.station_ridership - f.ridership AS difference
 FROM first_wins f FULL JOIN _s s
   ON f.operator_id = s.operator_id AND f.date = s.date AND f.transport_type = s.transport_type"""
+
+OPERATOR_RIDERSHIP_ANOMALIES_SQL = feed_plans.STRICT_FIRST_WINS_SQL + """
+, _h AS (
+  SELECT operator_id, transport_type, date, ridership,
+         quantile_cont(ridership, [0.25, 0.5, 0.75]) OVER w AS q, count(ridership) OVER w AS n
+  FROM first_wins WHERE ridership IS NOT NULL
+  WINDOW w AS (PARTITION BY operator_id, transport_type, isodow(date) ORDER BY date
+               ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
+),
+_s AS (SELECT *, q[2] AS baseline_median, (q[3] - q[1]) / 1.349 AS baseline_spread FROM _h)
+SELECT operator_id, transport_type, date, ridership, baseline_median, baseline_spread,
+       (ridership - baseline_median) / baseline_spread AS score
+FROM _s WHERE n >= 4 AND baseline_spread > 0 AND abs((ridership - baseline_median) / baseline_spread) > 3.5"""

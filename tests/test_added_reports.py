@@ -13,8 +13,10 @@ from tests.conftest import assert_matches_sql, duckdb_rows
 
 @pytest.mark.parametrize("job,sql", [(q.mode_dimension_drift_job, q.MODE_DIMENSION_DRIFT_SQL),
                                      (q.feed_station_coverage_job, q.FEED_STATION_COVERAGE_SQL),
-                                     (q.reconcile_feed_vs_stations_job, q.RECONCILE_FEED_VS_STATIONS_SQL)],
-                         ids=["mode_dimension_drift", "feed_station_coverage", "reconcile_feed_vs_stations"])
+                                     (q.reconcile_feed_vs_stations_job, q.RECONCILE_FEED_VS_STATIONS_SQL),
+                                     (q.operator_ridership_anomalies_job, q.OPERATOR_RIDERSHIP_ANOMALIES_SQL)],
+                         ids=["mode_dimension_drift", "feed_station_coverage", "reconcile_feed_vs_stations",
+                              "operator_ridership_anomalies"])
 @pytest.mark.parametrize("which", ["tiny", "odd"])
 def test_matches_duckdb(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
@@ -40,3 +42,16 @@ def test_reporting_lag_within_rank_bounds(spark, odd):
             lo = xs[max(0, math.floor(n * (p - 0.01)) - 1)]
             hi = xs[min(n - 1, math.ceil(n * (p + 0.01)))]
             assert lo - 1e-9 <= value <= hi + 1e-9
+
+
+def test_anomaly_needs_history_and_spread(spark):
+    import datetime as dt
+
+    # Eight made-up Mondays of steady counts, then a spike and a repeat of the usual value.
+    mondays = [dt.date(2021, 1, 4) + dt.timedelta(weeks=i) for i in range(10)]
+    values = [100, 104, 98, 101, 99, 103, 97, 102, 400, 101]
+    df = spark.createDataFrame([(1, "bus", d, float(v)) for d, v in zip(mondays, values)],
+                               "operator_id bigint, transport_type string, date date, ridership double")
+    got = q.ridership_anomalies(df).collect()
+    assert [(r.date, r.ridership) for r in got] == [(mondays[8], 400.0)]
+    assert got[0].baseline_median == 100.5
