@@ -322,15 +322,18 @@ def kpi_report_text_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_selection_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rows of the selected years (2021, 2023) and modes (subway, ferry), as the sidebar filters keep."""
     rows = cleaning.filter_selection(clean_rows(spark, root), years=[2021, 2023], modes=["subway", "ferry"])
     return rows.select(*ROW_COLUMNS)
 
 
 def search_mode_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rows whose mode matches the pattern '^S.B', case-insensitively."""
     return cleaning.search_mode(clean_rows(spark, root), "^S.B").select(*ROW_COLUMNS)
 
 
 def filter_date_range_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rows dated 2022-03-01 to 2022-08-31, both ends included."""
     return cleaning.filter_date_range(clean_rows(spark, root), "2022-03-01", "2022-08-31").select(*ROW_COLUMNS)
 
 

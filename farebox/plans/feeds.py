@@ -224,6 +224,7 @@ def conform_lenient_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_wins_by_key_job(spark: SparkSession, root: str) -> DataFrame:
+    """Strictly conformed feed rows, only the first landed row per (operator, day, mode)."""
     return first_wins(strict_rows(spark, root)).select(
         "operator_id", "date", "transport_type", "_pos", "ridership", "year")
 

@@ -402,6 +402,7 @@ def operator_load_decisions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_delta_job(spark: SparkSession, root: str) -> DataFrame:
+    """The strictly conformed rows an incremental load would add: keys not yet stored."""
     delta = new_keys(strict_incoming(spark, root), stored_daily(spark, root))
     return delta.select(*DAILY_COLUMNS, "_pos")
 

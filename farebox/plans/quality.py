@@ -126,6 +126,7 @@ def clean_station_entries_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_rejects_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landed station rows per reason they do not reach the clean table (or 'kept')."""
     return reject_summary(tables.station_entries(spark, root))
 
 
@@ -134,6 +135,7 @@ def drop_null_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_exact_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct landed station report (nulls and NaN compare equal)."""
     return drop_exact_duplicates(tables.station_entries(spark, root))
 
 
