@@ -1,4 +1,4 @@
-"""Fetching feeds page by page from open-data (SODA-style) services.
+"""Fetching feeds page by page from open-data web services.
 
 Each feed endpoint is asked for its row count, the count is cut into pages
 of ``page_size`` rows, and every page becomes one row of a DataFrame that
