@@ -61,5 +61,5 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "erro
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headered CSV folder, replacing an earlier one at that path."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a headered CSV folder at ``path``, which must not exist yet."""
+    df.write.mode("errorifexists").option("header", True).csv(path)

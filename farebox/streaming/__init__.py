@@ -2,9 +2,11 @@
 
 Every job checkpoints its progress, so a restart neither loses nor repeats
 rows, and runs with an ``availableNow`` trigger when asked to catch up and
-stop.  Jobs that merge reports by key write each micro-batch's winners to a
-folder named by the batch's epoch (overwritten when an epoch is replayed, so
-a retry is idempotent); readers resolve the winner per key over all epoch
-folders, and :func:`farebox.streaming.keyed.KeyedTable.compact` rewrites
-them into one table.
+stop, or keeps running on a processing-time trigger.  Jobs that merge
+reports by key write each micro-batch's winners to a new folder under the
+batch's epoch; nothing is overwritten or removed.  Readers resolve the
+winner per key over all folders (a batch run twice writes the same rows
+twice, which cannot change a winner), logs and rollups read one attempt
+per epoch, and :func:`farebox.streaming.keyed.KeyedTable.compact` rewrites
+the table into one folder.
 """

@@ -1,23 +1,38 @@
 """A table of one row per key, merged batch by batch on read.
 
-Each micro-batch writes its rows to ``epochs/epoch=<id>``; the table's
-content is, per key, the row that comes first in ``order`` over all epochs
-written so far.  Because "first in a fixed order" is associative and
-commutative, the result does not depend on how the stream was cut into
+Each micro-batch writes its rows to a new folder
+``epochs/epoch=<id>/attempt=<unique>``; nothing is ever overwritten or
+removed.  The table's content is, per key, the row that comes first in
+``order`` over everything written so far.  A batch that is run again after
+a failure writes the same rows once more, which cannot change which row
+comes first, and because "first in a fixed order" is associative and
+commutative the result does not depend on how the stream was cut into
 batches or in which order the reports arrived.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from farebox.operators.cleaning import first_per_key
 
 
+def new_attempt_folder(base: str, epoch_id: int) -> str:
+    """A new, never reused folder for one attempt at writing micro-batch ``epoch_id``."""
+    return f"{base}/epoch={int(epoch_id)}/attempt={uuid.uuid4().hex[:16]}"
+
+
+def one_attempt_per_epoch(df: DataFrame) -> DataFrame:
+    """Keep the rows of one attempt per epoch (all attempts of an epoch hold the same rows)."""
+    chosen = df.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    return df.join(chosen, ["epoch", "attempt"], "left_semi")
+
+
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[Column],
                  schema, partition_by: Sequence[str] = ("year",)):
@@ -33,11 +48,11 @@ class KeyedTable:
         return f"{self.path}/epochs"
 
     def epoch_folder(self, epoch_id: int) -> str:
-        return f"{self.epochs_path}/epoch={int(epoch_id)}"
+        return new_attempt_folder(self.epochs_path, epoch_id)
 
     def write_epoch(self, rows: DataFrame, epoch_id: int) -> None:
-        """Write one batch's rows; a replayed epoch replaces its own folder only."""
-        writer = rows.select(*self.schema.fieldNames()).write.mode("overwrite")
+        """Write one batch's rows to a new folder of its own."""
+        writer = rows.select(*self.schema.fieldNames()).write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.epoch_folder(epoch_id))
@@ -51,8 +66,10 @@ class KeyedTable:
         """Every stored row (all epochs, or those before ``before_epoch``) with its ``epoch``."""
         if not self._exists(self.epochs_path):
             return self.spark.createDataFrame([], self.schema).withColumn("epoch", F.lit(0).cast("long"))
-        with_epoch = StructType([*self.schema.fields, StructField("epoch", LongType())])
-        df = self.spark.read.schema(with_epoch).option("basePath", self.epochs_path).parquet(self.epochs_path)
+        with_epoch = StructType([*self.schema.fields, StructField("epoch", LongType()),
+                                 StructField("attempt", StringType())])
+        df = (self.spark.read.schema(with_epoch).option("basePath", self.epochs_path).parquet(self.epochs_path)
+                  .drop("attempt"))
         if before_epoch is not None:
             df = df.filter(F.col("epoch") < before_epoch)
         return df

@@ -25,7 +25,7 @@ from farebox.plans.stations import (
     CLEAN_COLUMNS, MAX_MODE_LENGTH, STATION_KEY, earliest_report_order, in_day_range, latest_report_order,
     valid_ridership,
 )
-from farebox.streaming.keyed import KeyedTable
+from farebox.streaming.keyed import KeyedTable, new_attempt_folder, one_attempt_per_epoch
 
 ENTRY_SCHEMA = StructType([
     StructField("record_id", LongType()), StructField("station_id", LongType()),
@@ -127,7 +127,16 @@ class StationDayStream:
         return f"{self.out}/quarantine"
 
     def rollup_path(self, name: str, epoch_id: int) -> str:
-        return f"{self.out}/rollups/{name}/epoch={int(epoch_id)}"
+        return new_attempt_folder(f"{self.out}/rollups/{name}", epoch_id)
+
+    def quarantine(self) -> DataFrame:
+        """Every invalid report with its reason, one attempt per micro-batch."""
+        schema = StructType([*QUARANTINE_SCHEMA.fields, StructField("epoch", LongType()),
+                             StructField("attempt", StringType())])
+        if not self.table._exists(self.quarantine_path):
+            return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
+        rows = self.spark.read.schema(schema).option("basePath", self.quarantine_path).parquet(self.quarantine_path)
+        return one_attempt_per_epoch(rows).select(*QUARANTINE_SCHEMA.fieldNames())
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         if self.fail_at_epoch is not None and epoch_id == self.fail_at_epoch:
@@ -138,7 +147,7 @@ class StationDayStream:
         checked = checked.persist()
         try:
             bad = checked.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
-            bad.write.mode("overwrite").parquet(f"{self.quarantine_path}/epoch={int(epoch_id)}")
+            bad.write.mode("errorifexists").parquet(new_attempt_folder(self.quarantine_path, epoch_id))
             good = _clean_shape(checked.filter(F.col("reason").isNull()))
             winners = first_per_key(good, STATION_KEY, self.table.order)
             if self.rollups:
@@ -168,7 +177,7 @@ class StationDayStream:
                 *([F.sum("stations").alias("stations")] if counted else []))
             if counted:
                 merged = merged.filter(F.col("stations") > 0)
-            merged.write.mode("overwrite").parquet(self.rollup_path(name, epoch_id))
+            merged.write.mode("errorifexists").parquet(self.rollup_path(name, epoch_id))
 
     def _ahead(self, new, old):
         if self.keep == "latest":
@@ -196,12 +205,13 @@ class StationDayStream:
         empty = self.spark.createDataFrame([], schema)
         if not self.table._exists(base):
             return empty
-        epochs = (self.spark.read.schema(StructType([*fields, StructField("epoch", LongType())]))
+        epochs = (self.spark.read.schema(StructType([*fields, StructField("epoch", LongType()),
+                                                     StructField("attempt", StringType())]))
                   .option("basePath", base).parquet(base).filter(F.col("epoch") < epoch_id))
         last = epochs.select(F.max("epoch")).first()[0]
         if last is None:
             return empty
-        return epochs.filter(F.col("epoch") == last).select(*schema.fieldNames())
+        return one_attempt_per_epoch(epochs.filter(F.col("epoch") == last)).select(*schema.fieldNames())
 
     def latest_rollup(self, name: str) -> DataFrame:
         group_cols, counted = self.rollups[name]

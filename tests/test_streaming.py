@@ -84,3 +84,24 @@ def test_continuous_run_picks_up_new_files(spark, odd, scratch):
         assert os.path.isdir(f"{scratch}/ck")
     finally:
         q.stop()
+
+
+def test_quarantine_holds_every_invalid_report_once(spark, odd, split_feed, scratch):
+    from farebox.plans.stations import WHITESPACE_SQL
+
+    job = st.StationDayStream(spark, scratch, keep="earliest")
+    job.fail_at_epoch = 2
+    with pytest.raises(Exception):
+        job.run(st.read_station_stream(spark, split_feed, max_files_per_trigger=1))
+    job.fail_at_epoch = None
+    job.run(st.read_station_stream(spark, split_feed, max_files_per_trigger=1))
+    got = job.quarantine().groupBy("reason").count().collect()
+    expected = duckdb_rows(f"""
+        SELECT reason, count(*) FROM (
+          SELECT CASE WHEN m IS NULL THEN 'null_mode' WHEN length(m) > 20 THEN 'long_mode'
+                      WHEN ridership IS NULL OR isnan(ridership) OR abs(ridership) >= 1e10 THEN 'bad_ridership'
+                      WHEN date NOT BETWEEN DATE '2020-01-01' AND DATE '2024-12-31' THEN 'out_of_range_date'
+                 END AS reason
+          FROM (SELECT *, lower(trim(transport_type, {WHITESPACE_SQL})) AS m FROM station_entries))
+        WHERE reason IS NOT NULL GROUP BY reason""", odd)
+    assert_same_rows([tuple(r) for r in got], expected)
