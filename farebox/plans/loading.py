@@ -26,13 +26,12 @@ from pyspark.sql import functions as F
 
 from farebox.functions.dates import utc_day
 from farebox.functions.fingerprint import fingerprint, row_hash
-from farebox.plans.warehouse import LEDGER_SCHEMA
 from farebox.functions.numbers import round_half_up
 from farebox.operators.cleaning import first_per_key
 from farebox.plans import feeds as feed_plans
 from farebox.plans.feeds import DAILY_KEY
 from farebox.plans.stations import CLEAN_ROWS_SQL, clean_rows
-from farebox.plans.warehouse import DAILY_SCHEMA, TYPES_SCHEMA, YEARLY_SCHEMA, Warehouse
+from farebox.plans.warehouse import DAILY_SCHEMA, LEDGER_SCHEMA, TYPES_SCHEMA, YEARLY_SCHEMA, Warehouse
 from farebox.session import new_run_folder, workspace
 from farebox.sources import tables
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.plans import loading as ld
-from farebox.plans.warehouse import DAILY_SCHEMA, Warehouse
+from farebox.plans.warehouse import Warehouse
 from tests.conftest import assert_matches_sql, assert_same_rows
 
 D = dt.date
