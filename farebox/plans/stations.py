@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from farebox.functions.text import WHITESPACE, normalize_mode
 from farebox.operators.cleaning import first_per_key
 from farebox.sources import tables
+from farebox.sources.materialized import materialized
 from farebox.sources.tables import write_parquet
 
 FIRST_DAY = dt.date(2020, 1, 1)
@@ -162,9 +163,21 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)
 
 
+# Bump when the cleaning rules change, so earlier materializations are not reused.
+CLEAN_RULES_VERSION = "clean-station-days-1"
+
+
 def clean_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The clean station-day rows of the station feed stored under ``root``."""
-    return clean_station_entries(tables.station_entries(spark, root))
+    """The clean station-day rows of the station feed stored under ``root``.
+
+    The clean table is derived once per state of the feed's files and kept
+    in the work folder, partitioned by year; every question then reads it
+    (with year pruning) instead of shuffling the whole feed again.
+    """
+    source = tables.table_path(root, tables.STATION_ENTRIES)
+    folder = materialized(spark, "clean-station-days", [source], CLEAN_RULES_VERSION,
+                          lambda: clean_station_entries(tables.station_entries(spark, root)), ["year"])
+    return read_clean_table(spark, folder)
 
 
 # DuckDB SQL stating the clean rows over a view named station_entries.

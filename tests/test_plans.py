@@ -28,7 +28,8 @@ def test_year_filter_prunes_clean_table_folders(spark, tiny, scratch):
 
 
 def test_day_and_ridership_filters_reach_the_scan(spark, tiny):
-    text = plan_text(dashboard.yearly_by_mode_job(spark, tiny))
+    clean = stations.clean_station_entries(tables.station_entries(spark, tiny))
+    text = plan_text(dashboard.yearly_by_mode(clean))
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2020-01-01), LessThanOrEqual(date,2024-12-31)" in text
     assert "IsNotNull(ridership)" in text
     # Only the columns the question needs are read.
@@ -47,7 +48,7 @@ def test_no_python_in_the_dashboard_plans(spark, tiny):
 def test_clean_rows_limit_before_the_shuffle(spark, tiny):
     import re
 
-    text = plan_text(stations.clean_rows(spark, tiny))
+    text = plan_text(stations.clean_station_entries(tables.station_entries(spark, tiny)))
     # Formatted plans number operators from the scan upwards, each with its arguments.
     nodes = re.findall(r"^\((\d+)\) (\w+)[^\n]*\n(?:[^\n]+\n)*?Arguments: ([^\n]*)", text, re.M)
     partial = [int(n) for n, op, args in nodes if op == "WindowGroupLimit" and args.rstrip().endswith("Partial")]
@@ -71,3 +72,32 @@ def test_shares_add_up_to_one_hundred(spark, tiny):
     for r in network.operator_mode_share_job(spark, tiny).collect():
         per_op[r.operator_id] = per_op.get(r.operator_id, 0.0) + r.percent
     assert all(math.isclose(v, 100.0, rel_tol=1e-9) for v in per_op.values())
+
+
+def test_questions_read_the_materialized_clean_table_with_year_pruning(spark, tiny):
+    rows = cleaning.filter_selection(stations.clean_rows(spark, tiny), years=[2023], modes=None)
+    text = plan_text(rows)
+    assert "clean-station-days" in text and "PartitionFilters: [isnotnull(year" in text
+    assert "Window" not in text
+
+
+def test_materialized_table_is_reused_until_the_input_changes(spark, tiny, scratch):
+
+    from farebox.sources.materialized import materialized
+
+    src = f"{scratch}/feed"
+    spark.read.parquet(f"{tiny}/station_entries.parquet").limit(100).write.parquet(f"{src}/a")
+    calls = []
+
+    def build():
+        calls.append(1)
+        return spark.read.option("recursiveFileLookup", True).parquet(src)
+
+    first = materialized(spark, "probe", [src], "v1", build)
+    again = materialized(spark, "probe", [src], "v1", build)
+    assert first == again and len(calls) == 1
+    spark.read.parquet(f"{tiny}/station_entries.parquet").limit(5).write.parquet(f"{src}/b")
+    changed = materialized(spark, "probe", [src], "v1", build)
+    assert changed != first and len(calls) == 2
+    assert spark.read.parquet(changed).count() == 105
+    assert materialized(spark, "probe", [src], "v2", build) not in (first, changed)
