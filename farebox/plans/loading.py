@@ -195,28 +195,43 @@ def _load_daily(wh: Warehouse, incoming: DataFrame, modes: DataFrame | None, lab
     if decision == "skip":
         return {**state, "decision": "skip", "incoming_rows": inc_fp["row_count"], "rows_added": 0, "skipped": True}
     if decision == "full":
-        delta_folder = wh.write_daily(incoming)
-        folders = [delta_folder]
-        added = inc_fp["row_count"]
+        folders = [wh.write_daily(incoming)]
+        added, fp, row_count = inc_fp["row_count"], inc_fp["fingerprint"], inc_fp["row_count"]
+        yearly = yearly_totals(wh.spark.read.schema(DAILY_SCHEMA).parquet(folders[0]))
     else:
-        delta = new_keys(incoming, stored)
-        delta_folder = wh.write_daily(delta)
-        added = wh.spark.read.schema(DAILY_SCHEMA).parquet(delta_folder).count()
+        # Work in proportion to the delta: fingerprints and sums are additive.
+        delta_folder = wh.write_daily(new_keys(incoming, stored))
+        delta = wh.spark.read.schema(DAILY_SCHEMA).parquet(delta_folder)
+        delta_fp = table_fingerprint(delta).first()
+        added = delta_fp["row_count"]
+        fp = (state["fingerprint"] or 0) + delta_fp["fingerprint"]
+        row_count = (state["row_count"] or 0) + added
         folders = list(state["daily_folders"]) + [delta_folder]
-    new_daily = wh._read_folders(folders, DAILY_SCHEMA)
-    new_totals = yearly_totals(new_daily)
-    yearly = new_totals if decision == "full" else upsert_totals(new_totals, wh.yearly(state))
+        yearly = add_totals(wh.yearly(state), yearly_totals(delta))
     yearly_folder = wh.write_small(yearly, "yearly", YEARLY_SCHEMA)
     types = wh.transport_types(state)
     types_folder = wh.write_small(upsert_modes(types, modes if modes is not None else incoming), "transport_types",
                                   TYPES_SCHEMA)
-    fp = table_fingerprint(new_daily).first()
     counts = _counts(wh, yearly_folder, types_folder)
-    return wh.commit(decision=decision, fingerprint=fp["fingerprint"], row_count=fp["row_count"],
+    return wh.commit(decision=decision, fingerprint=fp, row_count=row_count,
                      incoming_rows=inc_fp["row_count"], rows_added=added, daily_folders=folders,
                      yearly_folder=yearly_folder, types_folder=types_folder, label=label, **counts)
 
 
+def add_totals(old: DataFrame, delta: DataFrame, key=YEARLY_KEY) -> DataFrame:
+    """Yearly totals after adding rows whose sums per group are ``delta``.
+
+    Groups in only one side keep that side's total; a group's total is null
+    only when both sides are null (all its values null).
+    """
+    k = list(key)
+    both = old.alias("o").join(delta.alias("d"), k, "full")
+    o, d = F.col("o.total_ridership"), F.col("d.total_ridership")
+    total = F.when(o.isNull() & d.isNull(), F.lit(None)).otherwise(
+        F.coalesce(o, F.lit(0)) + F.coalesce(d, F.lit(0)))
+    return both.select(*k, total.cast("decimal(15,2)").alias("total_ridership"))
+
+
 def table_counts(wh: Warehouse, state: dict | None = None) -> DataFrame:
     """Row counts of the mode dimension, the daily table and the yearly table."""
     state = state if state is not None else wh.latest()

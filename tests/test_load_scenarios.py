@@ -48,6 +48,8 @@ def test_new_day_is_incremental_and_keeps_edited_old_value(spark, scratch):
     grown = [(op, d, m, (999 if (d, m) == (D(2020, 1, 1), "bus") else r), p) for op, d, m, r, p in grown]
     state = ld.load_daily(wh, incoming(spark, grown))
     assert state["decision"] == "incremental" and state["rows_added"] == 3 and state["row_count"] == 9
+    recomputed = ld.table_fingerprint(wh.daily()).first()
+    assert (recomputed["row_count"], recomputed["fingerprint"]) == (state["row_count"], state["fingerprint"])
     rows = daily_rows(wh)
     assert (1, D(2020, 1, 1), "bus", Decimal("400.00")) in rows
     assert {(d, m) for _, d, m, _ in rows} >= {(D(2024, 6, 3), m) for m in ["subway", "bus", "ferry"]}
