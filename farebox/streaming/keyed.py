@@ -62,23 +62,77 @@ class KeyedTable:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+    @property
+    def bases_path(self) -> str:
+        return f"{self.path}/bases"
+
+    def _latest_base(self, before_epoch: int | None) -> tuple[int, str] | None:
+        """(covered epoch, folder) of the newest published base covering only epochs below ``before_epoch``."""
+        jvm = self.spark.sparkContext._jvm
+        marks = f"{self.bases_path}/_published"
+        if not self._exists(marks):
+            return None
+        p = jvm.org.apache.hadoop.fs.Path(marks)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = []
+        for st in fs.listStatus(p):
+            upto, _, build = st.getPath().getName().partition("-")
+            if before_epoch is None or int(upto) < before_epoch:
+                found.append((int(upto), build))
+        if not found:
+            return None
+        upto, build = sorted(found, key=lambda t: (-t[0], t[1]))[0]
+        return upto, f"{self.bases_path}/upto={upto}/{build}"
+
     def all_rows(self, before_epoch: int | None = None) -> DataFrame:
-        """Every stored row (all epochs, or those before ``before_epoch``) with its ``epoch``."""
-        if not self._exists(self.epochs_path):
+        """Every stored row below ``before_epoch`` (all when None) with its ``epoch``.
+
+        Rows come from the newest compacted base that fits, plus the epochs
+        written after it.
+        """
+        base = self._latest_base(before_epoch)
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.schema(self.schema).parquet(base[1])
+                         .withColumn("epoch", F.lit(base[0]).cast("long")))
+        if self._exists(self.epochs_path):
+            with_epoch = StructType([*self.schema.fields, StructField("epoch", LongType()),
+                                     StructField("attempt", StringType())])
+            df = (self.spark.read.schema(with_epoch).option("basePath", self.epochs_path).parquet(self.epochs_path)
+                      .drop("attempt"))
+            if base is not None:
+                df = df.filter(F.col("epoch") > base[0])
+            if before_epoch is not None:
+                df = df.filter(F.col("epoch") < before_epoch)
+            parts.append(df.select(*self.schema.fieldNames(), "epoch"))
+        if not parts:
             return self.spark.createDataFrame([], self.schema).withColumn("epoch", F.lit(0).cast("long"))
-        with_epoch = StructType([*self.schema.fields, StructField("epoch", LongType()),
-                                 StructField("attempt", StringType())])
-        df = (self.spark.read.schema(with_epoch).option("basePath", self.epochs_path).parquet(self.epochs_path)
-                  .drop("attempt"))
-        if before_epoch is not None:
-            df = df.filter(F.col("epoch") < before_epoch)
-        return df
+        out = parts[0].select(*self.schema.fieldNames(), "epoch")
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def read(self, before_epoch: int | None = None) -> DataFrame:
         """The table: per key the first row in ``order``."""
         rows = self.all_rows(before_epoch)
         return first_per_key(rows, self.key, self.order).select(*self.schema.fieldNames())
 
+    def compact_through(self, epoch_id: int) -> str:
+        """Resolve every epoch up to ``epoch_id`` into a new base that later reads start from.
+
+        Epoch folders are left in place; reads skip those a base covers.
+        """
+        build = uuid.uuid4().hex[:16]
+        folder = f"{self.bases_path}/upto={int(epoch_id)}/{build}"
+        writer = self.read(before_epoch=epoch_id + 1).write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(folder)
+        jvm = self.spark.sparkContext._jvm
+        mark = jvm.org.apache.hadoop.fs.Path(f"{self.bases_path}/_published/{int(epoch_id)}-{build}")
+        mark.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(mark, False).close()
+        return folder
+
     def compact(self, out: str) -> str:
         """Write the resolved table once, partitioned like the epochs, and return its folder."""
         writer = self.read().write.mode("errorifexists")

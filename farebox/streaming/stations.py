@@ -108,11 +108,14 @@ class StationDayStream:
     ``keep='earliest'`` keeps the earliest valid report per key (the clean
     rows); ``keep='latest'`` lets a later valid report replace the stored
     one.  Invalid reports go to the quarantine with their reason.  Optional
-    ``rollups`` maintain sums per group after every batch.
+    ``rollups`` maintain sums per group after every batch.  Every
+    ``compact_every`` batches the table is compacted into a base that later
+    reads start from, so a batch's cost does not grow with the number of
+    batches before it.
     """
 
     def __init__(self, spark: SparkSession, out: str, keep: str = "earliest", rollups: dict | None = None,
-                 only_on_time_days: int | None = None):
+                 only_on_time_days: int | None = None, compact_every: int | None = 50):
         self.spark = spark
         self.out = out.rstrip("/")
         self.keep = keep
@@ -120,6 +123,7 @@ class StationDayStream:
         self.table = KeyedTable(spark, f"{self.out}/table", STATION_KEY, order, CLEAN_SCHEMA)
         self.rollups = rollups or {}
         self.only_on_time_days = only_on_time_days
+        self.compact_every = compact_every
         self.fail_at_epoch = None
 
     @property
@@ -153,6 +157,8 @@ class StationDayStream:
             if self.rollups:
                 self._update_rollups(winners, epoch_id)
             self.table.write_epoch(winners, epoch_id)
+            if self.compact_every and (epoch_id + 1) % self.compact_every == 0:
+                self.table.compact_through(epoch_id)
         finally:
             checked.unpersist()
 

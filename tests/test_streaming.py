@@ -43,7 +43,7 @@ def test_restart_after_failure_gives_the_same_result(spark, odd, split_feed, scr
     rollups = {"yearly": {"yearly": (["year", "transport_type"], False)},
                "daily": {"daily": (["date", "transport_type"], True)}}.get(rollup)
     job = st.StationDayStream(spark, scratch, keep=keep, rollups=rollups,
-                              only_on_time_days=8 if rollup == "daily" else None)
+                              only_on_time_days=8 if rollup == "daily" else None, compact_every=2)
     job.fail_at_epoch = 3
     with pytest.raises(Exception):
         job.run(st.read_station_stream(spark, split_feed, max_files_per_trigger=1))
