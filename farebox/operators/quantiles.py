@@ -59,7 +59,7 @@ def exact_rank_values(data: DataFrame, group_cols: Sequence[str], value_col: str
         counts = state.agg(F.count(F.when(small_c, 1)).alias("small"), F.count(F.when(open_c, 1)).alias("open")).first()
         done_parts.append(state.filter(settled_c).select(*g, "k", F.col("lo").alias("value")))
         if counts["small"]:
-            done_parts.append(_rank_directly(data, g, value_col, state.filter(small_c), counts["small"]).checkpoint())
+            done_parts.append(_rank_directly(data, g, value_col, state.filter(small_c), counts["small"]))
         if counts["open"] == 0:
             break
         open_ = state.filter(open_c)

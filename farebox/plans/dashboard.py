@@ -88,21 +88,26 @@ def _fences(q: DataFrame) -> DataFrame:
 BROADCAST_GROUP_ROWS = 1_000_000
 
 
-def bounded_broadcast(per_group: DataFrame, limit: int = BROADCAST_GROUP_ROWS) -> DataFrame:
+def bounded_broadcast(per_group: DataFrame, limit: int = BROADCAST_GROUP_ROWS, rows: int | None = None) -> DataFrame:
     """Mark a one-row-per-group table for broadcast when its counted size is within ``limit``.
 
-    Past the limit the join is left to the planner (shuffle join, with
-    adaptive execution splitting a skewed key).
+    ``rows`` is its row count when the caller already knows it; otherwise
+    the table is checkpointed and counted.  Past the limit the join is left
+    to the planner (shuffle join, with adaptive execution splitting a
+    skewed key).
     """
-    workspace(per_group.sparkSession)
-    per_group = per_group.checkpoint()
-    return F.broadcast(per_group) if per_group.count() <= limit else per_group
+    if rows is None:
+        workspace(per_group.sparkSession)
+        per_group = per_group.checkpoint()
+        rows = per_group.count()
+    return F.broadcast(per_group) if rows <= limit else per_group
 
 
 def _with_whiskers(data: DataFrame, g: list[str], q: DataFrame, with_outliers: bool = False) -> DataFrame:
+    # ``q`` is checkpointed, one row per group: counting it is cheap.
     fences = _fences(q)
     v = F.col("ridership")
-    joined = data.join(bounded_broadcast(fences.select(*g, "_lo_fence", "_hi_fence")), g)
+    joined = data.join(bounded_broadcast(fences.select(*g, "_lo_fence", "_hi_fence"), rows=q.count()), g)
     outside = (v < F.col("_lo_fence")) | (v > F.col("_hi_fence"))
     whiskers = joined.groupBy(*g).agg(
         F.min(F.when(v >= F.col("_lo_fence"), v)).alias("lower_whisker"),
