@@ -81,38 +81,42 @@ def decision_column(inc_rows, inc_fp, st_rows, st_fp):
              .otherwise(F.lit("full")))
 
 
-def load_decision(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row: decision, incoming_rows, stored_rows and rows_to_add."""
-    fi = fingerprint(incoming.select(*DAILY_COLUMNS), DAILY_COLUMNS)
-    fs = fingerprint(stored.select(*DAILY_COLUMNS), DAILY_COLUMNS)
-    to_add = new_keys(incoming, stored).select(F.count(F.lit(1))).scalar()
-    both = fi.select(F.col("row_count").alias("incoming_rows"), F.col("fingerprint").alias("_fi")) \
-             .join(fs.select(F.col("row_count").alias("stored_rows"), F.col("fingerprint").alias("_fs")))
+def compare_with_stored(incoming: DataFrame, stored: DataFrame, group_cols=()) -> DataFrame:
+    """Row counts, fingerprints and new keys of ``incoming`` against ``stored``, in one pass.
+
+    Both sides hold one row per daily key, so one full outer join on the key
+    gives every figure a decision needs: ``incoming_rows``, ``_fi``,
+    ``stored_rows``, ``_fs`` and ``_new`` (incoming keys not stored), per
+    ``group_cols`` when given.
+    """
+    key = list(DAILY_KEY)
+    inc = incoming.select(*key, row_hash(DAILY_COLUMNS).alias("_hi"))
+    st = stored.select(*key, row_hash(DAILY_COLUMNS).alias("_hs"))
+    both = inc.join(st, key, "full")
+    zero = F.lit(0).cast("decimal(38,0)")
+    aggs = [F.count("_hi").alias("incoming_rows"), F.coalesce(F.sum("_hi"), zero).cast("decimal(38,0)").alias("_fi"),
+            F.count("_hs").alias("stored_rows"), F.coalesce(F.sum("_hs"), zero).cast("decimal(38,0)").alias("_fs"),
+            F.count(F.when(F.col("_hi").isNotNull() & F.col("_hs").isNull(), 1)).alias("_new")]
+    return both.groupBy(*group_cols).agg(*aggs) if group_cols else both.agg(*aggs)
+
+
+def _with_decision(cmp: DataFrame, *lead) -> DataFrame:
     d = decision_column(F.col("incoming_rows"), F.col("_fi"), F.col("stored_rows"), F.col("_fs"))
-    out = both.withColumn("decision", d)
+    out = cmp.withColumn("decision", d)
     rows_to_add = (F.when(F.col("decision") == "skip", F.lit(0).cast("long"))
                     .when(F.col("decision") == "full", F.col("incoming_rows"))
-                    .otherwise(to_add))
-    return out.select("decision", "incoming_rows", "stored_rows", rows_to_add.alias("rows_to_add"))
+                    .otherwise(F.col("_new")))
+    return out.select(*lead, "decision", "incoming_rows", "stored_rows", rows_to_add.alias("rows_to_add"))
+
+
+def load_decision(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row: decision, incoming_rows, stored_rows and rows_to_add."""
+    return _with_decision(compare_with_stored(incoming, stored))
 
 
 def operator_load_decisions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The load decision per operator, so unchanged operators are left alone."""
-    fi = fingerprint(incoming.select(*DAILY_COLUMNS), DAILY_COLUMNS, ["operator_id"]) \
-        .select("operator_id", F.col("row_count").alias("incoming_rows"), F.col("fingerprint").alias("_fi"))
-    fs = fingerprint(stored.select(*DAILY_COLUMNS), DAILY_COLUMNS, ["operator_id"]) \
-        .select("operator_id", F.col("row_count").alias("stored_rows"), F.col("fingerprint").alias("_fs"))
-    adds = new_keys(incoming, stored).groupBy("operator_id").agg(F.count(F.lit(1)).alias("_new"))
-    both = fi.join(fs, "operator_id", "full").join(adds, "operator_id", "left")
-    inc = F.coalesce(F.col("incoming_rows"), F.lit(0).cast("long"))
-    st = F.coalesce(F.col("stored_rows"), F.lit(0).cast("long"))
-    d = decision_column(inc, F.col("_fi"), st, F.col("_fs"))
-    out = both.select("operator_id", d.alias("decision"), inc.alias("incoming_rows"), st.alias("stored_rows"),
-                      F.coalesce(F.col("_new"), F.lit(0).cast("long")).alias("_new"))
-    rows_to_add = (F.when(F.col("decision") == "skip", F.lit(0).cast("long"))
-                    .when(F.col("decision") == "full", F.col("incoming_rows"))
-                    .otherwise(F.col("_new")))
-    return out.select("operator_id", "decision", "incoming_rows", "stored_rows", rows_to_add.alias("rows_to_add"))
+    return _with_decision(compare_with_stored(incoming, stored, ["operator_id"]), "operator_id")
 
 
 def insert_if_absent(incoming: DataFrame, stored: DataFrame) -> DataFrame:
