@@ -204,3 +204,14 @@ def test_insert_reports_offered_and_inserted_and_reruns_add_nothing(spark, scrat
     assert (first["incoming_rows"], first["rows_added"]) == (6, 3)
     again = ld.load_daily(wh, incoming(spark, BASE), force="incremental")
     assert again["rows_added"] == 0 and again["row_count"] == 6
+
+
+def test_adding_totals_keeps_all_null_groups_null(spark):
+    schema = "operator_id bigint, year int, transport_type string, total_ridership decimal(15,2)"
+    old = spark.createDataFrame([(1, 2020, "bus", Decimal("10.50")), (1, 2020, "ferry", None),
+                                 (1, 2021, "bus", None)], schema)
+    delta = spark.createDataFrame([(1, 2020, "bus", Decimal("0.25")), (1, 2020, "ferry", None),
+                                   (1, 2021, "bus", Decimal("3.00")), (2, 2020, "tram", Decimal("1.00"))], schema)
+    got = sorted(tuple(r) for r in ld.add_totals(old, delta).collect())
+    assert got == [(1, 2020, "bus", Decimal("10.75")), (1, 2020, "ferry", None), (1, 2021, "bus", Decimal("3.00")),
+                   (2, 2020, "tram", Decimal("1.00"))]
