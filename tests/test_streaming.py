@@ -105,3 +105,33 @@ def test_quarantine_holds_every_invalid_report_once(spark, odd, split_feed, scra
           FROM (SELECT *, lower(trim(transport_type, {WHITESPACE_SQL})) AS m FROM station_entries))
         WHERE reason IS NOT NULL GROUP BY reason""", odd)
     assert_same_rows([tuple(r) for r in got], expected)
+
+
+def test_compaction_does_not_change_reads(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from farebox.plans.stations import latest_report_order
+    from farebox.streaming.keyed import KeyedTable
+
+    def batch(rows):
+        return spark.createDataFrame(
+            [(r, s, 7, dt.date(2021, 1, d), 2021, "bus", float(v), dt.datetime(2021, 1, 9, h)) for r, s, d, v, h in rows],
+            st.CLEAN_SCHEMA)
+
+    epochs = [[(1, 1, 1, 10, 1), (2, 1, 2, 20, 1)], [(3, 1, 1, 11, 2), (4, 2, 1, 5, 1)],
+              [(5, 1, 1, 9, 0), (6, 2, 1, 6, 3)]]
+    plain = KeyedTable(spark, f"{scratch}/plain", ["station_id", "date"], latest_report_order(), st.CLEAN_SCHEMA)
+    packed = KeyedTable(spark, f"{scratch}/packed", ["station_id", "date"], latest_report_order(), st.CLEAN_SCHEMA)
+    for i, rows in enumerate(epochs):
+        plain.write_epoch(batch(rows), i)
+        packed.write_epoch(batch(rows), i)
+        if i == 1:
+            packed.compact_through(1)
+    for before in (None, 1, 2, 3):
+        a = sorted(tuple(r) for r in plain.read(before).collect())
+        b = sorted(tuple(r) for r in packed.read(before).collect())
+        assert a == b, before
+    assert sorted(r.record_id for r in packed.read().collect()) == [2, 3, 6]
+    assert packed.all_rows().filter(F.col("epoch") == 0).count() == 0
