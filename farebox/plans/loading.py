@@ -236,6 +236,19 @@ def add_totals(old: DataFrame, delta: DataFrame, key=YEARLY_KEY) -> DataFrame:
     return both.select(*k, total.cast("decimal(15,2)").alias("total_ridership"))
 
 
+def compact_daily(wh: Warehouse, label: str = "compact") -> dict | None:
+    """Rewrite the daily table's folders (one per incremental load) into a single new folder.
+
+    Contents, fingerprint and counts do not change; readers switch to the
+    new folder with the ledger row, and the old folders are left in place.
+    """
+    state = wh.latest()
+    if not state or len(state["daily_folders"] or []) <= 1:
+        return state
+    folder = wh.write_daily(wh.daily(state))
+    return wh.commit(decision="compact", daily_folders=[folder], rows_added=0, incoming_rows=None, label=label)
+
+
 def table_counts(wh: Warehouse, state: dict | None = None) -> DataFrame:
     """Row counts of the mode dimension, the daily table and the yearly table."""
     state = state if state is not None else wh.latest()

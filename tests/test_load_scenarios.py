@@ -215,3 +215,17 @@ def test_adding_totals_keeps_all_null_groups_null(spark):
     got = sorted(tuple(r) for r in ld.add_totals(old, delta).collect())
     assert got == [(1, 2020, "bus", Decimal("10.75")), (1, 2020, "ferry", None), (1, 2021, "bus", Decimal("3.00")),
                    (2, 2020, "tram", Decimal("1.00"))]
+
+
+def test_compacting_the_daily_table_keeps_its_contents(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    ld.load_daily(wh, incoming(spark, BASE[:3]))
+    ld.load_daily(wh, incoming(spark, BASE[:5]))
+    state = ld.load_daily(wh, incoming(spark, BASE))
+    assert len(state["daily_folders"]) == 3
+    before = daily_rows(wh)
+    packed = ld.compact_daily(wh)
+    assert len(packed["daily_folders"]) == 1 and packed["decision"] == "compact"
+    assert (packed["fingerprint"], packed["row_count"]) == (state["fingerprint"], state["row_count"])
+    assert daily_rows(wh) == before
+    assert ld.load_daily(wh, incoming(spark, BASE))["decision"] == "skip"
