@@ -20,8 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from farebox.llm import words as w
+from farebox.session import workspace
 
 # Period and places: the places' differences give every number below the period.
 COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
@@ -49,8 +51,14 @@ def _anchor_rows(length: int) -> Callable:
         for batch in w.slices(batches, "text"):
             _, row, hashes = _anchors(*w.word_hashes(*w.text_bytes(batch["text"])), length)
             _, once = np.unique(w.keyed(row, hashes), return_index=True)
-            ids = batch["doc_id"].take(pa.array(row[once]))
-            yield pa.record_batch({"doc_id": ids, "hash": pa.array(hashes[once].view(np.int64))})
+            texts = np.array([xxh64_intdigest(x or "") for x in batch["text"].to_pylist()], np.uint64)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(pa.array(row[once])),
+                    "text_hash": pa.array(texts[row[once]].view(np.int64)),
+                    "hash": pa.array(hashes[once].view(np.int64)),
+                }
+            )
 
     return rows
 
@@ -61,6 +69,7 @@ def _window_rows(length: int) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         period, _ = _cover(length)
         for batch in w.slices(batches, "text"):
+            batch = batch.filter(pa.compute.greater(pa.compute.list_value_length(batch["marks"]), 0))
             words, first = w.word_hashes(*w.text_bytes(batch["text"]))
             at, row, hashes = _anchors(words, first, length)
             at = at[np.isin(w.keyed(row, hashes), w.listed(batch["marks"]))]
@@ -126,36 +135,36 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
     same doc_id are judged alone and do not count as earlier than each other, nor
     does a null doc_id count as earlier or later than any.
     """
-    texts = documents.select("doc_id", "text", F.md5("text").alias("digest"))
-    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copies = (
-        texts.select("doc_id", "digest")
-        .join(firsts, "digest")
-        .where("doc_id > first_id")
-        .select(F.col("doc_id").alias("copy_id"), F.col("digest").alias("copy_digest"))
-        .distinct()
-    )
-    texts = texts.join(copies, F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.col("digest") == F.col("copy_digest")), "left")
-    texts = texts.select("doc_id", "text", F.col("copy_id").isNotNull().alias("copied"))
-
-    def with_marks(marks: DataFrame, how: str) -> DataFrame:
-        lists = marks.groupBy(F.col("doc_id").alias("marked_id")).agg(F.collect_list("hash").alias("marks"))
-        return texts.join(lists, F.col("doc_id") == F.col("marked_id"), how).select(
-            "doc_id", "text", "copied", F.coalesce("marks", F.array().cast("array<bigint>")).alias("marks")
+    workspace(documents.sparkSession)
+    anchors = documents.select("doc_id", "text").mapInArrow(_anchor_rows(length), "doc_id long, text_hash long, hash long")
+    shared = anchors.groupBy("hash").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high"))
+    marks = anchors.select("doc_id", "hash").join(shared.where("low < high").select("hash"), "hash").checkpoint()
+
+    ids = documents.select("doc_id", F.md5("text").alias("digest"))
+    firsts = ids.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    copies = ids.join(firsts, "digest").where("doc_id > first_id").select("doc_id", "digest").checkpoint()
+    # The steps below read the texts by doc_id three times; one exchange serves them all.
+    texts = documents.select("doc_id", "text").repartition("doc_id")
+
+    def with_marks(marks: DataFrame) -> DataFrame:
+        """Each text with its document's marks, and whether it is a copy of an earlier one."""
+        notes = copies.unionByName(marks.select("doc_id", "hash"), allowMissingColumns=True)
+        notes = notes.groupBy(F.col("doc_id").alias("noted_id")).agg(
+            F.collect_list("hash").alias("marks"), F.collect_set("digest").alias("digests")
+        )
+        copied = F.when(F.size("digests") > 0, F.array_contains("digests", F.md5("text")))
+        return texts.join(notes, F.col("doc_id") == F.col("noted_id"), "left").select(
+            "doc_id",
+            "text",
+            F.coalesce("marks", F.array().cast("array<bigint>")).alias("marks"),
+            F.coalesce(copied, F.lit(False)).alias("copied"),
         )
 
-    anchors = texts.where("not copied").select("doc_id", "text").mapInArrow(_anchor_rows(length), "doc_id long, hash long")
-    span = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high")]
-    shared = anchors.groupBy("hash").agg(*span).where("low < high").select("hash")
-    windows = (
-        with_marks(anchors.join(shared, "hash"), "inner")
-        .where("not copied")
-        .mapInArrow(_window_rows(length), "doc_id long, hash long, check long")
-    )
-    earliest = windows.groupBy("hash", "check").agg(*span).where("low < high")
-    repeats = windows.join(earliest, ["hash", "check"]).where("doc_id > low")
+    windows = with_marks(marks).where("not copied").mapInArrow(_window_rows(length), "doc_id long, hash long, check long")
+    earliest = windows.groupBy("hash", "check").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    repeats = windows.join(earliest.where("first_id < last_id"), ["hash", "check"]).where("doc_id > first_id")
     schema = "doc_id long, n_words long, n_removed long, kept_text string"
-    return with_marks(repeats, "left").mapInArrow(_kept_rows(length), schema)
+    return with_marks(repeats).mapInArrow(_kept_rows(length), schema)
 
 
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
