@@ -173,3 +173,17 @@ def near_copies_job(spark: SparkSession, root: str) -> DataFrame:
     return near_copies(spark.read.parquet(f"{root}/documents.parquet")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def without_near_copies(documents: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
+    """The document of the smallest doc_id from each group of near copies, all columns as given.
+
+    Repeated rows stay once.  If different texts share the id that stays, all of them stay, and so
+    do rows without an id, as neither can be told apart by id.
+    """
+    groups = near_copies(documents, shingle, most_bits).where("doc_id is not null")
+    first = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    ids = groups.groupBy(F.col("doc_id").alias("_id")).agg(first.alias("_first"), F.count("*").alias("_rows"))
+    kept = documents.join(ids.where("_first"), F.col("doc_id") == F.col("_id"))
+    once, repeated = kept.where("_rows = 1"), kept.where("_rows > 1").dropDuplicates(["doc_id", "text"])
+    return once.union(repeated).select(*documents.columns).union(documents.where("doc_id is null"))
