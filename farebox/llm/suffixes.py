@@ -247,7 +247,8 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200) -> DataFrame:
     parts = 1 + marks.count() // PART_SUFFIXES
     runs = (
         texts.join(anchors, F.col("text_id") == F.col("id"), "left")
-        .select("text_id", "text", F.coalesce("anchors", F.array().cast("array<struct<place:int,seed:bigint>>")).alias("anchors"))
+        # The number of copies is read only so that the exchange of texts is the one that serves the last step.
+        .select("text_id", "text", "copies", F.coalesce("anchors", F.array().cast("array<struct<place:int,seed:bigint>>")).alias("anchors"))
         .mapInArrow(_run_rows(length, parts), RUN)
     )
     spans = runs.groupBy("part").applyInArrow(_repeated_spans(length), "text_id long, start long, end long")

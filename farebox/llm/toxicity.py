@@ -33,6 +33,7 @@ STEPS = [(1, 1), (1, 2), (2, 1), (1, 3), (2, 2), (3, 1)]
 LANDMARKS = 160
 EDGES = ".,;:!?\"'()[]{}<>*#$%&|~-_"
 CACHED_WORDS = 300_000
+WORDS_AT_ONCE = 20_000
 REPEATED = re.compile(r"(.)\1{2,}")
 SPELLED_OUT = re.compile(r"(?<!\S)\w(?:[\s.\-_*]+\w(?!\w)){2,}")
 
@@ -77,6 +78,9 @@ class ToxicityModel:
     offset: float = 0.0
 
     def decisions(self, words: list[str]) -> np.ndarray:
+        if len(words) > WORDS_AT_ONCE:
+            parts = range(0, len(words), WORDS_AT_ONCE)
+            return np.concatenate([self.decisions(words[i : i + WORDS_AT_ONCE]) for i in parts])
         total = np.zeros(len(words))
         for word, code, weight in _subsequences(words):
             total += weight * np.bincount(word, self.weights[code], len(words))
@@ -98,9 +102,12 @@ class ToxicityModel:
 
 def _machine(words: list[str], labels: np.ndarray, landmarks: list[str], cost: float = 10.0) -> ToxicityModel:
     """A linear machine (squared hinge, class-balanced) over Nyström features, folded into subsequence weights."""
-    basis = np.zeros((SYMBOLS**3, len(landmarks)), np.float32)
+    present = np.unique(np.concatenate([code for _, code, _ in _subsequences(landmarks)]))
+    row = np.full(SYMBOLS**3, len(present))
+    row[present] = np.arange(len(present))
+    basis = np.zeros((len(present) + 1, len(landmarks)), np.float32)
     for word, code, weight in _subsequences(landmarks):
-        np.add.at(basis, (code, word), weight)
+        np.add.at(basis, (row[code], word), weight)
     basis /= _lengths(landmarks)
 
     def kernel(words: list[str]) -> np.ndarray:
@@ -108,7 +115,7 @@ def _machine(words: list[str], labels: np.ndarray, landmarks: list[str], cost: f
         for word, code, weight in _subsequences(words):
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]]) if len(word) else []
             if len(word):
-                out[word[starts]] += weight * np.add.reduceat(basis[code], starts, axis=0)
+                out[word[starts]] += weight * np.add.reduceat(basis[row[code]], starts, axis=0)
         return out / _lengths(words)[:, None]
 
     values, vectors = np.linalg.eigh(kernel(landmarks))
@@ -133,7 +140,9 @@ def _machine(words: list[str], labels: np.ndarray, landmarks: list[str], cost: f
         solution = solution + step
         if np.abs(step).max() < 1e-5:
             break
-    return ToxicityModel((basis @ (root @ solution[:-1])).astype(np.float32), float(solution[-1]))
+    weights = np.zeros(SYMBOLS**3, np.float32)
+    weights[present] = basis[:-1] @ (root @ solution[:-1])
+    return ToxicityModel(weights, float(solution[-1]))
 
 
 def _calibrated(model: ToxicityModel, worst: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
@@ -174,7 +183,8 @@ def _disguised(word: str) -> list[str]:
 def train(texts: list[str], toxic: list[bool], rounds: int = 4, hard_words: int = 2500) -> ToxicityModel | None:
     """Train on whole texts with labels; None unless some words tell toxic texts from others."""
     toxic = np.array(toxic, bool)
-    bags = [_words(x) for x in texts]
+    same: dict[str, str] = {}
+    bags = [{same.setdefault(x, x) for x in _words(text)} for text in texts]
     telling = _telling_words(bags, toxic) if toxic.any() and not toxic.all() else []
     if not telling:
         return None
@@ -200,7 +210,7 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train_on(documents: DataFrame, labels: DataFrame, toxic_texts: int = 1500, clean_texts: int = 5000, most_chars: int = 20_000) -> ToxicityModel | None:
+def train_on(documents: DataFrame, labels: DataFrame, toxic_texts: int = 1200, clean_texts: int = 3000, most_chars: int = 10_000) -> ToxicityModel | None:
     """Train on a sample of ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) covers.
 
     At most so many labelled ids of each kind, by hash, are looked up, and
