@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 # Text forms accepted for feed dates: a plain day, or a day with a time of day.
-FEED_DATE_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss.SSS", "yyyy-MM-dd")
+FEED_DATE = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}\.\d{3})?$"
 
 # English three-letter month labels, January to December.
 MONTH_LABELS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -30,9 +30,8 @@ def parse_feed_timestamp(col, strict: bool = True) -> Column:
     becomes null otherwise.
     """
     text = _c(col)
-    parsed = F.coalesce(
-        *[F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz") for fmt in FEED_DATE_FORMATS]
-    )
+    # Cast without a detour over an instant, which would depend on the session's time zone.
+    parsed = F.when(text.rlike(FEED_DATE), text.try_cast("timestamp_ntz"))
     if not strict:
         return parsed
     return F.when(

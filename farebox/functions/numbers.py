@@ -6,14 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A plain decimal number, with an exponent at most; no NaN, Infinity, type suffix or hexadecimal.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def to_number_lenient(col) -> Column:
-    """Text to double; text that is not a number, NaN and null all give null."""
-    v = _c(col).try_cast("double")
-    return F.nanvl(v, F.lit(None).cast("double"))
+    """Text to double; null and text that is not a plain number give null."""
+    text = _c(col).cast("string")
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def to_number_strict(col, what: str = "count") -> Column:
@@ -21,17 +25,23 @@ def to_number_strict(col, what: str = "count") -> Column:
 
     The check does not depend on the session's ANSI setting.
     """
-    text = _c(col)
-    v = text.try_cast("double")
+    text = _c(col).cast("string")
+    v = to_number_lenient(text)
     return F.when(
         text.isNotNull() & v.isNull(),
         F.raise_error(F.concat(F.lit(f"{what} is not a number: "), text)),
     ).otherwise(v).cast("double")
 
 
-def round_half_up(col, scale: int = 2, precision: int = 12) -> Column:
-    """Round to ``scale`` places, halves away from zero, as decimal(precision, scale)."""
-    return F.round(_c(col).cast(f"decimal(38,{scale + 6})"), scale).cast(f"decimal({precision},{scale})")
+def round_half_up(col, scale: int = 2, precision: int = 12, strict: bool = True) -> Column:
+    """Round to ``scale`` places, halves away from zero, as decimal(precision, scale).
+
+    A number that does not fit fails the job, or becomes null unless ``strict``.
+    """
+    wide, narrow = f"decimal(38,{scale + 6})", f"decimal({precision},{scale})"
+    if strict:
+        return F.round(_c(col).cast(wide), scale).cast(narrow)
+    return F.round(_c(col).try_cast(wide), scale).try_cast(narrow)
 
 
 def safe_ratio(num, den) -> Column:

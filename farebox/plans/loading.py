@@ -39,16 +39,17 @@ DAILY_COLUMNS = ("operator_id", "date", "transport_type", "ridership", "year")
 YEARLY_KEY = ("operator_id", "year", "transport_type")
 
 
-def incoming_daily(conformed: DataFrame) -> DataFrame:
+def incoming_daily(conformed: DataFrame, strict: bool = True) -> DataFrame:
     """First-landed row per key, rounded for storage; rows with a null key part are rejected.
 
-    Keeps ``_pos`` of the winner.
+    Keeps ``_pos`` of the winner.  A count too large for the table fails the job, or
+    is stored as null unless ``strict``.
     """
     keyed = conformed.filter(F.col("operator_id").isNotNull() & F.col("date").isNotNull() &
                              F.col("transport_type").isNotNull())
     wins = feed_plans.first_wins(keyed)
-    return wins.select("operator_id", "date", "transport_type", round_half_up("ridership").alias("ridership"),
-                       F.year("date").alias("year"), "_pos")
+    return wins.select("operator_id", "date", "transport_type",
+                       round_half_up("ridership", strict=strict).alias("ridership"), F.year("date").alias("year"), "_pos")
 
 
 def table_fingerprint(daily: DataFrame, table_name: str = "daily_ridership") -> DataFrame:
@@ -176,7 +177,8 @@ def load_daily(wh: Warehouse, incoming: DataFrame, modes: DataFrame | None = Non
                force: str | None = None) -> dict:
     """Run one load of ``incoming`` (rows of :func:`incoming_daily`) into the warehouse.
 
-    ``force='full'`` replaces the tables whatever the decision would be.
+    A load of the same rows as the last one is skipped, even if the tables keep
+    other values for some of their keys.  ``force='full'`` replaces the tables whatever the decision would be.
     Returns the ledger row written, or the current one when the load is
     skipped.  Tables are written before the ledger row, so a failure part
     way leaves the previous version visible.
@@ -195,7 +197,8 @@ def _load_daily(wh: Warehouse, incoming: DataFrame, modes: DataFrame | None, lab
     stored = wh.daily(state)
     inc_fp = table_fingerprint(incoming).first().asDict()
     st_fp = {"row_count": state["row_count"], "fingerprint": state["fingerprint"]} if state else None
-    decision = force or decide(inc_fp, st_fp)
+    repeated = state and (state["input_fingerprint"], state["input_rows"]) == (inc_fp["fingerprint"], inc_fp["row_count"])
+    decision = force or ("skip" if repeated else decide(inc_fp, st_fp))
     if decision == "skip":
         return {**state, "decision": "skip", "incoming_rows": inc_fp["row_count"], "rows_added": 0, "skipped": True}
     if decision == "full":
@@ -219,6 +222,7 @@ def _load_daily(wh: Warehouse, incoming: DataFrame, modes: DataFrame | None, lab
     counts = _counts(wh, yearly_folder, types_folder)
     return wh.commit(decision=decision, fingerprint=fp, row_count=row_count,
                      incoming_rows=inc_fp["row_count"], rows_added=added, daily_folders=folders,
+                     input_fingerprint=inc_fp["fingerprint"], input_rows=inc_fp["row_count"],
                      yearly_folder=yearly_folder, types_folder=types_folder, label=label, **counts)
 
 
@@ -320,7 +324,9 @@ def replay_days(rows: DataFrame, fetch_days: DataFrame) -> tuple[DataFrame, Data
                 .withColumn("inc_fp", F.sum("d_fp").over(upto).cast("decimal(38,0)"))
                 .withColumn("first_fp", F.sum("d_first").over(upto).cast("decimal(38,0)")))
     days = days.withColumn("stored_rows", F.coalesce(F.lag("inc_rows").over(dw), F.lit(0)).cast("long"))
-    days = days.withColumn("sync", (F.col("stored_rows") == 0) | (F.col("new_keys") == 0))
+    # A day that changes nothing in the input is skipped, whatever the table holds.
+    changed = F.col("d_fp") != 0
+    days = days.withColumn("sync", (F.col("stored_rows") == 0) | ((F.col("new_keys") == 0) & changed))
     before = dw.rowsBetween(Window.unboundedPreceding, -1)
     days = (days.withColumn("_sync_inc_fp", F.last(F.when(F.col("sync"), F.col("inc_fp")), True).over(before))
                 .withColumn("_sync_first_fp", F.last(F.when(F.col("sync"), F.col("first_fp")), True).over(before))
@@ -330,17 +336,18 @@ def replay_days(rows: DataFrame, fetch_days: DataFrame) -> tuple[DataFrame, Data
     days = days.withColumn("stored_fp", stored_fp)
     decision = (F.when(F.col("stored_rows") == 0, F.lit("full"))
                  .when(F.col("new_keys") > 0, F.lit("incremental"))
-                 .when(F.col("stored_fp") == F.col("inc_fp"), F.lit("skip"))
+                 .when(~changed | (F.col("stored_fp") == F.col("inc_fp")), F.lit("skip"))
                  .otherwise(F.lit("full")))
     days = days.withColumn("decision", decision)
     fp_after = (F.when(F.col("decision") == "incremental", F.col("stored_fp") + F.col("d_first"))
+                 .when(F.col("decision") == "skip", F.col("stored_fp"))
                  .otherwise(F.col("inc_fp")).cast("decimal(38,0)"))
     rows_to_add = (F.when(F.col("decision") == "full", F.col("inc_rows"))
                     .when(F.col("decision") == "incremental", F.col("new_keys").cast("long"))
                     .otherwise(F.lit(0).cast("long")))
     days = days.select("fetch_day", "decision", F.col("inc_rows").alias("incoming_rows"), "stored_rows",
                        rows_to_add.alias("rows_to_add"), F.col("inc_rows").alias("row_count"),
-                       fp_after.alias("fingerprint"), "sync").checkpoint()
+                       fp_after.alias("fingerprint"), F.col("inc_fp").alias("input_fingerprint"), "sync").checkpoint()
     last_sync = days.filter("sync").select(F.max("fetch_day")).scalar()
     # Final value per key: its winner as of the last sync day, or its first value if first seen later.
     chosen = events.filter(F.when(F.col("first_day") <= last_sync, F.col("fetch_day") <= last_sync)
@@ -389,7 +396,7 @@ def replay_fetch_loads(wh: Warehouse, wide: DataFrame, terminal: DataFrame, unti
         F.lit(counts["types_count"]).cast("long").alias("types_count"),
         F.lit(counts["yearly_count"]).cast("long").alias("yearly_count"),
         F.col("fetch_day").cast("string").alias("label"),
-        F.current_timestamp().alias("written_at"))
+        F.current_timestamp().alias("written_at"), "input_fingerprint", F.col("incoming_rows").alias("input_rows"))
     ledger.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]) \
           .coalesce(1).write.mode("append").parquet(wh.ledger_path)
     return wh.latest()
@@ -402,7 +409,7 @@ def strict_incoming(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lenient_incoming(spark: SparkSession, root: str) -> DataFrame:
-    return incoming_daily(feed_plans.lenient_rows(spark, root))
+    return incoming_daily(feed_plans.lenient_rows(spark, root), strict=False)
 
 
 def stored_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -40,6 +40,8 @@ LEDGER_SCHEMA = StructType([
     StructField("types_folder", StringType()), StructField("types_count", LongType()),
     StructField("yearly_count", LongType()), StructField("label", StringType()),
     StructField("written_at", TimestampType()),
+    # The rows of the last load, as they came in; the tables may hold others besides.
+    StructField("input_fingerprint", DecimalType(38, 0)), StructField("input_rows", LongType()),
 ])
 
 
@@ -114,7 +116,7 @@ class Warehouse:
         row = {name: None for name in LEDGER_SCHEMA.fieldNames()}
         if prev:
             for carry in ("daily_folders", "yearly_folder", "types_folder", "fingerprint", "row_count",
-                          "types_count", "yearly_count"):
+                          "types_count", "yearly_count", "input_fingerprint", "input_rows"):
                 row[carry] = prev[carry]
         row.update(fields)
         row["version"] = (prev["version"] + 1) if prev else 0

@@ -69,11 +69,13 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
 
     Each line is parsed into a map of text values, so no type is inferred
     and any number keeps its own text.  Keys are normalized inside the map;
-    two keys that collide raise Spark's duplicate map key error.
+    two keys that collide raise Spark's duplicate map key error, and a line that
+    is no JSON record fails the job.
     """
     raw = spark.read.text(path)
-    parsed = F.from_json(F.col("value"), "map<string,string>")
-    norm = F.transform_keys(parsed, lambda k, _v: F.regexp_replace(F.lower(F.trim(k)), " ", "_"))
+    parsed = F.from_json(F.col("value"), "map<string,string>", {"mode": "FAILFAST"})
+    norm = F.transform_keys(
+        parsed, lambda k, _v: F.regexp_replace(F.lower(F.regexp_replace(k, r"^\s+|\s+$", "")), " ", "_"))
     return raw.select(norm.alias("m"))
 
 
@@ -86,6 +88,9 @@ def read_wide_json(spark: SparkSession, path: str) -> DataFrame:
 
 def read_terminal_csv(spark: SparkSession, path: str) -> DataFrame:
     """Land a terminal feed stored as headered CSV; every field is read as text."""
+    # The reader renames repeated names, so collisions show in the header line only.
+    header = spark.read.option("header", False).csv(path).first()
+    normalized_field_names([name or "" for name in header or ()])
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     return land_terminal_feed(raw)
 

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.session import workspace
 
@@ -30,17 +31,11 @@ def _fs(spark: SparkSession, path: str):
 
 def input_signature(spark: SparkSession, paths: Sequence[str], version: str) -> str:
     """A digest of every file under ``paths`` (name, length, modification time) and ``version``."""
-    h = hashlib.sha256(version.encode())
-    for path in sorted(paths):
-        fs, p = _fs(spark, path)
-        files = fs.listFiles(p, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-    return h.hexdigest()[:32]
+    # Spark lists the files; the contents are not read.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(sorted(paths))
+    file = F.struct("path", "length", F.unix_micros("modificationTime"))
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64(file)), F.bit_xor(F.xxhash64(F.lit(1), file))).first()
+    return hashlib.sha256(repr((version, *state)).encode()).hexdigest()[:32]
 
 
 def _published(spark: SparkSession, base: str) -> str | None:
@@ -60,7 +55,11 @@ def materialized(spark: SparkSession, name: str, inputs: Sequence[str], version:
         return found
     build_id = uuid.uuid4().hex[:16]
     folder = f"{base}/{build_id}"
-    writer = build().write.mode("errorifexists")
+    table = build()
+    if partition_by:
+        # One or a few files of even size per partition, not one per task.
+        table = table.hint("rebalance", *partition_by)
+    writer = table.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)

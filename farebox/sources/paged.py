@@ -6,7 +6,8 @@ is spread over the cluster, so a large feed is fetched by many tasks at
 once.  Pages are requested in ``:id`` order with ``$limit``/``$offset``,
 and each record keeps its position in the feed as ``_pos``.  Records are
 landed with the fixed all-text schema of :mod:`farebox.sources.feeds`.
-Any failed request fails the job.
+Any failed request, and any page with fewer rows than the count promised,
+fails the job.
 
 The HTTP client is replaceable: pass ``fetcher``, a picklable callable
 from URL to response text.
@@ -18,6 +19,7 @@ import csv
 import io
 import json
 import math
+import posixpath
 import urllib.parse
 import urllib.request
 from collections.abc import Callable
@@ -43,16 +45,15 @@ def http_get(url: str, timeout: float = 60.0) -> str:
 def resource_url(base: str, fmt: str) -> str:
     """The resource address of a feed in ``fmt`` ('json' or 'csv').
 
-    A dataset page address (``/api/views/<id>``) is turned into its resource
-    address and any query string is cut.
+    The last part of the path names the dataset, with or without a format.  The
+    address of a dataset's page (``/api/views/<id>``) leads to its resource.
     """
-    if "/resource/" not in base:
-        base = base.replace("/api/views/", "/resource/").split("?")[0]
-    base = base.split("?")[0].rstrip("/")
-    for ext in (".json", ".csv"):
-        if base.endswith(ext):
-            base = base[: -len(ext)]
-    return f"{base}.{fmt}"
+    address = urllib.parse.urlsplit(base)
+    folder, dataset = posixpath.split(address.path.rstrip("/"))
+    name, extension = posixpath.splitext(dataset)
+    name = name if extension in (".json", ".csv") else dataset
+    folder = "/resource" if folder == "/api/views" else folder
+    return urllib.parse.urlunsplit((address.scheme, address.netloc, posixpath.join(folder, f"{name}.{fmt}"), "", ""))
 
 
 def page_url(url: str, offset: int, limit: int) -> str:
@@ -126,6 +127,8 @@ def _fetch_pages(fetcher: Callable[[str], str], page_size: int):
                 url = resource_url(row.url, row.format)
                 fetched = pd.Timestamp.now(tz="UTC")
                 records = parse_records(fetcher(page_url(url, row.offset, page_size)), row.format)
+                if len(records) < min(page_size, row.total - row.offset):
+                    raise ValueError(f"{url} sent {len(records)} records from {row.offset} on, of {row.total}")
                 for i, rec in enumerate(records):
                     out.append((row.operator_id, row.feed, row.offset + i + 1, json.dumps(rec), fetched))
             yield pd.DataFrame(out, columns=["operator_id", "feed", "_pos", "record", "fetched_at"])
@@ -142,18 +145,19 @@ def fetch_feed_pages(endpoints: DataFrame, page_size: int = DEFAULT_PAGE_SIZE,
     """
     fetcher = fetcher or http_get
     workspace(endpoints.sparkSession)
-    # The count requests run once; their small result is kept for the page plan.
-    counted = endpoints.mapInPandas(_count_pages(fetcher, page_size),
+    # The count requests run once, spread over tasks; their small result is kept for the page plan.
+    tasks = 1 + endpoints.count() // pages_per_task
+    counted = endpoints.repartition(tasks, "operator_id", "feed").mapInPandas(_count_pages(fetcher, page_size),
                                     ENDPOINT_SCHEMA + ", total bigint, pages int").checkpoint()
     n_pages = counted.select(F.coalesce(F.sum("pages"), F.lit(0))).first()[0]
-    pages = counted.select("operator_id", "feed", "url", "format",
+    pages = counted.select("operator_id", "feed", "url", "format", "total",
                            F.explode(F.sequence(F.lit(0), F.col("pages") - 1)).alias("page"))
     pages = pages.filter(F.col("page") >= 0).withColumn("offset", (F.col("page") * page_size).cast("long"))
     # An explicit partition count: adaptive execution would otherwise merge these
     # few bytes of page requests into one task.
     tasks = max(1, math.ceil(n_pages / pages_per_task))
     spread = pages.repartition(tasks, "operator_id", "feed", "offset")
-    raw = spread.select("operator_id", "feed", "url", "format", "offset").mapInPandas(
+    raw = spread.select("operator_id", "feed", "url", "format", "total", "offset").mapInPandas(
         _fetch_pages(fetcher, page_size),
         "operator_id bigint, feed string, _pos bigint, record string, fetched_at timestamp")
     rec = F.from_json("record", "map<string,string>")

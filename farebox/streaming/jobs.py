@@ -37,7 +37,7 @@ def stream_upsert_station_daily(spark: SparkSession, source: str, out: str, max_
 
 def stream_yearly_rollup(spark: SparkSession, source: str, out: str, max_files_per_trigger=None) -> DataFrame:
     """Yearly totals per mode kept current after every batch of the latest-wins station-day table."""
-    job = st.StationDayStream(spark, out, keep="latest", rollups={"yearly": (["year", "transport_type"], False)})
+    job = st.StationDayStream(spark, out, keep="latest", rollups={"yearly": (["year", "transport_type"], True)})
     job.run(st.read_station_stream(spark, source, max_files_per_trigger))
     return job.latest_rollup("yearly").select(F.col("year").cast("int"), "transport_type", "total_ridership")
 
@@ -51,11 +51,10 @@ def stream_daily_totals(spark: SparkSession, source: str, out: str, max_files_pe
     return job.latest_rollup("daily").select("date", "transport_type", "total_ridership", "stations")
 
 
-def stream_dedupe_entries(spark: SparkSession, source: str, out: str, max_files_per_trigger=None,
-                          max_delay: str | None = None) -> DataFrame:
+def stream_dedupe_entries(spark: SparkSession, source: str, out: str, max_files_per_trigger=None) -> DataFrame:
     """Each distinct station report passed on once."""
     st.dedupe_to(st.read_station_stream(spark, source, max_files_per_trigger), f"{out}/distinct",
-                 f"{out}/_checkpoint", max_delay)
+                 f"{out}/_checkpoint")
     return spark.read.schema(st.ENTRY_SCHEMA).parquet(f"{out}/distinct")
 
 

@@ -4,10 +4,8 @@ The feed is read as a stream of Parquet files in file order.  Validity and
 lateness follow the batch rules (:mod:`farebox.plans.stations`,
 :func:`farebox.functions.dates.is_late`).  Re-delivered reports are dropped
 by streaming de-duplication on ``record_id`` with state kept in the
-checkpoint.  By default the state keeps every id seen, which is exact
-whatever the arrival order; with ``max_delay`` it is bounded by a watermark
-on ``reported_at`` and a report more than ``max_delay`` older than the
-newest one seen is treated as already delivered.
+checkpoint.  The state keeps every id seen, which is exact whatever the arrival
+order and never drops a late report.
 """
 
 from __future__ import annotations
@@ -59,10 +57,8 @@ def read_station_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(stream_source_path(path))
 
 
-def drop_redeliveries(stream: DataFrame, max_delay: str | None = None) -> DataFrame:
+def drop_redeliveries(stream: DataFrame) -> DataFrame:
     """Pass each distinct report once (re-deliveries repeat ``record_id`` and every value)."""
-    if max_delay:
-        return stream.withWatermark("reported_at", max_delay).dropDuplicatesWithinWatermark(["record_id"])
     return stream.dropDuplicates(["record_id"])
 
 
@@ -231,14 +227,14 @@ class StationDayStream:
 
 # ---------------------------------------------------------------- append-only streams
 
-def dedupe_to(stream: DataFrame, out: str, checkpoint: str, max_delay: str | None = None, every: str | None = None):
+def dedupe_to(stream: DataFrame, out: str, checkpoint: str, every: str | None = None):
     """Write each distinct report once to the Parquet folder ``out``."""
-    return start(drop_redeliveries(stream, max_delay).writeStream.format("parquet").option("path", out), checkpoint,
+    return start(drop_redeliveries(stream).writeStream.format("parquet").option("path", out), checkpoint,
                  every)
 
 
 def late_reports_to(stream: DataFrame, out: str, checkpoint: str, after_days: int = 8,
-                    max_delay: str | None = None, every: str | None = None):
+                    every: str | None = None):
     """Write every distinct report that arrived after the lateness bound to the quarantine ``out``."""
-    late = drop_redeliveries(stream, max_delay).filter(is_late("date", "reported_at", after_days))
+    late = drop_redeliveries(stream).filter(is_late("date", "reported_at", after_days))
     return start(late.writeStream.format("parquet").option("path", out), checkpoint, every)

@@ -53,6 +53,10 @@ def test_new_day_is_incremental_and_keeps_edited_old_value(spark, scratch):
     rows = daily_rows(wh)
     assert (1, D(2020, 1, 1), "bus", Decimal("400.00")) in rows
     assert {(d, m) for _, d, m, _ in rows} >= {(D(2024, 6, 3), m) for m in ["subway", "bus", "ferry"]}
+    # The same input again writes nothing, although the table keeps the older value.
+    again = ld.load_daily(wh, incoming(spark, grown))
+    assert again["decision"] == "skip" and again["version"] == state["version"]
+    assert daily_rows(wh) == rows and wh.ledger().count() == 2
 
 
 def test_edit_with_same_row_count_is_full_and_removed_mode_leaves_dimension(spark, scratch):

@@ -57,3 +57,19 @@ def test_colliding_field_names_fail():
 
     with pytest.raises(ValueError):
         paged.parse_records("Date,date \n1,2\n", "csv")
+
+
+class ShortPages(MadeUpService):
+    """A made-up service that sends two records a page at most, whatever was asked for."""
+
+    def __call__(self, url):
+        return super().__call__(url.replace("limit=3", "limit=2"))
+
+
+def test_short_pages_fail(spark):
+    import pytest
+
+    ops = spark.createDataFrame([(1, "https://feeds.invalid/resource/ab-cd", ["subway"])],
+                                "operator_id bigint, feed_url string, modes array<string>")
+    with pytest.raises(Exception, match="sent 2 records"):
+        paged.fetch_feed_pages(paged.feed_endpoints(ops), page_size=3, fetcher=ShortPages()).collect()
