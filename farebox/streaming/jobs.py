@@ -37,7 +37,7 @@ def stream_upsert_station_daily(spark: SparkSession, source: str, out: str, max_
 
 def stream_yearly_rollup(spark: SparkSession, source: str, out: str, max_files_per_trigger=None) -> DataFrame:
     """Yearly totals per mode kept current after every batch of the latest-wins station-day table."""
-    job = st.StationDayStream(spark, out, keep="latest", rollups={"yearly": (["year", "transport_type"], True)})
+    job = st.StationDayStream(spark, out, keep="latest", rollups={"yearly": ["year", "transport_type"]})
     job.run(st.read_station_stream(spark, source, max_files_per_trigger))
     return job.latest_rollup("yearly").select(F.col("year").cast("int"), "transport_type", "total_ridership")
 
@@ -46,7 +46,7 @@ def stream_daily_totals(spark: SparkSession, source: str, out: str, max_files_pe
                         after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Daily totals per mode of the earliest on-time valid report per station and day."""
     job = st.StationDayStream(spark, out, keep="earliest",
-                              rollups={"daily": (["date", "transport_type"], True)}, only_on_time_days=after_days)
+                              rollups={"daily": ["date", "transport_type"]}, only_on_time_days=after_days)
     job.run(st.read_station_stream(spark, source, max_files_per_trigger))
     return job.latest_rollup("daily").select("date", "transport_type", "total_ridership", "stations")
 

@@ -1,8 +1,8 @@
 """A table of one row per key, merged batch by batch on read.
 
 Each micro-batch writes its rows to a new folder
-``epochs/epoch=<id>/attempt=<unique>``; nothing is ever overwritten or
-removed.  The table's content is, per key, the row that comes first in
+``epochs/epoch=<id>/attempt=<unique>``, which readers see once it is complete;
+nothing is ever overwritten or removed.  The table's content is, per key, the row that comes first in
 ``order`` over everything written so far.  A batch that is run again after
 a failure writes the same rows once more, which cannot change which row
 comes first, and because "first in a fixed order" is associative and
@@ -22,15 +22,79 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from farebox.operators.cleaning import first_per_key
 
 
-def new_attempt_folder(base: str, epoch_id: int) -> str:
-    """A new, never reused folder for one attempt at writing micro-batch ``epoch_id``."""
-    return f"{base}/epoch={int(epoch_id)}/attempt={uuid.uuid4().hex[:16]}"
+class BatchFolders:
+    """Rows of each micro-batch in a folder of their own, read only once they are complete.
 
+    A batch is written to ``epoch=<id>/attempt=<unique>`` and then entered under
+    ``_complete``.  A write that stops halfway is never entered, so its rows are never
+    read.  Entries lie in groups of ``GROUP`` batches; a reader of recent batches
+    lists the recent groups only.
+    """
 
-def one_attempt_per_epoch(df: DataFrame) -> DataFrame:
-    """Keep the rows of one attempt per epoch (all attempts of an epoch hold the same rows)."""
-    chosen = df.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    return df.join(chosen, ["epoch", "attempt"], "left_semi")
+    GROUP = 100
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.partition_by = list(partition_by)
+
+    def write(self, rows: DataFrame, epoch_id: int) -> None:
+        attempt = uuid.uuid4().hex[:16]
+        writer = rows.select(*self.schema.fieldNames()).write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/epoch={int(epoch_id)}/attempt={attempt}")
+        create_file(self.spark, f"{self.path}/_complete/{int(epoch_id) // self.GROUP}/{int(epoch_id)}-{attempt}")
+
+    def complete(self, after: int = -1, before: int | None = None) -> dict[int, str]:
+        """The folder to read for each complete batch above ``after`` and below ``before``."""
+        groups = [int(name) for name in file_names(self.spark, f"{self.path}/_complete")]
+        wanted = [g for g in groups if (g + 1) * self.GROUP > after + 1 and (before is None or g * self.GROUP < before)]
+        found: dict[int, str] = {}
+        for group in sorted(wanted):
+            for name in sorted(file_names(self.spark, f"{self.path}/_complete/{group}")):
+                epoch, _, attempt = name.partition("-")
+                if int(epoch) > after and (before is None or int(epoch) < before):
+                    # All complete attempts of a batch hold the same rows; the first is read.
+                    found.setdefault(int(epoch), f"{self.path}/epoch={epoch}/attempt={attempt}")
+        return found
+
+    def last(self, before: int | None = None) -> int | None:
+        """The latest complete batch below ``before``."""
+        groups = sorted((int(name) for name in file_names(self.spark, f"{self.path}/_complete")), reverse=True)
+        for group in groups:
+            end = (group + 1) * self.GROUP
+            found = self.complete(group * self.GROUP - 1, end if before is None else min(end, before))
+            if found:
+                return max(found)
+        return None
+
+    def read(self, after: int = -1, before: int | None = None) -> DataFrame:
+        """Rows of the complete batches in this range, with their ``epoch``."""
+        folders = list(self.complete(after, before).values())
+        schema = StructType([*self.schema.fields, StructField("epoch", LongType())])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        stored = StructType([*schema.fields, StructField("attempt", StringType())])
+        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+        return rows.select(*schema.fieldNames())
+
+
+def _file_system(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    place, files = _file_system(spark, path)
+    return [x.getPath().getName() for x in files.listStatus(place)] if files.exists(place) else []
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    place, files = _file_system(spark, path)
+    files.create(place, False).close()
 
 
 class KeyedTable:
@@ -42,25 +106,11 @@ class KeyedTable:
         self.order = list(order)
         self.schema = schema
         self.partition_by = list(partition_by)
-
-    @property
-    def epochs_path(self) -> str:
-        return f"{self.path}/epochs"
-
-    def epoch_folder(self, epoch_id: int) -> str:
-        return new_attempt_folder(self.epochs_path, epoch_id)
+        self.batches = BatchFolders(spark, f"{self.path}/epochs", schema, partition_by)
 
     def write_epoch(self, rows: DataFrame, epoch_id: int) -> None:
         """Write one batch's rows to a new folder of its own."""
-        writer = rows.select(*self.schema.fieldNames()).write.mode("errorifexists")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self.epoch_folder(epoch_id))
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        self.batches.write(rows, epoch_id)
 
     @property
     def bases_path(self) -> str:
@@ -68,15 +118,9 @@ class KeyedTable:
 
     def _latest_base(self, before_epoch: int | None) -> tuple[int, str] | None:
         """(covered epoch, folder) of the newest published base covering only epochs below ``before_epoch``."""
-        jvm = self.spark.sparkContext._jvm
-        marks = f"{self.bases_path}/_published"
-        if not self._exists(marks):
-            return None
-        p = jvm.org.apache.hadoop.fs.Path(marks)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         found = []
-        for st in fs.listStatus(p):
-            upto, _, build = st.getPath().getName().partition("-")
+        for name in file_names(self.spark, f"{self.bases_path}/_published"):
+            upto, _, build = name.partition("-")
             if before_epoch is None or int(upto) < before_epoch:
                 found.append((int(upto), build))
         if not found:
@@ -91,26 +135,12 @@ class KeyedTable:
         written after it.
         """
         base = self._latest_base(before_epoch)
-        parts = []
-        if base is not None:
-            parts.append(self.spark.read.schema(self.schema).parquet(base[1])
-                         .withColumn("epoch", F.lit(base[0]).cast("long")))
-        if self._exists(self.epochs_path):
-            with_epoch = StructType([*self.schema.fields, StructField("epoch", LongType()),
-                                     StructField("attempt", StringType())])
-            df = (self.spark.read.schema(with_epoch).option("basePath", self.epochs_path).parquet(self.epochs_path)
-                      .drop("attempt"))
-            if base is not None:
-                df = df.filter(F.col("epoch") > base[0])
-            if before_epoch is not None:
-                df = df.filter(F.col("epoch") < before_epoch)
-            parts.append(df.select(*self.schema.fieldNames(), "epoch"))
-        if not parts:
-            return self.spark.createDataFrame([], self.schema).withColumn("epoch", F.lit(0).cast("long"))
-        out = parts[0].select(*self.schema.fieldNames(), "epoch")
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        if base is None:
+            return self.batches.read(before=before_epoch)
+        covered, folder = base
+        compacted = self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.fieldNames())
+        return (compacted.withColumn("epoch", F.lit(covered).cast("long"))
+                         .unionByName(self.batches.read(after=covered, before=before_epoch)))
 
     def read(self, before_epoch: int | None = None) -> DataFrame:
         """The table: per key the first row in ``order``."""
@@ -128,9 +158,7 @@ class KeyedTable:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(folder)
-        jvm = self.spark.sparkContext._jvm
-        mark = jvm.org.apache.hadoop.fs.Path(f"{self.bases_path}/_published/{int(epoch_id)}-{build}")
-        mark.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(mark, False).close()
+        create_file(self.spark, f"{self.bases_path}/_published/{int(epoch_id)}-{build}")
         return folder
 
     def compact(self, out: str) -> str:

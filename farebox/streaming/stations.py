@@ -23,7 +23,7 @@ from farebox.plans.stations import (
     CLEAN_COLUMNS, MAX_MODE_LENGTH, STATION_KEY, earliest_report_order, in_day_range, latest_report_order,
     valid_ridership,
 )
-from farebox.streaming.keyed import KeyedTable, new_attempt_folder, one_attempt_per_epoch
+from farebox.streaming.keyed import BatchFolders, KeyedTable
 
 ENTRY_SCHEMA = StructType([
     StructField("record_id", LongType()), StructField("station_id", LongType()),
@@ -62,22 +62,22 @@ def drop_redeliveries(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["record_id"])
 
 
-def reject_reason() -> F.Column:
-    """Why a report cannot be kept, or null when it is valid (mode already normalized)."""
-    mode, r = F.col("transport_type"), F.col("ridership")
+def reject_reason(mode: F.Column) -> F.Column:
+    """Why a report with this normalized mode cannot be kept, or null when it is valid."""
     return (F.when(mode.isNull(), F.lit("null_mode"))
              .when(F.length(mode) > MAX_MODE_LENGTH, F.lit("long_mode"))
-             .when(~valid_ridership(r), F.lit("bad_ridership"))
+             .when(~valid_ridership(F.col("ridership")), F.lit("bad_ridership"))
              .when(~in_day_range(F.col("date")), F.lit("out_of_range_date")))
 
 
 def _with_reason(batch: DataFrame) -> DataFrame:
-    return batch.withColumn("transport_type", normalize_mode("transport_type")).withColumn("reason", reject_reason())
+    """The landed columns with the normalized mode as ``mode`` and the reject reason."""
+    return batch.withColumn("mode", normalize_mode("transport_type")).withColumn("reason", reject_reason(F.col("mode")))
 
 
 def _clean_shape(rows: DataFrame) -> DataFrame:
     return rows.select("record_id", "station_id", "operator_id", "date", F.year("date").alias("year"),
-                       "transport_type", "ridership", "reported_at")
+                       F.col("mode").alias("transport_type"), "ridership", "reported_at")
 
 
 def start(writer, checkpoint: str, every: str | None = None):
@@ -103,8 +103,9 @@ class StationDayStream:
 
     ``keep='earliest'`` keeps the earliest valid report per key (the clean
     rows); ``keep='latest'`` lets a later valid report replace the stored
-    one.  Invalid reports go to the quarantine with their reason.  Optional
-    ``rollups`` maintain sums per group after every batch.  Every
+    one.  Invalid reports go to the quarantine as landed, with their reason.
+    ``rollups`` maps names to grouping columns; their riders and stations are kept
+    up to date after every batch, and a group that corrections leave empty goes.  Every
     ``compact_every`` batches the table is compacted into a base that later
     reads start from, so a batch's cost does not grow with the number of
     batches before it.
@@ -117,37 +118,27 @@ class StationDayStream:
         self.keep = keep
         order = earliest_report_order() if keep == "earliest" else latest_report_order()
         self.table = KeyedTable(spark, f"{self.out}/table", STATION_KEY, order, CLEAN_SCHEMA)
-        self.rollups = rollups or {}
+        self.rejected = BatchFolders(spark, f"{self.out}/quarantine", QUARANTINE_SCHEMA)
+        self.rollups = {name: self._rollup_folders(name, columns) for name, columns in (rollups or {}).items()}
         self.only_on_time_days = only_on_time_days
         self.compact_every = compact_every
-        self.fail_at_epoch = None
 
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.out}/quarantine"
-
-    def rollup_path(self, name: str, epoch_id: int) -> str:
-        return new_attempt_folder(f"{self.out}/rollups/{name}", epoch_id)
+    def _rollup_folders(self, name: str, columns: list[str]) -> BatchFolders:
+        sums = [StructField("total_ridership", DoubleType()), StructField("stations", LongType())]
+        return BatchFolders(self.spark, f"{self.out}/rollups/{name}",
+                            StructType([*[CLEAN_SCHEMA[c] for c in columns], *sums]))
 
     def quarantine(self) -> DataFrame:
-        """Every invalid report with its reason, one attempt per micro-batch."""
-        schema = StructType([*QUARANTINE_SCHEMA.fields, StructField("epoch", LongType()),
-                             StructField("attempt", StringType())])
-        if not self.table._exists(self.quarantine_path):
-            return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
-        rows = self.spark.read.schema(schema).option("basePath", self.quarantine_path).parquet(self.quarantine_path)
-        return one_attempt_per_epoch(rows).select(*QUARANTINE_SCHEMA.fieldNames())
+        """Every invalid report as it landed, with its reason."""
+        return self.rejected.read().drop("epoch")
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        if self.fail_at_epoch is not None and epoch_id == self.fail_at_epoch:
-            raise RuntimeError(f"stopped at batch {epoch_id}")
         checked = _with_reason(batch)
         if self.only_on_time_days is not None:
             checked = checked.filter(~is_late("date", "reported_at", self.only_on_time_days))
         checked = checked.persist()
         try:
-            bad = checked.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
-            bad.write.mode("errorifexists").parquet(new_attempt_folder(self.quarantine_path, epoch_id))
+            self.rejected.write(checked.filter(F.col("reason").isNotNull()), epoch_id)
             good = _clean_shape(checked.filter(F.col("reason").isNull()))
             winners = first_per_key(good, STATION_KEY, self.table.order)
             if self.rollups:
@@ -171,15 +162,12 @@ class StationDayStream:
                                   F.struct(*[F.col(f"o.{c}").alias(c) for c in CLEAN_COLUMNS])).alias("old"))
         ahead = self._ahead(F.col("new"), F.col("old"))
         changes = cand.filter(F.col("old").isNull() | ahead)
-        for name, (group_cols, counted) in self.rollups.items():
-            delta = self._delta_rows(changes, group_cols, counted)
-            prev = self._latest_rollup(name, epoch_id, group_cols, counted)
-            merged = prev.unionByName(delta).groupBy(*group_cols).agg(
-                F.sum("total_ridership").alias("total_ridership"),
-                *([F.sum("stations").alias("stations")] if counted else []))
-            if counted:
-                merged = merged.filter(F.col("stations") > 0)
-            merged.write.mode("errorifexists").parquet(self.rollup_path(name, epoch_id))
+        for folders in self.rollups.values():
+            columns = folders.schema.fieldNames()[:-2]
+            merged = (self._rollup_before(folders, epoch_id).unionByName(self._delta_rows(changes, columns))
+                      .groupBy(*columns)
+                      .agg(F.sum("total_ridership").alias("total_ridership"), F.sum("stations").alias("stations")))
+            folders.write(merged.filter(F.col("stations") > 0), epoch_id)
 
     def _ahead(self, new, old):
         if self.keep == "latest":
@@ -189,35 +177,21 @@ class StationDayStream:
             (new["reported_at"] == old["reported_at"]) & (new["record_id"] < old["record_id"]))
 
     @staticmethod
-    def _delta_rows(changes: DataFrame, group_cols, counted: bool) -> DataFrame:
-        def side(col, sign):
-            cols = [F.col(f"{col}.{g}").alias(g) for g in group_cols]
-            extra = [(F.lit(sign) * F.col(f"{col}.ridership")).alias("total_ridership")]
-            if counted:
-                extra.append(F.lit(sign).cast("long").alias("stations"))
-            return changes.filter(F.col(col).isNotNull()).select(*cols, *extra)
+    def _delta_rows(changes: DataFrame, columns: list[str]) -> DataFrame:
+        def side(row, sign):
+            return changes.filter(F.col(row).isNotNull()).select(
+                *[F.col(f"{row}.{c}").alias(c) for c in columns],
+                (F.lit(sign) * F.col(f"{row}.ridership")).alias("total_ridership"),
+                F.lit(sign).cast("long").alias("stations"))
         return side("new", 1).unionByName(side("old", -1))
 
-    def _latest_rollup(self, name: str, epoch_id: int, group_cols, counted: bool) -> DataFrame:
-        base = f"{self.out}/rollups/{name}"
-        fields = [CLEAN_SCHEMA[g] for g in group_cols] + [StructField("total_ridership", DoubleType())]
-        if counted:
-            fields.append(StructField("stations", LongType()))
-        schema = StructType(fields)
-        empty = self.spark.createDataFrame([], schema)
-        if not self.table._exists(base):
-            return empty
-        epochs = (self.spark.read.schema(StructType([*fields, StructField("epoch", LongType()),
-                                                     StructField("attempt", StringType())]))
-                  .option("basePath", base).parquet(base).filter(F.col("epoch") < epoch_id))
-        last = epochs.select(F.max("epoch")).first()[0]
-        if last is None:
-            return empty
-        return one_attempt_per_epoch(epochs.filter(F.col("epoch") == last)).select(*schema.fieldNames())
+    @staticmethod
+    def _rollup_before(folders: BatchFolders, epoch_id: int | None = None) -> DataFrame:
+        last = folders.last(epoch_id)
+        return folders.read(-1 if last is None else last - 1, 0 if last is None else last + 1).drop("epoch")
 
     def latest_rollup(self, name: str) -> DataFrame:
-        group_cols, counted = self.rollups[name]
-        return self._latest_rollup(name, 1 << 62, group_cols, counted)
+        return self._rollup_before(self.rollups[name])
 
     def run(self, stream: DataFrame, checkpoint: str | None = None, every: str | None = None):
         """Merge the stream batch by batch; progress is kept in the checkpoint (see :func:`start`)."""

@@ -34,15 +34,25 @@ def split_feed(spark, odd, tmp_path_factory):
     return folder
 
 
+class StoppingStream(st.StationDayStream):
+    """Fails before the batch ``fail_at_epoch``."""
+
+    fail_at_epoch = None
+
+    def process_batch(self, batch, epoch_id):
+        if epoch_id == self.fail_at_epoch:
+            raise RuntimeError(f"stopped at batch {epoch_id}")
+        super().process_batch(batch, epoch_id)
+
+
 @pytest.mark.parametrize("keep,rollup,sql", [
     ("earliest", None, sj.STREAM_INGEST_STATION_ENTRIES_SQL),
     ("latest", "yearly", sj.STREAM_YEARLY_ROLLUP_SQL),
     ("earliest", "daily", sj.STREAM_DAILY_TOTALS_SQL),
 ])
 def test_restart_after_failure_gives_the_same_result(spark, odd, split_feed, scratch, keep, rollup, sql):
-    rollups = {"yearly": {"yearly": (["year", "transport_type"], False)},
-               "daily": {"daily": (["date", "transport_type"], True)}}.get(rollup)
-    job = st.StationDayStream(spark, scratch, keep=keep, rollups=rollups,
+    rollups = {"yearly": {"yearly": ["year", "transport_type"]}, "daily": {"daily": ["date", "transport_type"]}}.get(rollup)
+    job = StoppingStream(spark, scratch, keep=keep, rollups=rollups,
                               only_on_time_days=8 if rollup == "daily" else None, compact_every=2)
     job.fail_at_epoch = 3
     with pytest.raises(Exception):
@@ -89,7 +99,7 @@ def test_continuous_run_picks_up_new_files(spark, odd, scratch):
 def test_quarantine_holds_every_invalid_report_once(spark, odd, split_feed, scratch):
     from farebox.plans.stations import WHITESPACE_SQL
 
-    job = st.StationDayStream(spark, scratch, keep="earliest")
+    job = StoppingStream(spark, scratch, keep="earliest")
     job.fail_at_epoch = 2
     with pytest.raises(Exception):
         job.run(st.read_station_stream(spark, split_feed, max_files_per_trigger=1))
@@ -135,3 +145,43 @@ def test_compaction_does_not_change_reads(spark, scratch):
         assert a == b, before
     assert sorted(r.record_id for r in packed.read().collect()) == [2, 3, 6]
     assert packed.all_rows().filter(F.col("epoch") == 0).count() == 0
+
+
+def _reports(spark, rows):
+    """Made-up reports of one day: (record, station, mode, riders, hour reported)."""
+    import datetime as dt
+
+    return spark.createDataFrame(
+        [(r, s, 7, dt.date(2021, 1, 1), mode, riders, dt.datetime(2021, 1, 2, hour)) for r, s, mode, riders, hour in rows],
+        st.ENTRY_SCHEMA)
+
+
+def test_a_mode_that_is_corrected_away_leaves_the_rollup(spark, scratch):
+    job = st.StationDayStream(spark, scratch, keep="latest", rollups={"yearly": ["year", "transport_type"]})
+    job.process_batch(_reports(spark, [(1, 1, "ferry", 10.0, 1), (2, 2, "bus", 5.0, 1)]), 0)
+    job.process_batch(_reports(spark, [(3, 1, "bus", 12.0, 2)]), 1)
+    assert [tuple(x) for x in job.latest_rollup("yearly").collect()] == [(2021, "bus", 17.0, 2)]
+
+
+def test_quarantine_keeps_the_landed_text(spark, scratch):
+    job = st.StationDayStream(spark, scratch)
+    job.process_batch(_reports(spark, [(1, 1, "  Light Rail ", None, 1)]), 0)
+    job.process_batch(_reports(spark, [(2, 1, " BUS", float("nan"), 1), (3, 1, " BUS", 4.0, 1)]), 1)
+    got = sorted((x.record_id, x.transport_type, x.reason) for x in job.quarantine().collect())
+    assert got == [(1, "  Light Rail ", "bad_ridership"), (2, " BUS", "bad_ridership")]
+
+
+def test_a_batch_written_halfway_is_not_read(spark, scratch):
+    from farebox.streaming.keyed import BatchFolders
+
+    folders = BatchFolders(spark, f"{scratch}/rows", st.ENTRY_SCHEMA)
+    both = _reports(spark, [(1, 1, "bus", 1.0, 1), (2, 2, "bus", 2.0, 1)])
+    # Stopped after some of its files: the rows are there, but not entered as complete.
+    both.limit(1).write.parquet(f"{scratch}/rows/epoch=0/attempt=0")
+    assert folders.read().count() == 0 and folders.last() is None
+    folders.write(both, 0)
+    folders.write(both, 0)
+    folders.write(both, 130)
+    assert sorted((x.epoch, x.record_id) for x in folders.read().collect()) == [(0, 1), (0, 2), (130, 1), (130, 2)]
+    assert folders.last() == 130 and folders.last(130) == 0
+    assert set(folders.complete(after=0)) == {130} and set(folders.complete(before=130)) == {0}
