@@ -171,6 +171,16 @@ def lenient_rows(spark: SparkSession, root: str) -> DataFrame:
     return conform_lenient(wide_feed(spark, root), terminal_feed(spark, root))
 
 
+def conform_landed_files(spark: SparkSession, wide_json: str, terminal_csv: str, out: str) -> DataFrame:
+    """Conform landed feed files by the batch rules and export them as CSV under ``out``; returns the exported rows.
+
+    ``wide_json`` holds files with a JSON array each, ``terminal_csv`` CSV files with a header.
+    """
+    rows = conform_strict(feeds.read_wide_json(spark, wide_json, arrays=True), feeds.read_terminal_csv(spark, terminal_csv))
+    tables.write_csv(rows, out)
+    return spark.read.schema(rows.schema).options(header=True, enforceSchema=False).csv(out)
+
+
 # ---------------------------------------------------------------- jobs over stored tables
 
 def _write_and_read(df: DataFrame, spark: SparkSession, purpose: str, partition_by=None) -> DataFrame:

@@ -10,7 +10,7 @@ collide fail the job.  Nothing is dropped, merged or trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -74,29 +74,49 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.text(path)
     parsed = F.from_json(F.col("value"), "map<string,string>", {"mode": "FAILFAST"})
-    norm = F.transform_keys(
-        parsed, lambda k, _v: F.regexp_replace(F.lower(F.regexp_replace(k, r"^\s+|\s+$", "")), " ", "_"))
-    return raw.select(norm.alias("m"))
+    return raw.select(_with_normalized_keys(parsed).alias("m"))
 
 
-def read_wide_json(spark: SparkSession, path: str) -> DataFrame:
-    """Land a wide feed stored as JSON lines (one record per line, with its landing fields)."""
-    m = read_json_records(spark, path)
+def _with_normalized_keys(record: Column) -> Column:
+    return F.transform_keys(
+        record, lambda k, _v: F.regexp_replace(F.lower(F.regexp_replace(k, r"^\s+|\s+$", "")), " ", "_"))
+
+
+def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """Read files that each hold one JSON array of records, as :func:`read_json_records` reads lines.
+
+    A file that holds no complete array fails the job.
+    """
+    raw = spark.read.text(path, wholetext=True)
+    parsed = F.from_json(F.col("value"), "array<map<string,string>>", {"mode": "FAILFAST"})
+    whole = F.when(F.col("value").rlike(r"(?s)^\s*\[.*\]\s*$"), parsed)
+    records = F.coalesce(whole, F.raise_error(F.lit("a feed file holds no JSON array")).cast("array<map<string,string>>"))
+    return raw.select(F.explode(records).alias("m")).select(_with_normalized_keys(F.col("m")).alias("m"))
+
+
+def read_wide_json(spark: SparkSession, path: str, arrays: bool = False) -> DataFrame:
+    """Land a wide feed stored as JSON: one record per line, or one array per file with ``arrays``."""
+    m = read_json_arrays(spark, path) if arrays else read_json_records(spark, path)
     fields = [*LANDING_META, *WIDE_FIELDS]
     return land_wide_feed(m.select(*[F.col("m")[f].alias(f) for f in fields]))
 
 
 def read_terminal_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Land a terminal feed stored as headered CSV; every field is read as text."""
+    """Land a terminal feed stored as headered CSV; every field is read as text.
+
+    Quoted fields may hold commas, quotes and line breaks.  A line with too few or
+    too many fields fails the job, and so do files whose headers differ.
+    """
     # The reader renames repeated names, so collisions show in the header line only.
     header = spark.read.option("header", False).csv(path).first()
     normalized_field_names([name or "" for name in header or ()])
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"', mode="FAILFAST",
+                             enforceSchema=False, columnPruning=False).csv(path)
     return land_terminal_feed(raw)
 
 
 __all__ = [
     "FERRY", "LANDING_META", "TERMINAL_FIELDS", "TERMINAL_LANDED_SCHEMA", "WIDE_FIELDS", "WIDE_LANDED_SCHEMA",
-    "land_terminal_feed", "land_wide_feed", "normalize_field_name", "read_json_records", "read_terminal_csv",
+    "land_terminal_feed", "land_wide_feed", "normalize_field_name", "read_json_arrays", "read_json_records", "read_terminal_csv",
     "read_wide_json", "with_normalized_names",
 ]

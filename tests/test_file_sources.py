@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from farebox.operators import cleaning
 from farebox.sources import feeds, tables
 from tests.conftest import assert_same_rows
@@ -60,3 +62,30 @@ def test_rename_and_text_normalization(spark):
     assert renamed.columns == ["buses_total_estimated_ridership", "n"]
     assert cleaning.rename_column(df, "absent", "x").columns == df.columns
     assert cleaning.normalize_text_columns(df).collect()[0] == (" Bus\t".strip().lower(), 1)
+
+
+def test_json_arrays_and_quoted_csv_fields(spark, scratch):
+    os.mkdir(f"{scratch}/wide")
+    for i, record in enumerate(WIDE_RECORDS):
+        with open(f"{scratch}/wide/{i}.json", "w") as f:
+            json.dump([record], f, indent=1)
+    assert [x._pos for x in feeds.read_wide_json(spark, f"{scratch}/wide", arrays=True).orderBy("_pos").collect()] == [1, 2]
+    with open(f"{scratch}/terminal.csv", "w") as f:
+        f.write('note,_pos,operator_id,date,whitehall_terminal,stgeorge_terminal,fetched_at\n'
+                '"a, ""b""\nc",1,7,2020-01-01,30,5,2020-01-02T10:00:00Z\n')
+    assert [x.whitehall_terminal for x in feeds.read_terminal_csv(spark, f"{scratch}/terminal.csv").collect()] == ["30"]
+
+
+@pytest.mark.parametrize("text", ['[{"date": "2020-01-01"}, {"da', "", '{"date": "2020-01-01"}'])
+def test_broken_json_files_fail(spark, scratch, text):
+    with open(f"{scratch}/wide.json", "w") as f:
+        f.write(text or " ")
+    with pytest.raises(Exception):
+        feeds.read_wide_json(spark, f"{scratch}/wide.json", arrays=True).collect()
+
+
+def test_short_csv_lines_fail(spark, scratch):
+    with open(f"{scratch}/terminal.csv", "w") as f:
+        f.write("_pos,operator_id,date,whitehall_terminal,stgeorge_terminal,fetched_at\n1,7,2020-01-01,30\n")
+    with pytest.raises(Exception):
+        feeds.read_terminal_csv(spark, f"{scratch}/terminal.csv").collect()

@@ -156,13 +156,6 @@ def _reports(spark, rows):
         st.ENTRY_SCHEMA)
 
 
-def test_a_mode_that_is_corrected_away_leaves_the_rollup(spark, scratch):
-    job = st.StationDayStream(spark, scratch, keep="latest", rollups={"yearly": ["year", "transport_type"]})
-    job.process_batch(_reports(spark, [(1, 1, "ferry", 10.0, 1), (2, 2, "bus", 5.0, 1)]), 0)
-    job.process_batch(_reports(spark, [(3, 1, "bus", 12.0, 2)]), 1)
-    assert [tuple(x) for x in job.latest_rollup("yearly").collect()] == [(2021, "bus", 17.0, 2)]
-
-
 def test_quarantine_keeps_the_landed_text(spark, scratch):
     job = st.StationDayStream(spark, scratch)
     job.process_batch(_reports(spark, [(1, 1, "  Light Rail ", None, 1)]), 0)

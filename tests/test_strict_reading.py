@@ -71,7 +71,7 @@ def test_corrected_mode_leaves_the_yearly_rollup(spark, scratch):
 
     day, sent = dt.date(2023, 5, 1), dt.datetime(2023, 5, 2)
     values = {"station_id": 1, "operator_id": 1, "date": day, "ridership": 10.0}
-    job = StationDayStream(spark, scratch, keep="latest", rollups={"yearly": (["year", "transport_type"], True)})
+    job = StationDayStream(spark, scratch, keep="latest", rollups={"yearly": ["year", "transport_type"]})
     for batch, mode in enumerate(["bus", "ferry"]):
         row = values | {"record_id": batch, "transport_type": mode, "reported_at": sent + dt.timedelta(days=batch)}
         job.process_batch(spark.createDataFrame([tuple(row[x] for x in ENTRY_SCHEMA.fieldNames())], ENTRY_SCHEMA), batch)
