@@ -4,10 +4,10 @@ Each feed endpoint is asked for its row count, the count is cut into pages
 of ``page_size`` rows, and every page becomes one row of a DataFrame that
 is spread over the cluster, so a large feed is fetched by many tasks at
 once.  Pages are requested in ``:id`` order with ``$limit``/``$offset``,
-and each record keeps its position in the feed as ``_pos``.  Records are
+and each record keeps its position in the feed, counted from 1.  Records are
 landed with the fixed all-text schema of :mod:`farebox.sources.feeds`.
-Any failed request, and any page with fewer rows than the count promised,
-fails the job.
+A service may send fewer rows than asked for; the rest is asked for again.
+Any failed request, and any record that was counted but never comes, fails the job.
 
 The HTTP client is replaceable: pass ``fetcher``, a picklable callable
 from URL to response text.
@@ -66,21 +66,16 @@ def count_url(url: str) -> str:
     return f"{json_url}?{urllib.parse.urlencode({'$select': 'count(*)'})}"
 
 
-def feed_endpoints(operators: DataFrame, terminal_suffix: str = "-terminal") -> DataFrame:
-    """The feeds to fetch from the operators table.
+def feed_endpoints(operators: DataFrame, terminal_services: DataFrame) -> DataFrame:
+    """The feeds to fetch: wide feeds (JSON) at ``feed_url``, terminal feeds (CSV) at ``terminal_feed_url``.
 
-    Every operator with a ``feed_url`` publishes its wide feed there (as
-    JSON); an operator that runs ferries also publishes its terminal feed
-    (as CSV) at the same address followed by ``terminal_suffix``.
+    A feed without an address is not fetched.
     """
-    with_url = operators.filter(F.col("feed_url").isNotNull())
-    wide = with_url.select("operator_id", F.lit("wide").alias("feed"), F.col("feed_url").alias("url"),
-                           F.lit("json").alias("format"))
-    terminal = (with_url.filter(F.array_contains("modes", FERRY))
-                        .select("operator_id", F.lit("terminal").alias("feed"),
-                                F.concat(F.col("feed_url"), F.lit(terminal_suffix)).alias("url"),
-                                F.lit("csv").alias("format")))
-    return wide.unionByName(terminal)
+    wide = operators.select("operator_id", F.lit("wide").alias("feed"), F.col("feed_url").alias("url"),
+                            F.lit("json").alias("format"))
+    terminal = terminal_services.select("operator_id", F.lit("terminal").alias("feed"),
+                                        F.col("terminal_feed_url").alias("url"), F.lit("csv").alias("format"))
+    return wide.unionByName(terminal).filter(F.col("url").isNotNull())
 
 
 def parse_records(text: str, fmt: str) -> list[dict]:
@@ -126,12 +121,16 @@ def _fetch_pages(fetcher: Callable[[str], str], page_size: int):
             for row in pdf.itertuples(index=False):
                 url = resource_url(row.url, row.format)
                 fetched = pd.Timestamp.now(tz="UTC")
-                records = parse_records(fetcher(page_url(url, row.offset, page_size)), row.format)
-                if len(records) < min(page_size, row.total - row.offset):
-                    raise ValueError(f"{url} sent {len(records)} records from {row.offset} on, of {row.total}")
+                records: list[dict] = []
+                while missing := min(page_size, row.total - row.offset) - len(records):
+                    start = row.offset + len(records)
+                    page = parse_records(fetcher(page_url(url, start, missing)), row.format)
+                    if not 0 < len(page) <= missing:
+                        raise ValueError(f"{url} sent {len(page)} records from {start} on, of {row.total}")
+                    records += page
                 for i, rec in enumerate(records):
                     out.append((row.operator_id, row.feed, row.offset + i + 1, json.dumps(rec), fetched))
-            yield pd.DataFrame(out, columns=["operator_id", "feed", "_pos", "record", "fetched_at"])
+            yield pd.DataFrame(out, columns=["operator_id", "feed", "position", "record", "fetched_at"])
     return run
 
 
@@ -139,7 +138,7 @@ def fetch_feed_pages(endpoints: DataFrame, page_size: int = DEFAULT_PAGE_SIZE,
                      fetcher: Callable[[str], str] | None = None, pages_per_task: int = 8) -> DataFrame:
     """Fetch every page of every endpoint and land each record with its position.
 
-    Output: feed, _pos, operator_id, the text fields of both feeds (null
+    Output: feed, operator_id, position, the text fields of both feeds (null
     where a feed lacks them), transport_type ('ferry' on terminal records)
     and fetched_at.
     """
@@ -159,11 +158,11 @@ def fetch_feed_pages(endpoints: DataFrame, page_size: int = DEFAULT_PAGE_SIZE,
     spread = pages.repartition(tasks, "operator_id", "feed", "offset")
     raw = spread.select("operator_id", "feed", "url", "format", "total", "offset").mapInPandas(
         _fetch_pages(fetcher, page_size),
-        "operator_id bigint, feed string, _pos bigint, record string, fetched_at timestamp")
+        "operator_id bigint, feed string, position bigint, record string, fetched_at timestamp")
     rec = F.from_json("record", "map<string,string>")
     wide, terminal = F.col("feed") == "wide", F.col("feed") == "terminal"
     return raw.select(
-        "feed", "_pos", "operator_id", rec["date"].alias("date"),
+        "feed", "operator_id", "position", rec["date"].alias("date"),
         *[F.when(wide, rec[f]).alias(f) for f in WIDE_FIELDS[1:]],
         *[F.when(terminal, rec[f]).alias(f) for f in TERMINAL_FIELDS[1:]],
         F.when(terminal, F.lit(FERRY)).alias("transport_type"),

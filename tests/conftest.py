@@ -51,7 +51,7 @@ def scratch():
 
 
 TABLES = ("transport_types", "operators", "stations", "wide_feed", "terminal_feed",
-          "daily_ridership", "station_entries")
+          "daily_ridership", "station_entries", "terminal_services")
 
 
 def duckdb_rows(sql: str, root: str):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import urllib.parse
 
+import pytest
+
 from farebox.sources import paged
 from tests.conftest import assert_same_rows
 
@@ -31,12 +33,34 @@ class MadeUpService:
         return json.dumps([{kk: v for kk, v in r.items() if v is not None} for r in self.WIDE[lo: lo + k]])
 
 
-def test_every_page_lands_with_its_position(spark):
-    ops = spark.createDataFrame([(1, "https://feeds.invalid/resource/ab-cd", ["subway", "bus", "ferry"]),
-                                 (2, None, ["subway", "bus"])],
-                                "operator_id bigint, feed_url string, modes array<string>")
-    out = paged.fetch_feed_pages(paged.feed_endpoints(ops), page_size=3, fetcher=MadeUpService())
-    got = [(r.feed, r._pos, r.date, r.subways_total_estimated_ridership, r.buses_total_estimated_ridersip,
+class ShortPages(MadeUpService):
+    """A made-up service that sends two records a page at most, whatever was asked for."""
+
+    def __call__(self, url):
+        return super().__call__(url.replace("limit=3", "limit=2"))
+
+
+class LostRecords(MadeUpService):
+    """A made-up service that counts seven records but has five."""
+
+    WIDE = MadeUpService.WIDE[:5]
+
+    def __call__(self, url):
+        return super().__call__(url).replace('"count": "5"', '"count": "7"')
+
+
+def endpoints(spark):
+    operators = spark.createDataFrame([(1, "https://feeds.invalid/resource/ab-cd"), (2, None)],
+                                      "operator_id bigint, feed_url string")
+    services = spark.createDataFrame([(1, "https://feeds.invalid/resource/ef-terminal.csv"), (3, None)],
+                                     "operator_id bigint, terminal_feed_url string")
+    return paged.feed_endpoints(operators, services)
+
+
+@pytest.mark.parametrize("service", [MadeUpService(), ShortPages()], ids=["full pages", "short pages"])
+def test_every_page_lands_with_its_position(spark, service):
+    out = paged.fetch_feed_pages(endpoints(spark), page_size=3, fetcher=service)
+    got = [(r.feed, r.position, r.date, r.subways_total_estimated_ridership, r.buses_total_estimated_ridersip,
             r.whitehall_terminal, r.stgeorge_terminal, r.transport_type) for r in out.collect()]
     wide = [("wide", i, f"2020-01-0{i}T00:00:00.000", str(100 + i), str(i) if i != 4 else None, None, None, None)
             for i in range(1, 8)]
@@ -53,23 +77,10 @@ def test_resource_addresses():
 
 
 def test_colliding_field_names_fail():
-    import pytest
-
     with pytest.raises(ValueError):
         paged.parse_records("Date,date \n1,2\n", "csv")
 
 
-class ShortPages(MadeUpService):
-    """A made-up service that sends two records a page at most, whatever was asked for."""
-
-    def __call__(self, url):
-        return super().__call__(url.replace("limit=3", "limit=2"))
-
-
-def test_short_pages_fail(spark):
-    import pytest
-
-    ops = spark.createDataFrame([(1, "https://feeds.invalid/resource/ab-cd", ["subway"])],
-                                "operator_id bigint, feed_url string, modes array<string>")
-    with pytest.raises(Exception, match="sent 2 records"):
-        paged.fetch_feed_pages(paged.feed_endpoints(ops), page_size=3, fetcher=ShortPages()).collect()
+def test_missing_records_fail(spark):
+    with pytest.raises(Exception, match="sent 0 records"):
+        paged.fetch_feed_pages(endpoints(spark), page_size=3, fetcher=LostRecords()).collect()
