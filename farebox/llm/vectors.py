@@ -4,6 +4,8 @@ A few vectors of the table serve as pivots.  Vectors that lie close together see
 the same pivots nearest, in much the same order, so each vector is entered in the
 lists of its nearest pivots and compared only where these orders agree.  What the
 orders propose is always checked on the vectors themselves, in double precision.
+No two pivots point nearly the same way: many pivots inside one dense group would
+be about equally near to all its members, and their order would tell nothing.
 
 Vectors that are null, all zero, of another length than most, or hold a null or a
 number that isn't finite take no part.
@@ -23,6 +25,7 @@ BLOCK_ROWS = 8192
 QUERY_ROWS = 2048
 LIST_ROWS = 4096
 ROWS_PER_PIVOT = 400
+PIVOT_COSINE = 0.8
 
 
 def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -41,9 +44,24 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _pivots(rows: DataFrame, count: int) -> np.ndarray:
-    """A bounded sample of the distinct vectors, by hash."""
-    sample = rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(count).collect()
-    return np.array([x["vector"] for x in sample])
+    """Up to ``count`` vectors from a bounded sample by hash, no two with a cosine above ``PIVOT_COSINE``."""
+    sample = rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(4 * count).toArrow()
+    if not sample.num_rows:
+        return np.zeros((0, 0))
+    vectors = _matrix(sample["vector"])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    taken = np.zeros(0, np.int64)
+    for start in range(0, len(unit), 512):
+        part = unit[start : start + 512]
+        free = (part @ unit[taken].T <= PIVOT_COSINE).all(axis=1)
+        alike = part @ part.T > PIVOT_COSINE
+        for i in range(len(part)):
+            if free[i]:
+                free[i + 1 :] &= ~alike[i, i + 1 :]
+        taken = np.r_[taken, start + np.flatnonzero(free)][:count]
+        if len(taken) == count:
+            break
+    return vectors[taken]
 
 
 def _places(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
@@ -153,8 +171,11 @@ def near_vectors(rows: DataFrame, least_cosine: float = 0.95, nearest: int = 8,
     def compare(table: pa.Table) -> pa.Table:
         vectors, nodes, copies = _matrix(table["vector"]), np.asarray(table["node"]), np.asarray(table["copies"])
         pivot, block = table["pivot"][0].as_py(), np.asarray(table["block"])
-        member = np.zeros((len(nodes), len(pivots)), np.float32)
-        np.put_along_axis(member, _matrix(table["pivots"]).astype(np.int64), 1, axis=1)
+        used, column = np.unique(_matrix(table["pivots"]), return_inverse=True)
+        member = np.zeros((len(nodes), len(used)), np.float32)
+        np.put_along_axis(member, column.reshape(len(nodes), -1), 1, axis=1)
+        # An earlier pivot weighs more than all others together, so that one sum tells whether any is shared.
+        weight = np.where(used < pivot, nearest + 1, 1).astype(np.float32)
         root, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
         apart = table["low"][0].as_py() != table["high"][0].as_py()
         for start in range(0, len(nodes), 512):
@@ -163,12 +184,12 @@ def near_vectors(rows: DataFrame, least_cosine: float = 0.95, nearest: int = 8,
             close[np.arange(len(close)), np.arange(start, start + len(close))] = False
             if apart:
                 close &= block[part, None] != block[None]
-            one, two = np.nonzero(close)
-            common = member[one + start] * member[two]
-            fine = (common.sum(axis=1) >= shared) & (common[:, :pivot].sum(axis=1) == 0)
-            one, two = one[fine] + start, two[fine]
-            np.add.at(links, one, copies[two])
-            root = join_roots(root, one, two)
+            near = np.flatnonzero(close.any(axis=0))
+            common = (member[part] * weight) @ member[near].T
+            fine = close[:, near] & (common >= shared) & (common <= nearest)
+            links[part] += fine @ copies[near]
+            one, two = np.nonzero(fine & (root[part, None] != root[near]))
+            root = join_roots(root, one + start, near[two])
         linked = np.flatnonzero(links)
         return pa.table({"node": nodes[linked], "other": nodes[root[linked]], "links": links[linked]})
 

@@ -158,6 +158,27 @@ def test_near_vectors(spark, monkeypatch):
     assert found == [(i, int(close[i].sum()) - 1, int(np.flatnonzero(reach[i])[0])) for i in range(600)]
 
 
+@pytest.fixture(scope="module")
+def dense(spark):
+    """Vectors of which a third form one group with cosines near 0.98, as a table and as rows."""
+    made = np.random.default_rng(5)
+    table = made.normal(size=(6000, 64))
+    table[::3] = table[0] + made.normal(scale=0.14, size=(2000, 64))
+    table /= np.linalg.norm(table, axis=1)[:, None]
+    rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(table)], "id long, v array<double>")
+    return table, vectors.usable_vectors(rows, "id", "v").checkpoint()
+
+
+def test_near_vectors_in_a_dense_group(dense):
+    table, rows = dense
+    links = (table @ table.T >= 0.95).sum(axis=1) - 1
+    found = {x.key: x for x in vectors.near_vectors(rows).collect()}
+    assert links.sum() > 3_900_000
+    assert all(found[i].n_links <= n for i, n in enumerate(links))
+    assert sum(x.n_links for x in found.values()) >= 0.99 * links.sum()
+    assert {found[i].component for i in range(0, 6000, 3)} == {0}
+
+
 def test_empty_tables(spark, no_documents):
     none = vectors.usable_vectors(spark.createDataFrame([], "id long, v array<float>"), "id", "v")
     for result in (
