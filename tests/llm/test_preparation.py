@@ -179,6 +179,16 @@ def test_near_vectors_in_a_dense_group(dense):
     assert {found[i].component for i in range(0, 6000, 3)} == {0}
 
 
+def test_nearest_vectors_beside_a_dense_group(dense):
+    table, rows = dense
+    found = vectors.nearest_vectors(rows, rows.where("key % 20 = 0")).collect()
+    hits = {True: [], False: []}
+    for query in range(0, 6000, 20):
+        best = [x for x in np.argsort(-(table @ table[query]), kind="stable") if x != query][:20]
+        hits[query % 3 == 0].append(len({x.vec_id for x in found if x.query_id == query} & set(best)) / 20)
+    assert np.mean(hits[True]) >= 0.9 and np.mean(hits[False]) >= 0.9
+
+
 def test_empty_tables(spark, no_documents):
     none = vectors.usable_vectors(spark.createDataFrame([], "id long, v array<float>"), "id", "v")
     for result in (
