@@ -30,11 +30,12 @@ TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora|Sr|Sr
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
 ALPHABETS += [x.upper() for x in ALPHABETS[1:]]
 HEX = ["0123456789abcdef"]
+BYTE = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8})"
     r"|(?P<secret>\bAKIA[0-9A-Z]{16}\b|(?<=password=)[^\s\"']{6,}|(?<=token = \")[^\s\"]{8,}"
     r"|(?<=token=)[^\s\"']{8,}|(?<=secret=)[^\s\"']{8,}|(?<=api_key=)[^\s\"']{8,})"
-    r"|(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d))"
+    rf"|(?P<ip>(?<![\d.])(?:{BYTE}\.){{3}}{BYTE}(?![\d.]*\d))"
     r"|(?P<card>(?<![\w.-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w))"
@@ -89,11 +90,11 @@ def _card(value: str, key: bytes) -> str:
 
 
 def _ip(value: str, key: bytes) -> str:
-    parts = [int(x) for x in value.split(".")]
-    if max(parts) > 255 or not 0 < parts[0] < 224:
-        return value
-    number = _moved(((parts[0] - 1) * 256 + parts[1]) * 65536 + parts[2] * 256 + parts[3], 223 << 24, key, "ip")
-    return ".".join(map(str, [(number >> 24) + 1, number >> 16 & 255, number >> 8 & 255, number & 255]))
+    """Hosts, groups with reserved addresses, and those that start with 0 each move among themselves."""
+    number = int.from_bytes(int(x) for x in value.split("."))
+    first, end, form = next(x for x in ((0, 1, "ip0"), (1, 224, "ip"), (224, 256, "ip224")) if number >> 24 < x[1])
+    number = _moved(number - (first << 24), end - first << 24, key, form) + (first << 24)
+    return ".".join(map(str, number.to_bytes(4)))
 
 
 def _name(word: str, key: bytes) -> str:

@@ -68,6 +68,16 @@ def test_surrogates_keep_form_and_never_meet():
     assert privacy._check_sum(re.sub(" ", "", privacy.surrogate("card", "4111 1111 1111 1111", key))) == 0
 
 
+def test_every_address_gets_a_surrogate():
+    # Made-up addresses of every range; the last one is none, as its numbers are too large.
+    for first in range(256):
+        address = f"{first}.254.104.120"
+        done, count = privacy.pseudonymised(f"from {address}.", b"k")
+        assert count == 1 and address not in done and privacy.PATTERN.search(done).lastgroup == "ip"
+        assert [first == 0, first > 223] == [int(done[5:].split(".")[0]) == 0, int(done[5:].split(".")[0]) > 223]
+    assert privacy.pseudonymised("from 10.254.104.520", b"k") == ("from 10.254.104.520", 0)
+
+
 def test_texts_without_personal_data(spark, documents):
     # Invented people and addresses.
     text = "Mrs. Anna Brown (ab.12@mail.example.com) called +1 (956) 555-0122. Later Brown wrote from ab.12@mail.example.com."
