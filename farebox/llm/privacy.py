@@ -31,20 +31,29 @@ ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя
 ALPHABETS += [x.upper() for x in ALPHABETS[1:]]
 HEX = ["0123456789abcdef"]
 BYTE = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+ACCESS_KEY = r"AKIA[0-9A-Z]{16}\b"
+# After a colon, a bare word without a digit or sign is taken for prose.
+LABEL = (
+    r"(?i:password|(?:token|secret|api[_-]?key)(?=[\"']?[ \t]{0,3}[:=][ \t]{0,3}[\"']?[^\s\"']{8}))[\"']?[ \t]{0,3}"
+    r"(?:=[ \t]{0,3}[\"']?|:[ \t]{0,3}(?:[\"']|(?=[^\s\"']*[\d_@#$%^&*+=])))"
+)
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8})"
-    r"|(?P<secret>\bAKIA[0-9A-Z]{16}\b|(?<=password=)[^\s\"']{6,}|(?<=token = \")[^\s\"]{8,}"
-    r"|(?<=token=)[^\s\"']{8,}|(?<=secret=)[^\s\"']{8,}|(?<=api_key=)[^\s\"']{8,})"
+    rf"|(?:\b(?={ACCESS_KEY})|{LABEL})(?P<secret>{ACCESS_KEY}|[^\s\"']{{6,}})"
     rf"|(?P<ip>(?<![\d.])(?:{BYTE}\.){{3}}{BYTE}(?![\d.]*\d))"
-    r"|(?P<card>(?<![\w.-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-]))"
+    r"|(?P<card>(?<![\w.-])(?:[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|2\d{3}(?:[ -]?\d{4}){3})(?![\w-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-    r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w))"
+    r"|(?P<phone>(?<![\w+])\+(?=(?:[ .()-]{0,2}\d){8,15}(?![ .-]?\d))"
+    r"\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{1,4}){1,6}(?!\w)"
+    r"|(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)"
+    r"|(?<![\w.+-])(?:\d{3}-\d{3}-|\d{3}\.\d{3}\.|[2-9]\d\d \d{3} )\d{4}(?![\w-]|[ .]\d)"
+    r"|(?<![\w.+-])0\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{1,3} \d{3,4} \d{3,4})(?![\w-]|[ .]\d))"
     rf"|(?P<person>(?<=\b)(?:{TITLES})\b\.? [^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)"
 )
 
 # A text without a digit or one of these holds nothing that the pattern finds.
 DIGIT = re.compile(r"\d")
-SIGNS = ["@", "=", "AKIA", *TITLES.split("|")]
+SIGNS = ["@", "=", ":", "AKIA", *TITLES.split("|")]
 
 
 def _moved(number: int, size: int, key: bytes, form: str) -> int:
@@ -140,7 +149,8 @@ def pseudonymised(text: str | None, key: bytes) -> tuple[str | None, int]:
         if found.lastgroup == "person":
             names.update(found[0].split(" ")[1:])
             return found[0]
-        return surrogate(found.lastgroup, found[0], key)
+        value = found[found.lastgroup]
+        return found[0].removesuffix(value) + surrogate(found.lastgroup, value, key)
 
     text, count = PATTERN.subn(put, text)
     if names:
@@ -169,7 +179,7 @@ def surrogate_collisions(documents: DataFrame, key: bytes) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found = {(x.lastgroup, x[0]) for text in batch["text"].to_pylist() for x in PATTERN.finditer(text or "")}
+            found = {(x.lastgroup, x[x.lastgroup]) for text in batch["text"].to_pylist() for x in PATTERN.finditer(text or "")}
             kinds, values = [x[0] for x in found], [x[1] for x in found]
             made = [surrogate(*x, key) for x in found]
             yield pa.record_batch([pa.array(x, pa.string()) for x in (kinds, values, made)], ["kind", "value", "surrogate"])

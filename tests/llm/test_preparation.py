@@ -78,6 +78,46 @@ def test_every_address_gets_a_surrogate():
     assert privacy.pseudonymised("from 10.254.104.520", b"k") == ("from 10.254.104.520", 0)
 
 
+# Made-up credentials, cards and phone numbers.
+@pytest.mark.parametrize(
+    "before, value, after",
+    [
+        ('TOKEN = "', "9233A8EC77F01B2D", '"'),
+        ("Password=", "hunter2hunter", " and"),
+        ("password: ", "hunter2hunter", ""),
+        ("PASSWORD: '", "correcthorse", "'"),
+        ("pwd: x, password: ", "correct-horse7", ""),
+        ('secret = "', "correcthorsebattery", '";'),
+        ('{"api_key": "', "kd83hfks93jf", '"}'),
+        ("export API_KEY=", "kd83hfks93jf", ""),
+        ("call ", "+33 6 12 34 56 78", " now"),
+        ("call ", "+4915112345678", "."),
+        ("call ", "555-123-4567", "."),
+        ("call ", "555.123.4567", ", or"),
+        ("call ", "06 12 34 56 78", "."),
+        ("call ", "020 7946 0958", "."),
+        ("card ", "2223 0031 2200 3222", "."),
+        ("card ", "2223003122003222", ""),
+    ],
+)
+def test_forms_of_private_values(before, value, after):
+    done, count = privacy.pseudonymised(before + value + after, b"k")
+    assert count == 1 and done.startswith(before) and done.endswith(after) and len(done) == len(before + value + after)
+    made = done[len(before) : len(done) - len(after)]
+    assert made != value and not set(re.findall(r"\w{4,}", value)) & set(re.findall(r"\w{4,}", made))
+
+
+def test_what_only_looks_private_stays():
+    for text in (
+        "The secret: everything takes time.",
+        "Password: required. 12 fields",
+        "on 01-02-2024 12:30 and 2024-01-02 10:11:12",
+        "+5 10 points, 100 200 3000 rows, id 20240131123045",
+        "tokens = 5",
+    ):
+        assert privacy.pseudonymised(text, b"k") == (text, 0)
+
+
 def test_texts_without_personal_data(spark, documents):
     # Invented people and addresses.
     text = "Mrs. Anna Brown (ab.12@mail.example.com) called +1 (956) 555-0122. Later Brown wrote from ab.12@mail.example.com."
