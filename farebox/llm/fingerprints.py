@@ -25,11 +25,11 @@ PIECE = 1 << 18
 
 def _least_places(hashes: np.ndarray, window: int) -> np.ndarray:
     """The place of the smallest number in every ``window`` consecutive ones, the rightmost of equal ones."""
-    places, width = np.arange(len(hashes)), 1
+    places, width = np.arange(len(hashes), dtype=np.int32), 1
     while width < window:
         step = min(width, window - width)
-        left, right = places[:-step], places[step:]
-        places = np.where(hashes[right] <= hashes[left], right, left)
+        places = np.where(hashes[step:] <= hashes[:-step], places[step:], places[:-step])
+        hashes = np.minimum(hashes[step:], hashes[:-step])
         width += step
     return places
 
@@ -49,11 +49,13 @@ def winnowed(text: str | None, gram: int = GRAM, window: int = WINDOW) -> tuple[
     hashes, places = [], []
     for start in range(0, len(codes) - gram - window + 2, PIECE):
         piece = window_hashes(codes[start : start + PIECE + gram + window - 2].astype(np.uint64), gram)
-        at = np.unique(_least_places(piece, window))
+        at = _least_places(piece, window)
+        at = at[np.flatnonzero(np.diff(at, prepend=-1))]  # Places never go back.
         hashes.append(piece[at])
         places.append(start + at)
-    places, first = np.unique(np.concatenate(places), return_index=True)
-    return np.concatenate(hashes)[first], places
+    places = np.concatenate(places).astype(np.int64)
+    first = np.flatnonzero(np.diff(places, prepend=-1))
+    return np.concatenate(hashes)[first], places[first]
 
 
 def fingerprint(text: Column | str, gram: int = GRAM, window: int = WINDOW) -> Column:
