@@ -80,8 +80,10 @@ def mixing_thresholds(rows: DataFrame, weights: list[int], most_repeats: int = 3
         )
         bucket = F.col("_bucket")
         before = bucket["_upto"] - bucket["_size"]
-        threshold = F.col("threshold") * (1 << DIGIT_BITS) + F.coalesce(bucket["_digit"], F.lit(0))
-        rest = F.col("rest") - F.coalesce(before, F.lit(0))
+        # Where nothing is left to fill, no further row may come once more, not even one without words.
+        digit = F.coalesce(F.when(F.col("rest") > 0, bucket["_digit"]), F.lit(0))
+        threshold = F.col("threshold") * (1 << DIGIT_BITS) + digit
+        rest = F.when(F.col("rest") > 0, F.col("rest") - F.coalesce(before, F.lit(0))).otherwise(0.0)
         if level == DIGITS - 1:
             # The last bucket is a few rows; take it if that comes nearer to the target.
             threshold = threshold + F.coalesce((rest * 2 > bucket["_size"]).cast("int"), F.lit(0))

@@ -14,6 +14,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 KNOWN_PAIRS = 1 << 20
 CACHED_WORDS = 800_000
+# Longer words, as texts without spaces have them, are encoded one by one and not kept.
+LONG_WORD = 64
+UNKNOWN_COST = 1e6
 UNIGRAM = 1
 UNITS = re.compile(f"{SPACE}+[^{SPACE}]*")
 POWERS, INVERSES = powers(BASE, 4096), powers(BASE_INVERSE, 4096)
@@ -53,6 +57,7 @@ class PieceModel:
         self.unigram = proto.trainer_spec.model_type == UNIGRAM
         names = [x.piece for x in proto.pieces]
         self.scores = np.array([x.score for x in proto.pieces])
+        self.costs = (-self.scores).tolist()
         self.ids = {x: i for i, x in enumerate(names) if kind[x] in (1, 4)}
         self.first_byte = names.index("<0x00>")
         self.texts = [x.replace(SPACE, " ").encode() if x in self.ids else b"" for x in names]
@@ -75,14 +80,45 @@ class PieceModel:
 
     def merged(self, text: str) -> list[tuple[int, int, int]]:
         """Merge neighbours, best score first and leftmost among equals: (piece, left part, right part)."""
-        parts = [(self.ids.get(c, -ord(c) - 2), -1, -1, c) for c in text]
-        while True:
-            pairs = [(-self.scores[self.ids[x]], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if (x := a[3] + b[3]) in self.ids]
-            if not pairs:
-                return [x[:3] for x in parts]
-            i = min(pairs)[1]
-            a, b = parts[i : i + 2]
-            parts[i : i + 2] = [(self.ids[a[3] + b[3]], a[0], b[0], a[3] + b[3])]
+        parts, texts = [(self.ids.get(c, -ord(c) - 2), -1, -1) for c in text], list(text)
+        before, after, waiting = list(range(-1, len(text) - 1)), list(range(1, len(text) + 1)), []
+
+        def offer(a: int, b: int) -> None:
+            if a >= 0 and b < len(texts) and (piece := self.ids.get(texts[a] + texts[b])) is not None:
+                heappush(waiting, (self.costs[piece], a, b, piece, len(texts[a]) + len(texts[b])))
+
+        for i in range(1, len(text)):
+            offer(i - 1, i)
+        while waiting:
+            _, a, b, piece, size = heappop(waiting)
+            # Otherwise one of the two has been merged with another neighbour since.
+            if texts[a] and texts[b] and len(texts[a]) + len(texts[b]) == size:
+                parts[a], texts[a], texts[b] = (piece, parts[a][0], parts[b][0]), texts[a] + texts[b], ""
+                after[a] = after[b]
+                if after[b] < len(texts):
+                    before[after[b]] = a
+                offer(before[a], a)
+                offer(a, after[a])
+        return [part for part, text in zip(parts, texts) if text]
+
+    def long_path(self, word: str) -> bytes:
+        """The piece ids (as 32-bit integers) of one long word, in time that grows with its length."""
+        if not self.unigram:
+            return self.spelled([x[0] for x in self.merged(word)])
+        best, back = [0.0], [(0, 0)]
+        for end in range(1, len(word) + 1):
+            ways = [(best[end - 1] - UNKNOWN_COST, -ord(word[end - 1]) - 2, end - 1)]
+            for start in range(max(0, end - self.longest), end):
+                if (piece := self.ids.get(word[start:end])) is not None:
+                    ways.append((best[start] - self.costs[piece], piece, start))
+            score, piece, start = max(ways, key=lambda way: way[0])
+            best.append(score)
+            back.append((piece, start))
+        ids, at = [], len(word)
+        while at:
+            piece, at = back[at]
+            ids.append(piece)
+        return self.spelled(ids[::-1])
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
@@ -148,7 +184,7 @@ class PieceModel:
                 best[end, rows], piece[end, rows], back[end, rows] = score[better], found[better], start
             # A letter without a piece is spelled in bytes.
             rows = np.flatnonzero(best[end] == -np.inf)
-            best[end, rows] = best[end - 1, rows] - (1e6 if self.unigram else 0)
+            best[end, rows] = best[end - 1, rows] - (UNKNOWN_COST if self.unigram else 0)
             piece[end, rows], back[end, rows] = -letters[end - 1, rows].astype(np.int64) - 2, end - 1
         at, steps = np.full(n, size), []
         while at.any():
@@ -172,16 +208,21 @@ class PieceModel:
         units = [UNITS.findall(SPACE + x.replace(" ", SPACE)) if x else [] for x in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
-        by_size = defaultdict(list)
+        by_size, long = defaultdict(list), []
         for word in {x for unit in units for x in unit if x not in known}:
             # Runs of spaces all have the same score, so only merging itself tells which come first.
-            if word.startswith(SPACE * 2) and not self.unigram:
-                known[word] = self.spelled([x[0] for x in self.merged(word)])
+            if len(word) > LONG_WORD or word.startswith(SPACE * 2) and not self.unigram:
+                known[word] = self.long_path(word)
+                if len(word) > LONG_WORD:
+                    long.append(word)
             else:
                 by_size[len(word)].append(word)
         for words in by_size.values():
             known.update(zip(words, self.best_paths(words, memory)))
-        return [np.frombuffer(b"".join(map(known.__getitem__, unit)), "<i4") for unit in units]
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, unit)), "<i4") for unit in units]
+        for word in long:
+            del known[word]
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, without the space that encoding puts in front."""
@@ -194,7 +235,8 @@ def with_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
 
     The decoded text is made from the ids alone and equals the text, but for the
     sign that stands for a space, which comes back as one.  Null and empty texts
-    have no ids.
+    have no ids.  Time and memory grow with a text's length, with or without spaces;
+    memory takes some hundred bytes a letter of the longest word.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -102,6 +102,7 @@ def shard_along_curve(rows: DataFrame, by: list[str], key: list[str], shards: in
     should be narrow in; nulls go to the lowest level.  ``key`` orders rows
     within a cell; rows equal in it are interchangeable.  An empty table stays
     empty, and with fewer rows than shards each row gets a shard of its own.
+    Columns of ``rows`` that are already named ``shard`` or ``slot`` are replaced.
     ``rows`` is read several times, so pass a table that is cheap to read.
     """
     leveled, levels = _with_levels(rows, by, bits)
@@ -127,9 +128,9 @@ def shard_along_curve(rows: DataFrame, by: list[str], key: list[str], shards: in
         placed.withColumn("_row", F.row_number().over(in_part))
         .join(starts, ["_cell", "_part"])
         .withColumn("_place", F.col("_start") + F.col("_row") - 1)
-        .withColumn("shard", F.expr(f"(_place * {shards}) div _total").cast("int"))
-        .withColumn("slot", F.expr(f"_place - (shard * _total + {shards - 1}) div {shards}"))
-        .select(*rows.columns, "shard", "slot")
+        .withColumn("_shard", F.expr(f"(_place * {shards}) div _total").cast("int"))
+        .withColumn("_slot", F.expr(f"_place - (_shard * _total + {shards - 1}) div {shards}"))
+        .select(*(c for c in rows.columns if c not in ("shard", "slot")), F.col("_shard").alias("shard"), F.col("_slot").alias("slot"))
     )
 
 

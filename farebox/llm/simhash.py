@@ -183,7 +183,11 @@ def without_near_copies(documents: DataFrame, shingle: int = 3, most_bits: int =
     """
     groups = near_copies(documents, shingle, most_bits).where("doc_id is not null")
     first = F.bool_or(F.col("doc_id") == F.col("component_id"))
-    ids = groups.groupBy(F.col("doc_id").alias("_id")).agg(first.alias("_first"), F.count("*").alias("_rows"))
-    kept = documents.join(ids.where("_first"), F.col("doc_id") == F.col("_id"))
-    once, repeated = kept.where("_rows = 1"), kept.where("_rows > 1").dropDuplicates(["doc_id", "text"])
-    return once.union(repeated).select(*documents.columns).union(documents.where("doc_id is null"))
+    ids = groups.groupBy(F.col("doc_id").alias("_id")).agg(first.alias("_first"), F.count("*").alias("_rows")).where("_first")
+    # Packed into one column, the documents' own columns can't clash with these.
+    packed = documents.where("doc_id is not null").select(F.struct("*").alias("_row"), F.col("doc_id").alias("_doc"))
+    kept = packed.join(ids, F.col("_doc") == F.col("_id"))
+    once, repeated = kept.where("_rows = 1"), kept.where("_rows > 1")
+    repeated = repeated.withColumn("_text", F.col("_row.text")).dropDuplicates(["_doc", "_text"])
+    kept = once.select("_row").union(repeated.select("_row")).select("_row.*")
+    return kept.union(documents.where("doc_id is null"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from farebox.llm import simhash, substrings, suffixes
@@ -41,7 +42,9 @@ def test_cover_differences():
         assert {(a - b) % period for a in places for b in places} == set(range(period))
 
 
-def test_repeated_bytes(documents, texts, length=200):
+@pytest.mark.parametrize("piece", [1 << 18, 777])
+def test_repeated_bytes(documents, texts, piece, monkeypatch, length=200):
+    monkeypatch.setattr(suffixes, "ANCHOR_BYTES", piece)
     data = [(i, (text or "").encode()) for i, text in texts]
     seen = Counter(text[at : at + length] for _, text in data for at in range(len(text) - length + 1))
     expected = []
@@ -93,6 +96,13 @@ def test_one_of_each_group_stays(documents):
     assert ids.count(5) == 1 and ids.count(None) == 2
 
 
+def test_near_copies_with_clashing_columns(documents):
+    clashing = documents.withColumns({x: F.lit(1) for x in ("_id", "_rows", "_first", "_row", "_text", "component_id")})
+    kept = simhash.without_near_copies(clashing)
+    assert kept.columns == clashing.columns
+    assert _rows(kept.select("doc_id")) == _rows(simhash.without_near_copies(documents).select("doc_id"))
+
+
 def test_tries_find_all_close_pairs(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TRIE_ROWS", 40)  # so that tries are split again
     made = np.random.default_rng(3)

@@ -5,19 +5,21 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from farebox.llm import mixing, pieces, privacy, sharding, toxicity, vectors
 
 
 def test_shards(documents, texts):
     by, key = ["source", "lang", "hash"], ["doc_id", "text"]
-    rows = sharding.shard_along_curve(documents.drop("shard"), by, key, 5).collect()
+    rows = sharding.shard_along_curve(documents.withColumn("slot", F.lit("x")), by, key, 5).collect()
     sizes = Counter(x.shard for x in rows)
     assert len(rows) == len(texts) and max(sizes.values()) - min(sizes.values()) <= 1
     assert sorted((x.shard, x.slot) for x in rows) == [(s, i) for s in sorted(sizes) for i in range(sizes[s])]
@@ -51,6 +53,13 @@ def test_mix(spark):
         assert abs(words - target) <= 60
 
 
+def test_scarce_sources_repeat_at_most_three_times(spark):
+    rows = [(i, "a b c", "web") for i in range(3000)] + [(5000 + i, "a b" if i < 20 else None, "books") for i in range(3020)]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), [1, 2])
+    times = Counter(x.doc_id for x in mixed.where("source = 'books'").select("doc_id").collect())
+    assert set(times.values()) == {3} and set(range(5000, 5020)) <= set(times)
+
+
 def test_surrogates_keep_form_and_never_meet():
     key = b"k"
     values = {
@@ -107,8 +116,39 @@ def test_forms_of_private_values(before, value, after):
     assert made != value and not set(re.findall(r"\w{4,}", value)) & set(re.findall(r"\w{4,}", made))
 
 
+@pytest.mark.parametrize("key", [b"k", b"documents", b"other"])
+def test_every_counted_value_changes(key):
+    # Invented people and passwords.
+    for text, value in (
+        ("Dr. 王伟 came", "王伟"),
+        ("Dr. Öß came", "Öß"),
+        ("Prof. Γιάννης came", "Γιάννης"),
+        ('password = "!!!!####%%%%"', "!!!!####%%%%"),
+        *((f"Dr. {name} came", name) for name in privacy.KNOWN_NAMES),
+    ):
+        done, count = privacy.pseudonymised(text, key)
+        assert count == 1 and value not in done and len(done) == len(text) or value in privacy.KNOWN_NAMES and value not in done
+
+
+def test_moves_are_permutations_without_fixed_values():
+    for size in range(2, 70):
+        moved = [privacy._moved(i, size, b"k", "form") for i in range(size)]
+        assert sorted(moved) == list(range(size)) and all(i != x for i, x in enumerate(moved))
+
+
+def test_people_without_a_title():
+    # Invented people.
+    for text in ("Anna Brown lives at 12 Oak Street. Later Anna left.", "We met José Álvarez; José spoke."):
+        done, count = privacy.pseudonymised(text, b"k")
+        assert count == 2 and not set(re.findall(r"\w+", done)) & {"Anna", "José", "Álvarez"} and "Anna Brown" not in done
+    done, count = privacy.pseudonymised("Mr. Will Smith. Will you come? Will Smith will.", b"k")
+    assert count == 2 and ". Will you come? " in done and done.endswith(" will.") and "Smith" not in done
+
+
 def test_what_only_looks_private_stays():
     for text in (
+        "Miss You. You know I do.",
+        "I told Anna The Truth, Hannah Montana and Emma",
         "The secret: everything takes time.",
         "Password: required. 12 fields",
         "on 01-02-2024 12:30 and 2024-01-02 10:11:12",
@@ -124,7 +164,7 @@ def test_texts_without_personal_data(spark, documents):
     done, count = privacy.pseudonymised(text, b"k")
     emails = re.findall(r"[\w.]+@[\w.]+\w", done)
     title, given, family = re.match(r"(\S+) (\S+) (\S+)", done).groups()
-    assert count == 4 and emails[0] == emails[1] != "ab.12@mail.example.com" and "Brown" not in done
+    assert count == 5 and emails[0] == emails[1] != "ab.12@mail.example.com" and "Brown" not in done
     assert title == "Mrs." and given in privacy.GIVEN_NAMES[1] and f"Later {family} wrote" in done
     same = privacy.without_personal_data(documents, b"k")
     assert sorted(map(repr, same.collect())) == sorted(map(repr, documents.collect()))
@@ -175,6 +215,46 @@ def test_pieces_equal_the_librarys(documents, texts, no_documents):
     assert pieces.with_pieces(no_documents, model).collect() == []
 
 
+@pytest.fixture(scope="module")
+def long_words():
+    """Made-up texts without spaces, of spaces alone, and with a long run of one letter."""
+    made = np.random.default_rng(5)
+    chinese = "".join(map(chr, made.choice([0x4E00, 0x4E2D, 0x56FD, 0x7684, 0x65E5, 0x672C, 0x9F98], 3000)))
+    return [chinese, " " * 3000, "a" * 3000 + " b", "".join(made.choice(list("theinandr"), 3000)), "x  y   " * 40 + "\U0001f9ff" * 70]
+
+
+def test_long_words_equal_the_librarys(long_words):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, model = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceModel(path)
+    memory = np.full(1 << 12, -1, np.int64)
+    known = {}
+    assert [x.tolist() for x in model.encode(long_words, known, memory)] == library.encode(long_words)
+    assert all(len(x) <= pieces.LONG_WORD for x in known)
+    start = time.process_time()
+    model.encode([long_words[0] * 33, " " * 100_000], known, memory)
+    assert time.process_time() - start < 5
+
+
+def test_largest_score_model(long_words, tmp_path):
+    """A unigram model written by hand: the ids have the score of the library's, up to rounding, and spell the text."""
+    made, proto = random.Random(3), model_pb2.ModelProto()
+    names = [("<unk>", 2), ("<s>", 3), ("</s>", 3), *((f"<0x{i:02X}>", 6) for i in range(256))]
+    words = ["▁", *"theinadrbxy", *{"".join(made.choices("theinandr", k=made.randint(2, 5))) for _ in range(300)}, "▁the", "▁in"]
+    for name, kind in [*names, *((x, 1) for x in dict.fromkeys(words))]:
+        proto.pieces.add(piece=name, type=kind, score=-made.uniform(2, 12) if kind == 1 else 0)
+    proto.trainer_spec.model_type, proto.trainer_spec.byte_fallback = 1, True
+    proto.normalizer_spec.name, proto.normalizer_spec.remove_extra_whitespaces = "identity", False
+    proto.normalizer_spec.add_dummy_prefix = proto.normalizer_spec.escape_whitespaces = True
+    path = tmp_path / "unigram.model"
+    path.write_bytes(proto.SerializeToString())
+    library, model = sentencepiece.SentencePieceProcessor(model_file=str(path)), pieces.PieceModel(str(path))
+    texts = ["the rain in the tin", "than éat", "", " a  b ", *("".join(made.choices("theinandr ", k=40)) for _ in range(200)), *long_words]
+    found = model.encode(texts, {}, np.full(16, -1, np.int64))
+    for text, ids, expected in zip(texts, found, library.encode(texts)):
+        assert model.scores[ids].sum() == pytest.approx(model.scores[expected].sum(), rel=1e-5)
+        assert model.decode(ids) == text and (ids < 259).sum() == sum(x < 259 for x in expected)
+
+
 def _vectors(spark):
     made = np.random.default_rng(2)
     table = np.repeat(made.normal(size=(150, 12)), 4, axis=0) + made.normal(scale=0.08, size=(600, 12))
