@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.llm.mixing import mix_documents
 from farebox.llm.pieces import PieceModel, with_pieces
-from farebox.llm.privacy import without_personal_data
+from farebox.llm.privacy import secret_key, without_personal_data
 from farebox.llm.simhash import without_near_copies
 from farebox.llm.toxicity import train_on, without_toxic
 from farebox.session import new_run_folder
@@ -26,7 +26,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Personal data and secrets get surrogates."""
-    return without_personal_data(docs, key=b"documents")
+    return without_personal_data(docs, secret_key())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
