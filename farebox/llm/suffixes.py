@@ -26,7 +26,8 @@ from farebox.llm import words as w
 from farebox.session import workspace
 
 SEED = 64
-RUN_SUFFIXES = 100_000
+ANCHOR_BYTES = 1 << 18
+RUN_SUFFIXES = 40_000
 PART_SUFFIXES = 50_000
 PLACE_BITS = np.uint64(30)
 RUN = "part int, texts array<long>, places array<int>, after binary, before binary, before_of array<int>"
@@ -50,11 +51,23 @@ def _anchors(data: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarra
     return at, seeds[at]
 
 
+def _anchors_by_piece(data: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``_anchors`` of pieces that overlap by a stretch, so that memory doesn't grow with the texts."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for start in range(0, max(1, len(data) - length + 1), ANCHOR_BYTES):
+        end = min(len(data), start + ANCHOR_BYTES + length - 1)
+        inside = rows[np.searchsorted(rows, start, side="right") : np.searchsorted(rows, end, side="left")]
+        at, seeds = _anchors(data[start:end], np.r_[start, inside, end] - start, length)
+        found.append((at + start, seeds))
+    at, first = np.unique(np.concatenate([x[0] for x in found]), return_index=True)
+    return at, np.concatenate([x[1] for x in found])[first]
+
+
 def _anchor_rows(length: int) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.slices(batches, "text"):
             data, bounds = w.text_bytes(batch["text"])
-            at, seeds = _anchors(data, bounds, length)
+            at, seeds = _anchors_by_piece(data, bounds, length)
             row = np.searchsorted(bounds, at, side="right") - 1
             yield pa.record_batch(
                 {
