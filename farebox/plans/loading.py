@@ -24,19 +24,19 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.dates import utc_day
 from farebox.functions.fingerprint import fingerprint, row_hash
 from farebox.functions.numbers import round_half_up
-from farebox.operators.cleaning import first_per_key
 from farebox.plans import feeds as feed_plans
 from farebox.plans.feeds import DAILY_KEY
 from farebox.plans.stations import CLEAN_ROWS_SQL, clean_rows
-from farebox.plans.warehouse import DAILY_SCHEMA, LEDGER_SCHEMA, TYPES_SCHEMA, YEARLY_SCHEMA, Warehouse
-from farebox.session import new_run_folder, workspace
+from farebox.plans.warehouse import DAILY_SCHEMA, TYPES_SCHEMA, YEARLY_SCHEMA, Warehouse
+from farebox.session import new_run_folder
 from farebox.sources import tables
 
 DAILY_COLUMNS = ("operator_id", "date", "transport_type", "ridership", "year")
 YEARLY_KEY = ("operator_id", "year", "transport_type")
+# How many times as large as the newer folders together an older one may be to be rewritten with them.
+GATHER_UP_TO = 4
 
 
 def incoming_daily(conformed: DataFrame, strict: bool = True) -> DataFrame:
@@ -154,18 +154,18 @@ def upsert_modes(types: DataFrame, modes: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- load jobs on a warehouse
 
-def import_tables(wh: Warehouse, daily: DataFrame, types: DataFrame, label: str = "import") -> dict:
-    """Make ``daily`` and ``types`` the warehouse's first version, with a yearly rollup."""
-    daily_folder = wh.write_daily(daily)
-    stored = wh.spark.read.schema(DAILY_SCHEMA).parquet(daily_folder)
-    yearly = yearly_totals(stored)
-    yearly_folder = wh.write_small(yearly, "yearly", YEARLY_SCHEMA)
+def take_over(wh: Warehouse, daily_path: str, types: DataFrame, label: str = "import") -> dict:
+    """Make the Parquet table at ``daily_path`` and ``types`` the warehouse's first version.
+
+    The table stays where it is and isn't written to; the ledger names its folder.
+    """
+    stored = wh.spark.read.schema(DAILY_SCHEMA).parquet(daily_path)
+    yearly_folder = wh.write_small(yearly_totals(stored), "yearly", YEARLY_SCHEMA)
     types_folder = wh.write_small(types, "transport_types", TYPES_SCHEMA)
     fp = table_fingerprint(stored).first()
-    counts = _counts(wh, yearly_folder, types_folder)
     return wh.commit(decision=label, fingerprint=fp["fingerprint"], row_count=fp["row_count"],
-                     daily_folders=[daily_folder], yearly_folder=yearly_folder, types_folder=types_folder,
-                     rows_added=fp["row_count"], label=label, **counts)
+                     daily_folders=[daily_path], yearly_folder=yearly_folder, types_folder=types_folder,
+                     rows_added=fp["row_count"], label=label, **_counts(wh, yearly_folder, types_folder))
 
 
 def _counts(wh: Warehouse, yearly_folder: str, types_folder: str) -> dict:
@@ -213,7 +213,7 @@ def _load_daily(wh: Warehouse, incoming: DataFrame, modes: DataFrame | None, lab
         added = delta_fp["row_count"]
         fp = (state["fingerprint"] or 0) + delta_fp["fingerprint"]
         row_count = (state["row_count"] or 0) + added
-        folders = list(state["daily_folders"]) + [delta_folder]
+        folders = gather_small(wh, [*state["daily_folders"], delta_folder])
         yearly = add_totals(wh.yearly(state), yearly_totals(delta))
     yearly_folder = wh.write_small(yearly, "yearly", YEARLY_SCHEMA)
     types = wh.transport_types(state)
@@ -240,17 +240,22 @@ def add_totals(old: DataFrame, delta: DataFrame, key=YEARLY_KEY) -> DataFrame:
     return both.select(*k, total.cast("decimal(15,2)").alias("total_ridership"))
 
 
-def compact_daily(wh: Warehouse, label: str = "compact") -> dict | None:
-    """Rewrite the daily table's folders (one per incremental load) into a single new folder.
+def gather_small(wh: Warehouse, folders: list[str]) -> list[str]:
+    """``folders`` (oldest first) after rewriting the newest into one if they have piled up.
 
-    Contents, fingerprint and counts do not change; readers switch to the
-    new folder with the ledger row, and the old folders are left in place.
+    From the newest back, a folder joins as long as it isn't much larger than those
+    newer together.  So there are few folders at any time, and a row is rewritten
+    only a few times however many loads follow.  Old folders are left in place for
+    those who read them; the caller's ledger row makes the new one visible.
     """
-    state = wh.latest()
-    if not state or len(state["daily_folders"] or []) <= 1:
-        return state
-    folder = wh.write_daily(wh.daily(state))
-    return wh.commit(decision="compact", daily_folders=[folder], rows_added=0, incoming_rows=None, label=label)
+    sizes = [wh.spark.read.schema(DAILY_SCHEMA).parquet(x).count() for x in folders]
+    start, newer = len(folders) - 1, sizes[-1]
+    while start and sizes[start - 1] <= GATHER_UP_TO * newer:
+        start -= 1
+        newer += sizes[start]
+    if len(folders) - start < 2:
+        return folders
+    return [*folders[:start], wh.write_daily(wh.daily({"daily_folders": folders[start:]}))]
 
 
 def table_counts(wh: Warehouse, state: dict | None = None) -> DataFrame:
@@ -261,147 +266,6 @@ def table_counts(wh: Warehouse, state: dict | None = None) -> DataFrame:
     return wh.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-# ---------------------------------------------------------------- replaying fetch days
-
-def _h(prefix: str) -> F.Column:
-    """Row hash of a struct column holding a daily row's values."""
-    cols = [f"{prefix}.{c}" for c in DAILY_COLUMNS]
-    return row_hash(cols)
-
-
-def replay_days(rows: DataFrame, fetch_days: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decisions of a daily scheduled load over growing input, and its final table, computed set-wise.
-
-    ``rows`` are conformed rows (not de-duplicated) with ``fetch_day``, the
-    UTC day their record was fetched; ``fetch_days`` lists every fetch day.
-    On day d the load sees all records fetched by d, so a key's winner is its
-    lowest ``_pos`` fetched by then; it changes only on days where a record
-    with a lower ``_pos`` arrives.  Those *events* come from one window per
-    key (a key holds a few deliveries).  Everything else is running sums
-    over the days table, one row per day:
-
-    * incoming rows and fingerprint after day d are running sums of the
-      events' row counts and hash changes;
-    * a day with new keys (and something stored) is ``incremental``;
-    * a day without new keys is ``skip`` when the stored fingerprint (the
-      incoming fingerprint at the last day the tables were in sync, plus the
-      keys added since) equals the incoming one, else ``full``;
-    * while nothing is stored, the decision is ``full``.
-
-    Returns ``(days, final)``: per day ``fetch_day``, ``decision``,
-    ``incoming_rows``, ``stored_rows``, ``rows_to_add``, ``row_count`` and
-    ``fingerprint`` after the load; and the daily table after the last day.
-    """
-    workspace(rows.sparkSession)
-    key = list(DAILY_KEY)
-    r = rows.select(*key, "_pos", "fetch_day", round_half_up("ridership").alias("ridership"),
-                    F.year("date").alias("year"))
-    per_day = (r.groupBy(*key, "fetch_day")
-                .agg(F.min_by(F.struct(*[F.col(c) for c in DAILY_COLUMNS], F.col("_pos")), F.col("_pos")).alias("v")))
-    w = Window.partitionBy(*key).orderBy("fetch_day")
-    earlier_min = F.min(F.col("v._pos")).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    events = (per_day.withColumn("_earlier", earlier_min)
-                     .filter(F.col("_earlier").isNull() | (F.col("v._pos") < F.col("_earlier")))
-                     .drop("_earlier"))
-    events = events.withColumn("prev", F.lag("v").over(w)).withColumn("first_day", F.min("fetch_day").over(w))
-    events = events.checkpoint()
-    is_new = F.col("prev").isNull()
-    h_new = _h("v")
-    h_prev = F.when(is_new, F.lit(0)).otherwise(_h("prev"))
-    per_fetch_day = events.groupBy("fetch_day").agg(
-        F.count(F.when(is_new, 1)).alias("new_keys"),
-        F.sum(h_new - h_prev).alias("d_fp"),
-        F.coalesce(F.sum(F.when(is_new, h_new)), F.lit(0)).alias("d_first"))
-    days = (fetch_days.select("fetch_day").distinct().join(per_fetch_day, "fetch_day", "left")
-                      .fillna(0, ["new_keys"]))
-    days = days.select("fetch_day", "new_keys",
-                       F.coalesce("d_fp", F.lit(0)).cast("decimal(38,0)").alias("d_fp"),
-                       F.coalesce("d_first", F.lit(0)).cast("decimal(38,0)").alias("d_first"))
-    # One row per calendar fetch day: a bounded table, ordered in one window.
-    dw = Window.orderBy("fetch_day")
-    upto = dw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = (days.withColumn("inc_rows", F.sum("new_keys").over(upto).cast("long"))
-                .withColumn("inc_fp", F.sum("d_fp").over(upto).cast("decimal(38,0)"))
-                .withColumn("first_fp", F.sum("d_first").over(upto).cast("decimal(38,0)")))
-    days = days.withColumn("stored_rows", F.coalesce(F.lag("inc_rows").over(dw), F.lit(0)).cast("long"))
-    # A day that changes nothing in the input is skipped, whatever the table holds.
-    changed = F.col("d_fp") != 0
-    days = days.withColumn("sync", (F.col("stored_rows") == 0) | ((F.col("new_keys") == 0) & changed))
-    before = dw.rowsBetween(Window.unboundedPreceding, -1)
-    days = (days.withColumn("_sync_inc_fp", F.last(F.when(F.col("sync"), F.col("inc_fp")), True).over(before))
-                .withColumn("_sync_first_fp", F.last(F.when(F.col("sync"), F.col("first_fp")), True).over(before))
-                .withColumn("_prev_first_fp", F.lag("first_fp").over(dw)))
-    stored_fp = (F.coalesce(F.col("_sync_inc_fp"), F.lit(0)) + F.coalesce(F.col("_prev_first_fp"), F.lit(0))
-                 - F.coalesce(F.col("_sync_first_fp"), F.lit(0))).cast("decimal(38,0)")
-    days = days.withColumn("stored_fp", stored_fp)
-    decision = (F.when(F.col("stored_rows") == 0, F.lit("full"))
-                 .when(F.col("new_keys") > 0, F.lit("incremental"))
-                 .when(~changed | (F.col("stored_fp") == F.col("inc_fp")), F.lit("skip"))
-                 .otherwise(F.lit("full")))
-    days = days.withColumn("decision", decision)
-    fp_after = (F.when(F.col("decision") == "incremental", F.col("stored_fp") + F.col("d_first"))
-                 .when(F.col("decision") == "skip", F.col("stored_fp"))
-                 .otherwise(F.col("inc_fp")).cast("decimal(38,0)"))
-    rows_to_add = (F.when(F.col("decision") == "full", F.col("inc_rows"))
-                    .when(F.col("decision") == "incremental", F.col("new_keys").cast("long"))
-                    .otherwise(F.lit(0).cast("long")))
-    days = days.select("fetch_day", "decision", F.col("inc_rows").alias("incoming_rows"), "stored_rows",
-                       rows_to_add.alias("rows_to_add"), F.col("inc_rows").alias("row_count"),
-                       fp_after.alias("fingerprint"), F.col("inc_fp").alias("input_fingerprint"), "sync").checkpoint()
-    last_sync = days.filter("sync").select(F.max("fetch_day")).scalar()
-    # Final value per key: its winner as of the last sync day, or its first value if first seen later.
-    chosen = events.filter(F.when(F.col("first_day") <= last_sync, F.col("fetch_day") <= last_sync)
-                            .otherwise(F.col("fetch_day") == F.col("first_day")))
-    final = first_per_key(chosen, key, [F.col("fetch_day").desc()]).select(
-        *[F.col(f"v.{c}").alias(c) for c in DAILY_COLUMNS])
-    return days.drop("sync"), final
-
-
-def replay_fetch_loads(wh: Warehouse, wide: DataFrame, terminal: DataFrame, until=None) -> dict:
-    """Replay the landed feeds fetch day by fetch day through the load rules into ``wh``.
-
-    Appends one ledger row per fetch day after the last one already
-    recorded (so a stopped replay resumes where it stopped) and writes the
-    tables as they stand after ``until`` (default: the last fetch day).
-    Returns the last ledger row.
-    """
-    w = wide.withColumn("fetch_day", utc_day("fetched_at"))
-    t = terminal.withColumn("fetch_day", utc_day("fetched_at"))
-    if until is not None:
-        w, t = w.filter(F.col("fetch_day") <= F.lit(until)), t.filter(F.col("fetch_day") <= F.lit(until))
-    rows = feed_plans.conform_strict(w, t, dedupe=False, carry=("fetch_day",))
-    all_days = w.select("fetch_day").unionByName(t.select("fetch_day"))
-    days, final = replay_days(rows, all_days)
-    state = wh.latest()
-    done = (wh.ledger().filter(F.col("label").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
-              .select(F.max("label")).first()[0])
-    todo = days.filter(F.col("fetch_day") > F.lit(done).cast("date")) if done else days
-    if todo.limit(1).count() == 0:
-        return state
-    daily_folder = wh.write_daily(final)
-    stored = wh.spark.read.schema(DAILY_SCHEMA).parquet(daily_folder)
-    yearly_folder = wh.write_small(yearly_totals(stored), "yearly", YEARLY_SCHEMA)
-    types = wh.transport_types(state) if state else wh.spark.createDataFrame([], TYPES_SCHEMA)
-    types_folder = wh.write_small(upsert_modes(types, stored), "transport_types", TYPES_SCHEMA)
-    counts = _counts(wh, yearly_folder, types_folder)
-    base = (state["version"] + 1) if state else 0
-    last_day = todo.select(F.max("fetch_day")).scalar()
-    ledger = todo.select(
-        (F.lit(base) + F.row_number().over(Window.orderBy("fetch_day")) - 1).cast("long").alias("version"),
-        F.lit(None).cast("string").alias("run_id"), "decision", "fingerprint", "row_count", "incoming_rows",
-        F.col("rows_to_add").alias("rows_added"),
-        F.when(F.col("fetch_day") == last_day, F.array(F.lit(daily_folder))).alias("daily_folders"),
-        F.when(F.col("fetch_day") == last_day, F.lit(yearly_folder)).alias("yearly_folder"),
-        F.when(F.col("fetch_day") == last_day, F.lit(types_folder)).alias("types_folder"),
-        F.lit(counts["types_count"]).cast("long").alias("types_count"),
-        F.lit(counts["yearly_count"]).cast("long").alias("yearly_count"),
-        F.col("fetch_day").cast("string").alias("label"),
-        F.current_timestamp().alias("written_at"), "input_fingerprint", F.col("incoming_rows").alias("input_rows"))
-    ledger.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]) \
-          .coalesce(1).write.mode("append").parquet(wh.ledger_path)
-    return wh.latest()
-
-
 # ---------------------------------------------------------------- jobs over stored tables
 
 def strict_incoming(spark: SparkSession, root: str) -> DataFrame:
@@ -417,9 +281,9 @@ def stored_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _warehouse_from_tables(spark: SparkSession, root: str, purpose: str) -> Warehouse:
-    """A new warehouse holding the stored daily table and mode dimension found under ``root``."""
+    """A new warehouse that starts from the stored daily table and mode dimension found under ``root``."""
     wh = Warehouse(spark, new_run_folder(spark, purpose))
-    import_tables(wh, stored_daily(spark, root), tables.read_table(spark, root, tables.TRANSPORT_TYPES))
+    take_over(wh, tables.table_path(root, tables.DAILY_RIDERSHIP), tables.read_table(spark, root, tables.TRANSPORT_TYPES))
     return wh
 
 
@@ -498,13 +362,6 @@ def upsert_transport_types_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(TYPES_SCHEMA).parquet(out)
 
 
-def replay_fetch_loads_job(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the stored feeds fetch day by fetch day into a new warehouse; the final daily table."""
-    wh = Warehouse(spark, new_run_folder(spark, "replay"))
-    state = replay_fetch_loads(wh, feed_plans.wide_feed(spark, root), feed_plans.terminal_feed(spark, root))
-    return wh.daily(state)
-
-
 def kpi_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """The headline figures over the stored daily table (null ridership skipped)."""
     from farebox.plans.dashboard import kpi_figures
@@ -625,8 +482,6 @@ SELECT * FROM _old o WHERE NOT EXISTS (
 REFRESH_ALL_TABLES_SQL = feed_plans.LENIENT_FIRST_WINS_SQL + f"""
 SELECT operator_id, date, transport_type, {_ROUND_SQL} AS ridership, year FROM first_wins"""
 
-REPLAY_FETCH_LOADS_SQL = FULL_RELOAD_DAILY_SQL
-
 KPI_SUMMARY_SQL = """
 WITH _r AS (SELECT * FROM daily_ridership WHERE ridership IS NOT NULL)
 SELECT coalesce((SELECT sum(ridership) FROM _r), 0)::DOUBLE AS total,

@@ -102,7 +102,7 @@ class Warehouse:
     def write_daily(self, df: DataFrame) -> str:
         folder = self.new_folder("daily")
         df.select(*[F.col(f.name).cast(f.dataType) for f in DAILY_SCHEMA.fields]) \
-          .write.mode("errorifexists").partitionBy("year").parquet(folder)
+          .hint("rebalance", "year").write.mode("errorifexists").partitionBy("year").parquet(folder)
         return folder
 
     def write_small(self, df: DataFrame, table: str, schema: StructType) -> str:

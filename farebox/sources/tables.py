@@ -6,6 +6,7 @@ Readers name the columns they use so that the Parquet scan reads only those.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TRANSPORT_TYPES = "transport_types"
@@ -40,6 +41,16 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
     return df
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table of ``schema``, empty where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def station_entries(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, STATION_ENTRIES, STATION_ENTRY_COLUMNS)
 

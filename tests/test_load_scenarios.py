@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from farebox.plans import loading as ld
+from farebox.plans import schedule
 from farebox.plans.warehouse import Warehouse
 from tests.conftest import assert_matches_sql, assert_same_rows
 
@@ -134,41 +136,23 @@ TERMINAL = [(1, 7, "2020-01-01T00:00:00.000", "10", "12", 2), (2, 7, "2020-01-01
 
 
 def _brute_force(spark, wide, terminal, scratch):
-    """Run the real load once per fetch day on the records fetched by then."""
+    """Run the full load once per fetch day on the records fetched by then."""
     wh = Warehouse(spark, scratch)
-    decisions = []
     days = sorted({r[5] for r in WIDE} | {r[5] for r in TERMINAL})
     for day in days:
         bound = dt.datetime(2020, 1, day, 23, 59, tzinfo=dt.timezone.utc)
         w = wide.filter(F.col("fetched_at") <= F.lit(bound))
         t = terminal.filter(F.col("fetched_at") <= F.lit(bound))
         from farebox.plans.feeds import conform_strict
-        state = ld.load_daily(wh, ld.incoming_daily(conform_strict(w, t)))
-        decisions.append(state["decision"])
-    return wh, decisions
+        ld.load_daily(wh, ld.incoming_daily(conform_strict(w, t)))
+    return wh
 
 
-def test_replay_matches_a_load_per_fetch_day(spark, scratch):
+def test_scheduled_loads_match_a_load_per_fetch_day(spark, scratch):
     wide, terminal = _feed(spark, WIDE), _terminal(spark, TERMINAL)
-    brute, decisions = _brute_force(spark, wide, terminal, scratch + "/brute")
-    wh = Warehouse(spark, scratch + "/replay")
-    ld.replay_fetch_loads(wh, wide, terminal)
-    ledger = wh.ledger().orderBy("version").collect()
-    assert [r.decision for r in ledger] == decisions
-    assert daily_rows(wh) == daily_rows(brute)
-
-
-def test_replay_resumes_after_a_stop(spark, scratch):
-    wide, terminal = _feed(spark, WIDE), _terminal(spark, TERMINAL)
-    once = Warehouse(spark, scratch + "/once")
-    ld.replay_fetch_loads(once, wide, terminal)
-    twice = Warehouse(spark, scratch + "/twice")
-    ld.replay_fetch_loads(twice, wide, terminal, until=D(2020, 1, 3))
-    ld.replay_fetch_loads(twice, wide, terminal)
-    assert [r.label for r in twice.ledger().orderBy("version").collect()] == \
-           [r.label for r in once.ledger().orderBy("version").collect()]
-    assert daily_rows(twice) == daily_rows(once)
-    assert ld.replay_fetch_loads(twice, wide, terminal)["version"] == twice.latest()["version"]
+    schedule.run_scheduled_loads(wide, terminal, scratch + "/runs", 2)
+    loaded = schedule.loaded_rows(spark, scratch + "/runs").select("operator_id", "date", "transport_type", "ridership")
+    assert sorted(map(tuple, loaded.collect())) == daily_rows(_brute_force(spark, wide, terminal, scratch + "/brute"))
 
 
 @pytest.mark.parametrize("which", ["tiny", "odd"])
@@ -221,15 +205,31 @@ def test_adding_totals_keeps_all_null_groups_null(spark):
                    (2, 2020, "tram", Decimal("1.00"))]
 
 
-def test_compacting_the_daily_table_keeps_its_contents(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    ld.load_daily(wh, incoming(spark, BASE[:3]))
-    ld.load_daily(wh, incoming(spark, BASE[:5]))
-    state = ld.load_daily(wh, incoming(spark, BASE))
-    assert len(state["daily_folders"]) == 3
-    before = daily_rows(wh)
-    packed = ld.compact_daily(wh)
-    assert len(packed["daily_folders"]) == 1 and packed["decision"] == "compact"
-    assert (packed["fingerprint"], packed["row_count"]) == (state["fingerprint"], state["row_count"])
-    assert daily_rows(wh) == before
-    assert ld.load_daily(wh, incoming(spark, BASE))["decision"] == "skip"
+def parquet_files(folder):
+    return glob.glob(f"{folder}/**/*.parquet", recursive=True)
+
+
+def test_loads_take_a_stored_table_over_without_copying_it(spark, scratch):
+    stored = incoming(spark, BASE).drop("_pos")
+    stored.coalesce(1).write.parquet(f"{scratch}/stored")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    ld.take_over(wh, f"{scratch}/stored", spark.createDataFrame([(1, "bus")], "transport_type_id int, transport_type string"))
+    before = parquet_files(f"{scratch}/stored")
+    assert not parquet_files(f"{scratch}/wh/daily") and wh.daily().count() == 6
+    new = (2, D(2024, 6, 3), "bus", 10, 10)
+    # As the stored table is small too, it would be gathered with the new row.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ld, "GATHER_UP_TO", 1)
+        state = ld.load_daily(wh, incoming(spark, [*BASE, new]))
+    assert state["rows_added"] == 1 and state["row_count"] == 7 and wh.daily().count() == 7
+    assert len(parquet_files(f"{scratch}/wh/daily")) == 1 and parquet_files(f"{scratch}/stored") == before
+
+
+def test_many_loads_leave_few_folders(spark, scratch):
+    wh, rows = Warehouse(spark, scratch), []
+    for day in range(1, 13):
+        rows += [(1, D(2023, 1, day), mode, day, 2 * day + i) for i, mode in enumerate(["bus", "subway"])]
+        state = ld.load_daily(wh, incoming(spark, rows))
+        assert len(state["daily_folders"]) <= 3 and state["row_count"] == 2 * day
+        assert [x[1].day for x in daily_rows(wh)] == [x for x in range(1, day + 1) for _ in range(2)]
+    assert ld.load_daily(wh, incoming(spark, rows))["decision"] == "skip"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from farebox.plans import loading as ld
+from farebox.plans import schedule
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -18,7 +19,7 @@ CASES = [
     (ld.table_row_counts_job, ld.TABLE_ROW_COUNTS_SQL),
     (ld.refresh_all_tables_job, ld.REFRESH_ALL_TABLES_SQL),
     (ld.upsert_yearly_totals_job, ld.UPSERT_YEARLY_TOTALS_SQL),
-    (ld.replay_fetch_loads_job, ld.REPLAY_FETCH_LOADS_SQL),
+    (schedule.replay_fetch_loads_job, ld.FULL_RELOAD_DAILY_SQL),
     (ld.kpi_summary_job, ld.KPI_SUMMARY_SQL),
 ]
 
