@@ -1,153 +1,72 @@
 """Exact and approximate quantiles per group, without sorting a group in one task.
 
-A single group may hold a third of all rows, so an exact quantile cannot be
-found by sorting each group inside one task.  :func:`exact_rank_values`
-finds the value at a given rank by narrowing an interval that must contain
-it: every round builds a histogram of the interval with a fixed number of
-buckets (a map-side combined aggregation, so a hot group is split across all
-tasks), keeps the bucket where the rank falls, and stops once the bucket
-holds a single distinct value or few enough rows to rank them directly.
-Only the small per-target interval table is carried from round to round.
+A single group may hold a third of all rows, so it can't be sorted inside one task.
+For exact quantiles all rows are sorted together, once, dealt to tasks by ranges of
+group and value.  Each row's place in this order is kept, and how many rows of each
+group lie in each range tells at which places its quantiles stand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.session import workspace
+from farebox.sources.materialized import written
 
-HISTOGRAM_BUCKETS = 1024          # fewest buckets per interval and round
-MAX_HISTOGRAM_BUCKETS = 65_536     # most buckets per interval and round
-HISTOGRAM_BUDGET = 1 << 22         # bound on histogram rows per round, over all intervals
-DIRECT_RANK_ROWS = 65_536          # an interval this small is ranked directly
-BROADCAST_TARGET_ROWS = 1_000_000
-MAX_ROUNDS = 80
+PLACE_BITS = 33  # of a place, the bits that number the rows of one range
 
 
-def _maybe_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_TARGET_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its counted size is within ``limit`` rows."""
-    return F.broadcast(df) if rows <= limit else df
+def in_order(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """``group_cols`` and ``value_col`` of the rows with a value, sorted, with each row's ``_place`` in this order.
 
-
-def exact_rank_values(data: DataFrame, group_cols: Sequence[str], value_col: str, targets: DataFrame,
-                      buckets: int | None = None, direct_rows: int | None = None) -> DataFrame:
-    """The value at 1-based rank ``k`` of every group, for each row of ``targets``.
-
-    ``data`` holds ``group_cols`` and a non-null, non-NaN ``value_col``;
-    ``targets`` holds ``group_cols``, ``k``, the group's ``lo``/``hi`` (its
-    minimum and maximum) and ``rows`` (its size).  Returns ``group_cols``,
-    ``k`` and ``value``.
+    Nulls and NaN are left out.  Equal values may lie in several ranges, so that a
+    value that very many rows share doesn't fill one task.
     """
-    workspace(data.sparkSession)
-    direct_rows = DIRECT_RANK_ROWS if direct_rows is None else direct_rows
-    g = list(group_cols)
-    v = F.col(value_col)
-    # ``rows`` is the number of values inside [lo, hi]; a group small enough is ranked directly.
-    state = (targets.select(*g, F.col("k").cast("long"), F.col("lo").cast("double"), F.col("hi").cast("double"),
-                            F.col("rows").cast("long"))
-                    .withColumn("below", F.lit(0).cast("long"))
-                    .checkpoint())
-    settled_c = F.col("lo") == F.col("hi")
-    small_c = ~settled_c & (F.col("rows") <= direct_rows)
-    open_c = ~settled_c & (F.col("rows") > direct_rows)
-    done_parts = []
-    for _ in range(MAX_ROUNDS):
-        counts = state.agg(F.count(F.when(small_c, 1)).alias("small"), F.count(F.when(open_c, 1)).alias("open")).first()
-        done_parts.append(state.filter(settled_c).select(*g, "k", F.col("lo").alias("value")))
-        if counts["small"]:
-            done_parts.append(_rank_directly(data, g, value_col, state.filter(small_c), counts["small"]))
-        if counts["open"] == 0:
-            break
-        open_ = state.filter(open_c)
-        intervals = open_.select(*g, "lo", "hi").distinct()
-        per = buckets or max(HISTOGRAM_BUCKETS, min(MAX_HISTOGRAM_BUCKETS, HISTOGRAM_BUDGET // counts["open"]))
-        hits = (data.join(_maybe_broadcast(intervals, counts["open"]), g)
-                    .filter((v >= F.col("lo")) & (v <= F.col("hi"))))
-        width = F.col("hi") - F.col("lo")
-        bucket = F.least(F.floor((v - F.col("lo")) / width * F.lit(float(per))), F.lit(per - 1)).cast("int")
-        hist = (hits.groupBy(*g, "lo", "hi", bucket.alias("b"))
-                    .agg(F.count(F.lit(1)).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax")))
-        joined = open_.drop("rows").join(hist, [*g, "lo", "hi"])
-        w = Window.partitionBy(*g, "k").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cum = joined.withColumn("cum", F.sum("cnt").over(w))
-        chosen = cum.filter((F.col("below") + F.col("cum") - F.col("cnt") < F.col("k")) &
-                            (F.col("k") <= F.col("below") + F.col("cum")))
-        state = chosen.select(*g, "k", F.col("bmin").alias("lo"), F.col("bmax").alias("hi"),
-                              F.col("cnt").alias("rows"),
-                              (F.col("below") + F.col("cum") - F.col("cnt")).alias("below")).checkpoint()
-    else:
-        raise RuntimeError("rank selection did not converge")
-    out = done_parts[0]
-    for part in done_parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _rank_directly(data: DataFrame, g: list[str], value_col: str, small: DataFrame, n_small: int) -> DataFrame:
-    """Rank the few values left in each target's interval and pick the wanted one."""
-    cand = (data.join(_maybe_broadcast(small, n_small), g)
-                .filter((F.col(value_col) >= F.col("lo")) & (F.col(value_col) <= F.col("hi"))))
-    w = Window.partitionBy(*g, "k").orderBy(value_col)
-    ranked = cand.withColumn("_r", F.row_number().over(w))
-    return (ranked.filter(F.col("_r") == F.col("k") - F.col("below"))
-                  .select(*g, "k", F.col(value_col).alias("value")))
-
-
-def quantile_input(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
-    """The narrow input of the quantile operators: group columns and a non-null, non-NaN double value."""
+    workspace(df.sparkSession)
     v = F.col(value_col)
-    return df.select(*group_cols, v.cast("double").alias(value_col)).filter(v.isNotNull() & ~F.isnan(v))
+    rows = df.select(*group_cols, v.cast("double").alias(value_col)).filter(v.isNotNull() & ~F.isnan(v))
+    dealt = rows.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(*group_cols, value_col, "_tie")
+    # The place is the number of the range and, below it, that of the row.
+    places = dealt.sortWithinPartitions(*group_cols, value_col).select(
+        *group_cols, value_col, F.monotonically_increasing_id().alias("_place"))
+    return places.checkpoint()
 
 
-def hazen_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float] = (0.25, 0.5, 0.75), names: Sequence[str] | None = None,
-                    prepared: bool = False) -> DataFrame:
-    """Exact quantiles per group by Hazen's rule, with the group's n, min and max.
+def hazen_quantiles(ordered: DataFrame, group_cols: Sequence[str], value_col: str,
+                    probs: Sequence[float] = (0.25, 0.5, 0.75), names: Sequence[str] | None = None) -> DataFrame:
+    """Exact quantiles per group of :func:`in_order` rows by Hazen's rule, with the group's n, min and max.
 
     With a group's n values sorted as x1..xn and h = n*p + 0.5 clamped to
     [1, n], the p-quantile is x_floor(h) + (h - floor(h)) * (x_ceil(h) - x_floor(h)).
-    Nulls and NaN are left out.  Output: ``group_cols``, ``n``, ``min``,
-    ``max`` and one column per probability, named by ``names``.  With
-    ``prepared`` the caller passes :func:`quantile_input` rows it has
-    persisted itself; otherwise they are prepared and persisted here.
+    Output: ``group_cols``, ``n``, ``min``, ``max`` and one column per probability,
+    named by ``names``.
     """
-    if prepared:
-        return _hazen(df, list(group_cols), value_col, probs, names)
-    data = quantile_input(df, group_cols, value_col).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _hazen(data, list(group_cols), value_col, probs, names)
-    finally:
-        data.unpersist()
-
-
-def _hazen(data: DataFrame, g: list[str], value_col: str, probs, names) -> DataFrame:
+    g, v = list(group_cols), F.col(value_col)
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
-    v = F.col(value_col)
-    workspace(data.sparkSession)
-    stats = (data.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"))
-                 .checkpoint())
-    hs = [F.least(F.greatest(F.col("n") * F.lit(p) + F.lit(0.5), F.lit(1.0)), F.col("n").cast("double"))
-          for p in probs]
-    with_h = stats.select("*", *[h.alias(f"_h{i}") for i, h in enumerate(hs)])
-    ks = F.array_distinct(F.array(*[c for i in range(len(probs))
-                                     for c in (F.floor(f"_h{i}"), F.ceil(f"_h{i}"))]))
-    targets = with_h.select(*g, F.explode(ks).alias("k"), F.col("min").alias("lo"), F.col("max").alias("hi"),
-                            F.col("n").alias("rows"))
-    values = exact_rank_values(data, g, value_col, targets)
-    by_group = values.groupBy(*g).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("k"), F.col("value")))).alias("_at"))
-    joined = with_h.join(by_group, g)
-    cols = []
-    for i, name in enumerate(names):
-        h = F.col(f"_h{i}")
-        lo = F.element_at("_at", F.floor(h).cast("long"))
-        hi = F.element_at("_at", F.ceil(h).cast("long"))
-        cols.append((lo + (h - F.floor(h)) * (hi - lo)).alias(name))
-    return joined.select(*g, "n", "min", "max", *cols).checkpoint()
+    ranges = ordered.groupBy(*g, F.shiftright("_place", PLACE_BITS).alias("_range")).agg(
+        F.count("*").alias("_rows"), F.min("_place").alias("_first"), F.min(v).alias("_min"), F.max(v).alias("_max"))
+    group = Window.partitionBy(*g)
+    before = F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")
+    ranges = ranges.select("*", before.alias("_before"), F.sum("_rows").over(group).alias("n"),
+                           F.min("_min").over(group).alias("min"), F.max("_max").over(group).alias("max"))
+    h = [F.least(F.greatest(F.col("n") * F.lit(p) + 0.5, F.lit(1.0)), F.col("n").cast("double")) for p in probs]
+    ranks = F.array_distinct(F.array(*[f(x) for x in h for f in (F.floor, F.ceil)]))
+    wanted = ranges.withColumn("_rank", F.explode(ranks)).filter(
+        (F.col("_rank") > F.col("_before")) & (F.col("_rank") <= F.col("_before") + F.col("_rows")))
+    place = F.col("_first") + F.col("_rank") - F.col("_before") - 1
+    # A few rows per group, written so that the planner knows how few.
+    wanted = written(wanted.select(*g, "n", "min", "max", "_rank", place.alias("_place")), "quantile-places")
+    found = ordered.select("_place", v.alias("_value")).join(wanted, "_place")
+    groups = found.groupBy(*g, "n", "min", "max").agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_value"))).alias("_at"))
+
+    def quantile(x):
+        low, high = F.element_at("_at", F.floor(x)), F.element_at("_at", F.ceil(x))
+        return low + (x - F.floor(x)) * (high - low)
+
+    return groups.select(*g, "n", "min", "max", *[quantile(x).alias(name) for x, name in zip(h, names)])
 
 
 def approx_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,

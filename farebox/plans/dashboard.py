@@ -9,7 +9,6 @@ under ``root``.  Sums and means skip nulls.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +16,11 @@ from farebox.functions.dates import day_type, month_label
 from farebox.functions.formatting import billions_text, count_text, day_text, millions_text, mode_text
 from farebox.functions.numbers import percent_of
 from farebox.operators import cleaning
-from farebox.operators.quantiles import approx_quantiles, hazen_quantiles, quantile_input
+from farebox.operators.quantiles import approx_quantiles, hazen_quantiles, in_order
 from farebox.operators.ranking import top_row
 from farebox.operators.reshape import month_matrix
 from farebox.plans.stations import CLEAN_ROWS_SQL, clean_rows
-from farebox.session import workspace
+from farebox.sources.materialized import written
 
 ROW_COLUMNS = ("record_id", "station_id", "operator_id", "date", "year", "transport_type", "ridership")
 WHISKER_SPAN = 1.5
@@ -65,18 +64,14 @@ def weekday_weekend_avg(rows: DataFrame) -> DataFrame:
 def box_stats(rows: DataFrame, group_cols=("transport_type",), with_outliers: bool = False) -> DataFrame:
     """Exact box-plot statistics per group: n, min, Hazen quartiles, max and whiskers.
 
-    Whiskers are the most extreme values within 1.5 IQR of the box.  The
-    narrow (group, value) input is kept for the quantile rounds and the
-    whisker pass, which also counts the outliers (a value is outside the
-    whiskers exactly when it is outside the fences) when ``with_outliers``.
+    Whiskers are the most extreme values within 1.5 IQR of the box.  With
+    ``with_outliers`` the values outside of them are counted too (a value is outside
+    the whiskers exactly when it is outside the fences).
     """
     g = list(group_cols)
-    data = quantile_input(rows, g, "ridership").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        q = hazen_quantiles(data, g, "ridership", names=("q1", "median", "q3"), prepared=True)
-        return _with_whiskers(data, g, q, with_outliers).checkpoint()
-    finally:
-        data.unpersist()
+    ordered = in_order(rows, g, "ridership")
+    quartiles = written(hazen_quantiles(ordered, g, "ridership", names=("q1", "median", "q3")), "quartiles")
+    return written(_with_whiskers(ordered, g, quartiles, with_outliers), "box-stats")
 
 
 def _fences(q: DataFrame) -> DataFrame:
@@ -85,29 +80,10 @@ def _fences(q: DataFrame) -> DataFrame:
             .withColumn("_hi_fence", F.col("q3") + F.lit(WHISKER_SPAN) * iqr)
 
 
-BROADCAST_GROUP_ROWS = 1_000_000
-
-
-def bounded_broadcast(per_group: DataFrame, limit: int = BROADCAST_GROUP_ROWS, rows: int | None = None) -> DataFrame:
-    """Mark a one-row-per-group table for broadcast when its counted size is within ``limit``.
-
-    ``rows`` is its row count when the caller already knows it; otherwise
-    the table is checkpointed and counted.  Past the limit the join is left
-    to the planner (shuffle join, with adaptive execution splitting a
-    skewed key).
-    """
-    if rows is None:
-        workspace(per_group.sparkSession)
-        per_group = per_group.checkpoint()
-        rows = per_group.count()
-    return F.broadcast(per_group) if rows <= limit else per_group
-
-
 def _with_whiskers(data: DataFrame, g: list[str], q: DataFrame, with_outliers: bool = False) -> DataFrame:
-    # ``q`` is checkpointed, one row per group: counting it is cheap.
     fences = _fences(q)
     v = F.col("ridership")
-    joined = data.join(bounded_broadcast(fences.select(*g, "_lo_fence", "_hi_fence"), rows=q.count()), g)
+    joined = data.join(fences.select(*g, "_lo_fence", "_hi_fence"), g)
     outside = (v < F.col("_lo_fence")) | (v > F.col("_hi_fence"))
     whiskers = joined.groupBy(*g).agg(
         F.min(F.when(v >= F.col("_lo_fence"), v)).alias("lower_whisker"),
@@ -121,8 +97,7 @@ def box_outliers(rows: DataFrame, stats: DataFrame | None = None, group_cols=("t
     """Rows strictly outside their group's whiskers."""
     g = list(group_cols)
     stats = stats if stats is not None else box_stats(rows, g)
-    w = bounded_broadcast(stats.select(*g, "lower_whisker", "upper_whisker"))
-    out = rows.join(w, g).filter((F.col("ridership") < F.col("lower_whisker")) |
+    out = rows.join(stats.select(*g, "lower_whisker", "upper_whisker"), g).filter((F.col("ridership") < F.col("lower_whisker")) |
                                  (F.col("ridership") > F.col("upper_whisker")))
     return out.drop("lower_whisker", "upper_whisker")
 
@@ -252,10 +227,10 @@ def approx_box_stats(rows: DataFrame, group_cols=("transport_type",), accuracy:
 def approx_box_outliers(rows: DataFrame, group_cols=("transport_type",), accuracy: int = 10_000) -> DataFrame:
     """Rows per group strictly outside fences drawn from approximate quartiles."""
     g = list(group_cols)
-    fences = _fences(approx_box_stats(rows, g, accuracy))
+    fences = _fences(written(approx_box_stats(rows, g, accuracy), "quartiles"))
     r = F.col("ridership").cast("double")
     joined = rows.select(*g, r.alias("_v")).filter(F.col("_v").isNotNull()).join(
-        bounded_broadcast(fences.select(*g, "n", "_lo_fence", "_hi_fence")), g)
+        fences.select(*g, "n", "_lo_fence", "_hi_fence"), g)
     return joined.groupBy(*g, "n").agg(
         F.count(F.when((F.col("_v") < F.col("_lo_fence")) | (F.col("_v") > F.col("_hi_fence")), 1)).alias("outliers"))
 

@@ -116,6 +116,24 @@ def normalize_mode_text(entries: DataFrame) -> DataFrame:
                    .select("raw_text", normalize_mode("raw_text").alias("transport_type"), "rows"))
 
 
+def match_misspelt_modes(entries: DataFrame, types: DataFrame) -> DataFrame:
+    """For each mode that ``types`` doesn't have, the known mode that its spelling most likely means.
+
+    A mode is proposed if it alone has the smallest edit distance, and that is at most 2
+    and less than half of the spelling's length.  Only distinct spellings are compared;
+    the known modes are a dimension of a few names.
+    """
+    known = [x[0] for x in types.select("transport_type").dropna().distinct().collect()]
+    unknown = (normalize_mode_text(entries).filter(~F.col("transport_type").isin(known))
+               .groupBy("transport_type").agg(F.sum("rows").alias("rows")))
+    near = F.array(*[F.struct(F.levenshtein("transport_type", F.lit(x)).alias("distance"), F.lit(x).alias("mode")) for x in known])
+    distance = F.array_min(F.transform("near", lambda x: x["distance"]))
+    nearest = F.filter("near", lambda x: x["distance"] == F.col("distance"))
+    close = (F.size(nearest) == 1) & (F.col("distance") <= 2) & (F.col("distance") * 2 < F.length("transport_type"))
+    return unknown.withColumn("near", near).withColumn("distance", distance).select(
+        "transport_type", "rows", "distance", F.when(close, nearest[0]["mode"]).alias("proposal"))
+
+
 # ---------------------------------------------------------------- jobs over stored tables
 
 def clean_station_entries_job(spark: SparkSession, root: str) -> DataFrame:
@@ -143,6 +161,10 @@ def normalize_mode_text_job(spark: SparkSession, root: str) -> DataFrame:
     return normalize_mode_text(tables.station_entries(spark, root))
 
 
+def match_misspelt_modes_job(spark: SparkSession, root: str) -> DataFrame:
+    return match_misspelt_modes(tables.station_entries(spark, root), tables.read_table(spark, root, tables.TRANSPORT_TYPES))
+
+
 def orphan_station_entries_job(spark: SparkSession, root: str) -> DataFrame:
     return orphan_station_entries(tables.station_entries(spark, root),
                                   tables.read_table(spark, root, tables.STATIONS))
@@ -185,6 +207,19 @@ SELECT transport_type AS raw_text, lower(trim(transport_type, {WHITESPACE_SQL}))
        count(*)::BIGINT AS rows
 FROM station_entries WHERE transport_type IS NOT NULL GROUP BY 1"""
 
+MATCH_MISSPELT_MODES_SQL = f"""
+WITH _u AS (
+  SELECT lower(trim(transport_type, {WHITESPACE_SQL})) AS mode, count(*)::BIGINT AS rows
+  FROM station_entries WHERE transport_type IS NOT NULL GROUP BY 1
+  HAVING mode NOT IN (SELECT transport_type FROM transport_types)
+),
+_d AS (SELECT mode, rows, t.transport_type AS known, levenshtein(mode, t.transport_type) AS d FROM _u, transport_types t),
+_m AS (SELECT mode, rows, min(d) AS distance FROM _d GROUP BY ALL)
+SELECT mode AS transport_type, rows, distance::INTEGER AS distance,
+       CASE WHEN distance <= 2 AND distance * 2 < length(mode)
+            THEN (SELECT CASE WHEN count(*) = 1 THEN min(known) END FROM _d WHERE _d.mode = _m.mode AND d = distance) END AS proposal
+FROM _m"""
+
 ORPHAN_STATION_ENTRIES_SQL = _DISTINCT_ENTRIES_SQL + """
 SELECT station_id, count(*)::BIGINT AS rows, min(date) AS first_date, max(date) AS last_date,
        count(DISTINCT operator_id)::BIGINT AS operators

@@ -20,6 +20,7 @@ WIDE_FIELDS = ("date", "subways_total_estimated_ridership", "buses_total_estimat
 TERMINAL_FIELDS = ("date", "whitehall_terminal", "stgeorge_terminal")
 LANDING_META = ("_pos", "operator_id", "fetched_at")
 FERRY = "ferry"
+REPAIRED_BUS_FIELD = "buses_total_estimated_ridership"
 
 WIDE_LANDED_SCHEMA = StructType([
     StructField("_pos", LongType()), StructField("operator_id", LongType()),
@@ -101,6 +102,19 @@ def read_wide_json(spark: SparkSession, path: str, arrays: bool = False) -> Data
     return land_wide_feed(m.select(*[F.col("m")[f].alias(f) for f in fields]))
 
 
+def read_renamed_wide_json(spark: SparkSession, path: str) -> DataFrame:
+    """Land wide feed records (JSON lines) with the bus count under its repaired name.
+
+    The upstream misspelt the field's name and may send either name; the repaired one
+    counts if a record has both.  All values stay as the record's own text.
+    """
+    m = F.col("m")
+    texts = [m[x].alias(x) for x in ("date", "subways_total_estimated_ridership")]
+    bus = F.coalesce(m[REPAIRED_BUS_FIELD], m["buses_total_estimated_ridersip"]).alias(REPAIRED_BUS_FIELD)
+    ids = [m[x].cast("long").alias(x) for x in ("_pos", "operator_id")]
+    return read_json_records(spark, path).select(*ids, *texts, bus)
+
+
 def read_terminal_csv(spark: SparkSession, path: str) -> DataFrame:
     """Land a terminal feed stored as headered CSV; every field is read as text.
 
@@ -117,6 +131,6 @@ def read_terminal_csv(spark: SparkSession, path: str) -> DataFrame:
 
 __all__ = [
     "FERRY", "LANDING_META", "TERMINAL_FIELDS", "TERMINAL_LANDED_SCHEMA", "WIDE_FIELDS", "WIDE_LANDED_SCHEMA",
-    "land_terminal_feed", "land_wide_feed", "normalize_field_name", "read_json_arrays", "read_json_records", "read_terminal_csv",
-    "read_wide_json", "with_normalized_names",
+    "land_terminal_feed", "land_wide_feed", "normalize_field_name", "read_json_arrays", "read_json_records", "read_renamed_wide_json",
+    "read_terminal_csv", "read_wide_json", "with_normalized_names",
 ]

@@ -20,7 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.session import workspace
+from farebox.session import new_run_folder, workspace
 
 
 def _fs(spark: SparkSession, path: str):
@@ -66,3 +66,10 @@ def materialized(spark: SparkSession, name: str, inputs: Sequence[str], version:
     fs, marker = _fs(spark, f"{base}/_published/{build_id}")
     fs.create(marker, False).close()
     return _published(spark, base) or folder
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder and read back: computed once, and of a size that the planner knows."""
+    out = new_run_folder(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)

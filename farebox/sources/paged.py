@@ -105,30 +105,38 @@ def parse_records(text: str, fmt: str) -> list[dict]:
 def _count_pages(fetcher: Callable[[str], str], page_size: int):
     def run(batches):
         for pdf in batches:
-            totals = []
-            for url in pdf["url"]:
-                body = json.loads(fetcher(count_url(url)))
-                totals.append(int(next(iter(body[0].values()))) if body else 0)
+            totals = [count_records(fetcher, url) for url in pdf["url"]]
             pdf = pdf.assign(total=totals)
             yield pdf.assign(pages=[math.ceil(t / page_size) for t in totals])
     return run
 
 
+def fetch_records(fetcher: Callable[[str], str], address: str, fmt: str, start: int, end: int) -> list[dict]:
+    """The records from position ``start`` (counted from 0) up to ``end`` of one feed; fails if any is missing."""
+    url = resource_url(address, fmt)
+    records: list[dict] = []
+    while missing := end - start - len(records):
+        page = parse_records(fetcher(page_url(url, start + len(records), missing)), fmt)
+        if not 0 < len(page) <= missing:
+            raise ValueError(f"{url} sent {len(page)} records from {start + len(records)} on, of {end}")
+        records += page
+    return records
+
+
+def count_records(fetcher: Callable[[str], str], address: str) -> int:
+    """How many records a feed has by now."""
+    body = json.loads(fetcher(count_url(address)))
+    return int(next(iter(body[0].values()))) if body else 0
+
+
 def _fetch_pages(fetcher: Callable[[str], str], page_size: int):
     def run(batches):
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                url = resource_url(row.url, row.format)
                 fetched = pd.Timestamp.now(tz="UTC")
-                records: list[dict] = []
-                while missing := min(page_size, row.total - row.offset) - len(records):
-                    start = row.offset + len(records)
-                    page = parse_records(fetcher(page_url(url, start, missing)), row.format)
-                    if not 0 < len(page) <= missing:
-                        raise ValueError(f"{url} sent {len(page)} records from {start} on, of {row.total}")
-                    records += page
-                for i, rec in enumerate(records):
+                end = min(row.offset + page_size, row.total)
+                for i, rec in enumerate(fetch_records(fetcher, row.url, row.format, row.offset, end)):
                     out.append((row.operator_id, row.feed, row.offset + i + 1, json.dumps(rec), fetched))
             yield pd.DataFrame(out, columns=["operator_id", "feed", "position", "record", "fetched_at"])
     return run

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans.feeds import union_feeds
 from farebox.sources import feeds
+from farebox.sources.following import FeedSource, endpoint_list
+from farebox.sources.paged import DEFAULT_PAGE_SIZE
 
 
 def read_feed_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,3 +35,18 @@ def land_feeds_to(stream: DataFrame, out: str, checkpoint: str, every: str | Non
     from farebox.streaming.stations import start
 
     return start(stream.writeStream.format("parquet").option("path", out), checkpoint, every)
+
+
+def follow_feed_services(endpoints: DataFrame, out: str, checkpoint: str, every: str | None = None,
+                         source: type[FeedSource] = FeedSource, page_size: int = DEFAULT_PAGE_SIZE):
+    """Land new records of paged feed services into the Parquet folder ``out``, each once.
+
+    ``endpoints`` are those of :func:`farebox.sources.paged.feed_endpoints`.  The checkpoint
+    remembers how many records of each feed have landed (see :func:`farebox.streaming.stations.start`).
+    """
+    from farebox.streaming.stations import start
+
+    spark = endpoints.sparkSession
+    spark.dataSource.register(source)
+    stream = spark.readStream.format(source.name()).option("endpoints", endpoint_list(endpoints)).option("pageSize", page_size).load()
+    return start(stream.writeStream.format("parquet").option("path", out), checkpoint, every)

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.operators import quantiles as qmod
 from farebox.plans import dashboard
@@ -36,21 +37,26 @@ def test_box_fixture_cases(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_exact_quantiles_match_brute_force_through_many_rounds(spark, monkeypatch, seed):
-    # Small thresholds force several narrowing rounds even on a few thousand rows.
-    monkeypatch.setattr(qmod, "DIRECT_RANK_ROWS", 5)
-    monkeypatch.setattr(qmod, "HISTOGRAM_BUCKETS", 4)
-    monkeypatch.setattr(qmod, "MAX_HISTOGRAM_BUCKETS", 4)
+@pytest.mark.parametrize("merged", ["true", "false"])
+def test_exact_quantiles_match_brute_force(spark, seed, merged):
+    # Unless small ranges are merged, each group and the value that very many rows share lie in several.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
     rng = np.random.default_rng(seed)
     groups = {
         "hot": list(rng.integers(0, 50, 3000)) + [1e9, -7.5],      # many ties and far outliers
+        "same": [5.0] * 4000 + [6.0],
         "wide": list(rng.normal(0, 1e6, 500)),
         "one": [42.0],
         "two": [1.0, 1.0000000000000002],                          # adjacent doubles
         "neg": list(-rng.exponential(10, 97)),
     }
+    ordered = qmod.in_order(frame(spark, groups), ["transport_type"], "ridership")
+    if merged == "false":
+        ranges = ordered.filter("transport_type = 'same'").select(F.shiftright("_place", qmod.PLACE_BITS)).distinct()
+        assert ranges.count() > 1
     got = {r.transport_type: r for r in qmod.hazen_quantiles(
-        frame(spark, groups), ["transport_type"], "ridership", names=("q1", "median", "q3")).collect()}
+        ordered, ["transport_type"], "ridership", names=("q1", "median", "q3")).collect()}
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     for g, vs in groups.items():
         for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
             assert math.isclose(getattr(got[g], name), hazen(vs, p), rel_tol=1e-12, abs_tol=1e-12), (g, name)
