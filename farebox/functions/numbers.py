@@ -15,9 +15,10 @@ def _c(col) -> Column:
 
 
 def to_number_lenient(col) -> Column:
-    """Text to double; null and text that is not a plain number give null."""
+    """Text to double; null, text that is not a plain number and numbers too large for a double give null."""
     text = _c(col).cast("string")
-    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def to_number_strict(col, what: str = "count") -> Column:

@@ -226,6 +226,43 @@ def _load_daily(wh: Warehouse, incoming: DataFrame, modes: DataFrame | None, lab
                      yearly_folder=yearly_folder, types_folder=types_folder, label=label, **counts)
 
 
+def revised_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming values that ``stored`` lacks or has otherwise: change ('added' or 'revised'), old and new value."""
+    old = stored.select(*DAILY_KEY, F.struct("ridership").alias("_old"))
+    both = incoming.select(*DAILY_KEY, "ridership").join(old, list(DAILY_KEY), "left")
+    changed = F.col("_old").isNull() | ~F.col("_old.ridership").eqNullSafe(F.col("ridership"))
+    return both.filter(changed).select(
+        *DAILY_KEY, F.when(F.col("_old").isNull(), "added").otherwise("revised").alias("change"),
+        F.col("_old.ridership").alias("old_ridership"), F.col("ridership").alias("new_ridership"))
+
+
+def merge_revisions(wh: Warehouse, incoming: DataFrame) -> DataFrame:
+    """Let the stored daily table take over every value of ``incoming`` (the daily key and ridership); returns the change log.
+
+    Stored keys that ``incoming`` lacks stay.  The new daily table, the yearly totals with
+    those of the changed groups refreshed, and the log are written first; then one ledger
+    row shows them to readers together.  The same input again changes nothing.
+    """
+    state = wh.latest()
+    stored, log_folder = wh.daily(state), wh.new_folder("changes")
+    tables.write_parquet(revised_rows(incoming, stored), log_folder)
+    changes = wh.spark.read.parquet(log_folder)
+    if changes.isEmpty():
+        return changes
+    new = changes.select(*DAILY_KEY, F.col("new_ridership").alias("ridership"), F.year("date").alias("year"))
+    folder = wh.write_daily(stored.join(new.select(*DAILY_KEY), list(DAILY_KEY), "left_anti").unionByName(new))
+    daily = wh.daily({"daily_folders": [folder]})
+    groups = new.select(*YEARLY_KEY).distinct()
+    yearly = upsert_totals(yearly_totals(daily.join(groups, list(YEARLY_KEY), "left_semi")), wh.yearly(state))
+    yearly_folder = wh.write_small(yearly, "yearly", YEARLY_SCHEMA)
+    types_folder = wh.write_small(upsert_modes(wh.transport_types(state), new), "transport_types", TYPES_SCHEMA)
+    fp = table_fingerprint(daily).first()
+    wh.commit(decision="revisions", fingerprint=fp["fingerprint"], row_count=fp["row_count"], daily_folders=[folder],
+              yearly_folder=yearly_folder, types_folder=types_folder, rows_added=changes.filter("change = 'added'").count(),
+              label="revisions", **_counts(wh, yearly_folder, types_folder))
+    return changes
+
+
 def add_totals(old: DataFrame, delta: DataFrame, key=YEARLY_KEY) -> DataFrame:
     """Yearly totals after adding rows whose sums per group are ``delta``.
 
@@ -280,7 +317,7 @@ def stored_daily(spark: SparkSession, root: str) -> DataFrame:
     return tables.daily_ridership(spark, root)
 
 
-def _warehouse_from_tables(spark: SparkSession, root: str, purpose: str) -> Warehouse:
+def stored_warehouse(spark: SparkSession, root: str, purpose: str) -> Warehouse:
     """A new warehouse that starts from the stored daily table and mode dimension found under ``root``."""
     wh = Warehouse(spark, new_run_folder(spark, purpose))
     take_over(wh, tables.table_path(root, tables.DAILY_RIDERSHIP), tables.read_table(spark, root, tables.TRANSPORT_TYPES))
@@ -311,35 +348,35 @@ def incremental_delta_job(spark: SparkSession, root: str) -> DataFrame:
 
 def insert_new_daily_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Append the strict feed rows whose key is not stored; returns the daily table after it."""
-    wh = _warehouse_from_tables(spark, root, "insert-new-daily")
+    wh = stored_warehouse(spark, root, "insert-new-daily")
     state = load_daily(wh, strict_incoming(spark, root), force="incremental", label="insert")
     return wh.daily(state)
 
 
 def full_reload_daily_job(spark: SparkSession, root: str) -> DataFrame:
     """Replace the daily table with the strict feed rows; returns the new daily table."""
-    wh = _warehouse_from_tables(spark, root, "full-reload")
+    wh = stored_warehouse(spark, root, "full-reload")
     state = load_daily(wh, strict_incoming(spark, root), force="full", label="reload")
     return wh.daily(state)
 
 
 def load_daily_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """Load the strict feed rows against the stored table with change detection."""
-    wh = _warehouse_from_tables(spark, root, "load-daily")
+    wh = stored_warehouse(spark, root, "load-daily")
     state = load_daily(wh, strict_incoming(spark, root), label="load")
     return wh.daily(state)
 
 
 def table_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the three tables after loading the strict feed rows."""
-    wh = _warehouse_from_tables(spark, root, "load-counts")
+    wh = stored_warehouse(spark, root, "load-counts")
     state = load_daily(wh, strict_incoming(spark, root), label="load")
     return table_counts(wh, state)
 
 
 def refresh_all_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the tables from the lenient feed rows, replacing what was stored."""
-    wh = _warehouse_from_tables(spark, root, "refresh")
+    wh = stored_warehouse(spark, root, "refresh")
     state = load_daily(wh, lenient_incoming(spark, root), force="full", label="refresh")
     return wh.daily(state)
 

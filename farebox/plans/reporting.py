@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import day_of, is_late, parse_feed_timestamp
-from farebox.functions.numbers import percent_of
+from farebox.functions.numbers import percent_of, round_half_up
 from farebox.plans import feeds as feed_plans
+from farebox.plans import loading
 from farebox.plans.stations import CLEAN_ROWS_SQL, FIRST_DAY, LAST_DAY, clean_rows
 from farebox.session import new_run_folder
 from farebox.sources import tables
@@ -100,6 +101,13 @@ def feed_value_history_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def merge_feed_revisions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the stored daily table up to the feeds' latest values; returns the log of changes."""
+    history = feed_value_history(feed_plans.wide_feed(spark, root), feed_plans.terminal_feed(spark, root))
+    latest = history.filter("valid_to is null").withColumn("ridership", round_half_up("ridership"))
+    return loading.merge_revisions(loading.stored_warehouse(spark, root, "revisions"), latest)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same reports
 
 LATE_REPORT_IMPACT_SQL = CLEAN_ROWS_SQL + """
@@ -155,3 +163,14 @@ _changed AS (
 SELECT operator_id, date, transport_type, row_number() OVER w AS version, ridership, fetched_at AS valid_from,
        lead(fetched_at) OVER w AS valid_to
 FROM _changed WINDOW w AS (PARTITION BY operator_id, date, transport_type ORDER BY fetched_at)"""
+
+
+MERGE_FEED_REVISIONS_SQL = f"""
+WITH _latest AS (
+  SELECT operator_id, date, transport_type, round(ridership::DECIMAL(38,8), 2)::DECIMAL(12,2) AS ridership
+  FROM ({FEED_VALUE_HISTORY_SQL}) WHERE valid_to IS NULL
+)
+SELECT n.operator_id, n.date, n.transport_type, CASE WHEN o.operator_id IS NULL THEN 'added' ELSE 'revised' END AS change,
+       o.ridership AS old_ridership, n.ridership AS new_ridership
+FROM _latest n LEFT JOIN daily_ridership o USING (operator_id, date, transport_type)
+WHERE o.operator_id IS NULL OR o.ridership IS DISTINCT FROM n.ridership"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 TRANSPORT_TYPES = "transport_types"
 OPERATORS = "operators"
@@ -41,7 +42,7 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
     return df
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A Parquet table of ``schema``, empty where nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)

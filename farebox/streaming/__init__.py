@@ -2,11 +2,8 @@
 
 Every job checkpoints its progress, so a restart neither loses nor repeats
 rows, and runs with an ``availableNow`` trigger when asked to catch up and
-stop, or keeps running on a processing-time trigger.  Jobs that merge
-reports by key write each micro-batch's winners to a new folder under the
-batch's epoch; nothing is overwritten or removed.  Readers resolve the
-winner per key over all folders (a batch run twice writes the same rows
-twice, which cannot change a winner), logs and rollups read one attempt
-per epoch, and :func:`farebox.streaming.keyed.KeyedTable.compact` rewrites
-the table into one folder.
+stop, or keeps running on a processing-time trigger.  The station-day table is
+the table of all valid reports, of which reading picks one per station and day.
+A batch that is run again appends its reports a second time, which cannot
+change the pick, so restarts and batch boundaries never change a result.
 """

@@ -22,33 +22,33 @@ def _entries(spark: SparkSession, root: str, max_files_per_trigger=None) -> Data
 
 
 def stream_ingest_station_entries(spark: SparkSession, source: str, out: str, max_files_per_trigger=None) -> DataFrame:
-    """Stream the station feed at ``source`` into the clean station-day table under ``out``."""
+    """Stream the station feed at ``source`` into the clean station-day table under ``out``, and the rest into a quarantine."""
     job = st.StationDayStream(spark, out, keep="earliest")
     job.run(st.read_station_stream(spark, source, max_files_per_trigger))
-    return spark.read.parquet(job.table.compact(f"{out}/clean")).select(*st.CLEAN_SCHEMA.fieldNames())
+    st.quarantine_to(st.read_station_stream(spark, source, max_files_per_trigger), f"{out}/quarantine", f"{out}/_checkpoint_quarantine")
+    return job.read()
 
 
 def stream_upsert_station_daily(spark: SparkSession, source: str, out: str, max_files_per_trigger=None) -> DataFrame:
     """Stream the station feed into a station-day table where a later valid report wins."""
     job = st.StationDayStream(spark, out, keep="latest")
     job.run(st.read_station_stream(spark, source, max_files_per_trigger))
-    return job.table.read()
+    return job.read()
 
 
 def stream_yearly_rollup(spark: SparkSession, source: str, out: str, max_files_per_trigger=None) -> DataFrame:
     """Yearly totals per mode kept current after every batch of the latest-wins station-day table."""
-    job = st.StationDayStream(spark, out, keep="latest", rollups={"yearly": ["year", "transport_type"]})
+    job = st.StationDayStream(spark, out, keep="latest", totals=True)
     job.run(st.read_station_stream(spark, source, max_files_per_trigger))
-    return job.latest_rollup("yearly").select(F.col("year").cast("int"), "transport_type", "total_ridership")
+    return job.daily_totals().groupBy("year", "transport_type").agg(F.sum("total_ridership").alias("total_ridership"))
 
 
 def stream_daily_totals(spark: SparkSession, source: str, out: str, max_files_per_trigger=None,
                         after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Daily totals per mode of the earliest on-time valid report per station and day."""
-    job = st.StationDayStream(spark, out, keep="earliest",
-                              rollups={"daily": ["date", "transport_type"]}, only_on_time_days=after_days)
+    job = st.StationDayStream(spark, out, keep="earliest", totals=True, only_on_time_days=after_days)
     job.run(st.read_station_stream(spark, source, max_files_per_trigger))
-    return job.latest_rollup("daily").select("date", "transport_type", "total_ridership", "stations")
+    return job.daily_totals().select("date", "transport_type", "total_ridership", "stations")
 
 
 def stream_dedupe_entries(spark: SparkSession, source: str, out: str, max_files_per_trigger=None) -> DataFrame:

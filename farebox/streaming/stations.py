@@ -20,10 +20,10 @@ from farebox.functions.dates import is_late
 from farebox.functions.text import normalize_mode
 from farebox.operators.cleaning import first_per_key
 from farebox.plans.stations import (
-    CLEAN_COLUMNS, MAX_MODE_LENGTH, STATION_KEY, earliest_report_order, in_day_range, latest_report_order,
+    MAX_MODE_LENGTH, STATION_KEY, earliest_report_order, in_day_range, latest_report_order,
     valid_ridership,
 )
-from farebox.streaming.keyed import BatchFolders, KeyedTable
+from farebox.sources import tables
 
 ENTRY_SCHEMA = StructType([
     StructField("record_id", LongType()), StructField("station_id", LongType()),
@@ -37,7 +37,10 @@ CLEAN_SCHEMA = StructType([
     StructField("transport_type", StringType()), StructField("ridership", DoubleType()),
     StructField("reported_at", TimestampType()),
 ])
-QUARANTINE_SCHEMA = StructType([*ENTRY_SCHEMA.fields, StructField("reason", StringType())])
+TOTALS_SCHEMA = StructType([
+    StructField("date", DateType()), StructField("transport_type", StringType()), StructField("total_ridership", DoubleType()),
+    StructField("stations", LongType()), StructField("batch", LongType()), StructField("year", IntegerType()),
+])
 ENTRY_COLUMNS = ENTRY_SCHEMA.fieldNames()
 
 
@@ -99,99 +102,60 @@ def start(writer, checkpoint: str, every: str | None = None):
 # ---------------------------------------------------------------- clean station-day table
 
 class StationDayStream:
-    """Merge the station stream into a station-day table keyed by (station_id, date).
-
-    ``keep='earliest'`` keeps the earliest valid report per key (the clean
-    rows); ``keep='latest'`` lets a later valid report replace the stored
-    one.  Invalid reports go to the quarantine as landed, with their reason.
-    ``rollups`` maps names to grouping columns; their riders and stations are kept
-    up to date after every batch, and a group that corrections leave empty goes.  Every
-    ``compact_every`` batches the table is compacted into a base that later
-    reads start from, so a batch's cost does not grow with the number of
-    batches before it.
+    """Keep a station-day table, one row per (station_id, date), current with the station stream.
+
+    ``keep='earliest'`` keeps the earliest valid report per key (the clean rows);
+    ``keep='latest'`` lets a later valid report replace it.  Each batch appends its
+    valid reports to one Parquet table, and reading it picks the report that counts.
+    With ``totals`` the riders per day and mode are then worked out again for the days
+    of the batch and appended under the batch's number; the last one of a day counts.
+
+    A batch that stopped anywhere is run again by Spark.  Then its rows are appended
+    twice, which changes neither result.
     """
 
-    def __init__(self, spark: SparkSession, out: str, keep: str = "earliest", rollups: dict | None = None,
-                 only_on_time_days: int | None = None, compact_every: int | None = 50):
+    def __init__(self, spark: SparkSession, out: str, keep: str = "earliest", totals: bool = False,
+                 only_on_time_days: int | None = None):
         self.spark = spark
         self.out = out.rstrip("/")
-        self.keep = keep
-        order = earliest_report_order() if keep == "earliest" else latest_report_order()
-        self.table = KeyedTable(spark, f"{self.out}/table", STATION_KEY, order, CLEAN_SCHEMA)
-        self.rejected = BatchFolders(spark, f"{self.out}/quarantine", QUARANTINE_SCHEMA)
-        self.rollups = {name: self._rollup_folders(name, columns) for name, columns in (rollups or {}).items()}
+        self.order = earliest_report_order() if keep == "earliest" else latest_report_order()
+        self.totals = totals
         self.only_on_time_days = only_on_time_days
-        self.compact_every = compact_every
 
-    def _rollup_folders(self, name: str, columns: list[str]) -> BatchFolders:
-        sums = [StructField("total_ridership", DoubleType()), StructField("stations", LongType())]
-        return BatchFolders(self.spark, f"{self.out}/rollups/{name}",
-                            StructType([*[CLEAN_SCHEMA[c] for c in columns], *sums]))
+    def _winners(self, reports: DataFrame) -> DataFrame:
+        return first_per_key(reports, STATION_KEY, self.order).select(*CLEAN_SCHEMA.fieldNames())
+
+    def _reports(self) -> DataFrame:
+        return tables.read_or_empty(self.spark, f"{self.out}/reports", CLEAN_SCHEMA)
 
-    def quarantine(self) -> DataFrame:
-        """Every invalid report as it landed, with its reason."""
-        return self.rejected.read().drop("epoch")
+    def read(self) -> DataFrame:
+        """The station-day table."""
+        return self._winners(self._reports())
 
-    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        checked = _with_reason(batch)
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        checked = _with_reason(batch).filter(F.col("reason").isNull())
         if self.only_on_time_days is not None:
             checked = checked.filter(~is_late("date", "reported_at", self.only_on_time_days))
-        checked = checked.persist()
+        winners = self._winners(_clean_shape(checked)).persist()
         try:
-            self.rejected.write(checked.filter(F.col("reason").isNotNull()), epoch_id)
-            good = _clean_shape(checked.filter(F.col("reason").isNull()))
-            winners = first_per_key(good, STATION_KEY, self.table.order)
-            if self.rollups:
-                self._update_rollups(winners, epoch_id)
-            self.table.write_epoch(winners, epoch_id)
-            if self.compact_every and (epoch_id + 1) % self.compact_every == 0:
-                self.table.compact_through(epoch_id)
+            self._append(winners, "reports")
+            if self.totals:
+                touched = winners.select("year", "date").distinct()
+                days = self._winners(self._reports().join(touched, ["year", "date"], "left_semi"))
+                self._append(days.groupBy("year", "date", "transport_type").agg(
+                    F.sum("ridership").alias("total_ridership"), F.count("*").alias("stations"),
+                    F.lit(batch_id).cast("long").alias("batch")), "totals")
         finally:
-            checked.unpersist()
-
-    def _update_rollups(self, winners: DataFrame, epoch_id: int) -> None:
-        """Add this batch's changes to each rollup: a replaced row leaves its group, the new one joins."""
-        # Only the stored rows of this batch's keys (and years) are resolved, not the whole table.
-        keys = winners.select(*STATION_KEY, "year")
-        earlier = self.table.all_rows(before_epoch=epoch_id).join(keys, [*STATION_KEY, "year"], "left_semi")
-        stored = first_per_key(earlier, STATION_KEY, self.table.order).select(*CLEAN_SCHEMA.fieldNames())
-        both = winners.alias("n").join(stored.alias("o"), list(STATION_KEY), "left")
-        # The batch winner replaces the stored row only when it comes first in the table's order.
-        cand = both.select(*STATION_KEY, F.struct(*[F.col(f"n.{c}").alias(c) for c in CLEAN_COLUMNS]).alias("new"),
-                           F.when(F.col("o.record_id").isNotNull(),
-                                  F.struct(*[F.col(f"o.{c}").alias(c) for c in CLEAN_COLUMNS])).alias("old"))
-        ahead = self._ahead(F.col("new"), F.col("old"))
-        changes = cand.filter(F.col("old").isNull() | ahead)
-        for folders in self.rollups.values():
-            columns = folders.schema.fieldNames()[:-2]
-            merged = (self._rollup_before(folders, epoch_id).unionByName(self._delta_rows(changes, columns))
-                      .groupBy(*columns)
-                      .agg(F.sum("total_ridership").alias("total_ridership"), F.sum("stations").alias("stations")))
-            folders.write(merged.filter(F.col("stations") > 0), epoch_id)
-
-    def _ahead(self, new, old):
-        if self.keep == "latest":
-            return (new["reported_at"] > old["reported_at"]) | (
-                (new["reported_at"] == old["reported_at"]) & (new["record_id"] > old["record_id"]))
-        return (new["reported_at"] < old["reported_at"]) | (
-            (new["reported_at"] == old["reported_at"]) & (new["record_id"] < old["record_id"]))
-
-    @staticmethod
-    def _delta_rows(changes: DataFrame, columns: list[str]) -> DataFrame:
-        def side(row, sign):
-            return changes.filter(F.col(row).isNotNull()).select(
-                *[F.col(f"{row}.{c}").alias(c) for c in columns],
-                (F.lit(sign) * F.col(f"{row}.ridership")).alias("total_ridership"),
-                F.lit(sign).cast("long").alias("stations"))
-        return side("new", 1).unionByName(side("old", -1))
-
-    @staticmethod
-    def _rollup_before(folders: BatchFolders, epoch_id: int | None = None) -> DataFrame:
-        last = folders.last(epoch_id)
-        return folders.read(-1 if last is None else last - 1, 0 if last is None else last + 1).drop("epoch")
-
-    def latest_rollup(self, name: str) -> DataFrame:
-        return self._rollup_before(self.rollups[name])
+            winners.unpersist()
+
+    def _append(self, rows: DataFrame, table: str) -> None:
+        tables.write_parquet(rows.hint("rebalance", "year"), f"{self.out}/{table}", partition_by=["year"], mode="append")
+
+    def daily_totals(self) -> DataFrame:
+        """Riders and stations per day and mode of the station-day table."""
+        totals = tables.read_or_empty(self.spark, f"{self.out}/totals", TOTALS_SCHEMA)
+        last = totals.groupBy("year", "date").agg(F.max("batch").alias("batch"))
+        return totals.join(last, ["year", "date", "batch"], "left_semi").distinct().drop("batch")
 
     def run(self, stream: DataFrame, checkpoint: str | None = None, every: str | None = None):
         """Merge the stream batch by batch; progress is kept in the checkpoint (see :func:`start`)."""
@@ -212,3 +176,9 @@ def late_reports_to(stream: DataFrame, out: str, checkpoint: str, after_days: in
     """Write every distinct report that arrived after the lateness bound to the quarantine ``out``."""
     late = drop_redeliveries(stream).filter(is_late("date", "reported_at", after_days))
     return start(late.writeStream.format("parquet").option("path", out), checkpoint, every)
+
+
+def quarantine_to(stream: DataFrame, out: str, checkpoint: str, every: str | None = None):
+    """Write every report that can't be kept, as it landed, with the reason."""
+    rejected = _with_reason(stream).filter(F.col("reason").isNotNull()).select(*ENTRY_COLUMNS, "reason")
+    return start(rejected.writeStream.format("parquet").option("path", out), checkpoint, every)

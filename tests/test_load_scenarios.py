@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.plans import loading as ld
-from farebox.plans import schedule
+from farebox.plans import reporting, schedule
 from farebox.plans.warehouse import Warehouse
 from tests.conftest import assert_matches_sql, assert_same_rows
 
@@ -233,3 +233,23 @@ def test_many_loads_leave_few_folders(spark, scratch):
         assert len(state["daily_folders"]) <= 3 and state["row_count"] == 2 * day
         assert [x[1].day for x in daily_rows(wh)] == [x for x in range(1, day + 1) for _ in range(2)]
     assert ld.load_daily(wh, incoming(spark, rows))["decision"] == "skip"
+
+
+def test_revised_values_are_taken_over_once(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    ld.load_daily(wh, incoming(spark, BASE))
+    new = incoming(spark, [(1, D(2020, 1, 1), "subway", 1001, 1), (1, D(2020, 1, 1), "bus", 400, 2), (2, D(2021, 5, 1), "tram", 7, 3)])
+    log = sorted(map(tuple, ld.merge_revisions(wh, new).collect()))
+    assert log == [(1, D(2020, 1, 1), "subway", "revised", Decimal(1000), Decimal(1001)),
+                   (2, D(2021, 5, 1), "tram", "added", None, Decimal(7))]
+    rows, state = daily_rows(wh), wh.latest()
+    assert (1, D(2020, 1, 1), "subway", Decimal(1001)) in rows and len(rows) == 7 == state["row_count"]
+    assert sorted(map(tuple, wh.yearly().collect())) == sorted(map(tuple, ld.yearly_totals(wh.daily()).collect()))
+    assert "tram" in {x.transport_type for x in wh.transport_types().collect()}
+    assert ld.merge_revisions(wh, new).collect() == [] and wh.latest()["version"] == state["version"]
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_feed_revisions_match_duckdb(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_matches_sql(reporting.merge_feed_revisions_job(spark, root), reporting.MERGE_FEED_REVISIONS_SQL, root)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.streaming import jobs as sj
 from farebox.streaming import stations as st
@@ -35,36 +36,42 @@ def split_feed(spark, odd, tmp_path_factory):
 
 
 class StoppingStream(st.StationDayStream):
-    """Fails before the batch ``fail_at_epoch``."""
+    """Fails once in the batch ``fail_at``: before writing ``fail_table``, or right after it if ``after``."""
 
-    fail_at_epoch = None
+    fail_at, fail_table, after = None, "reports", False
 
-    def process_batch(self, batch, epoch_id):
-        if epoch_id == self.fail_at_epoch:
-            raise RuntimeError(f"stopped at batch {epoch_id}")
-        super().process_batch(batch, epoch_id)
+    def process_batch(self, batch, batch_id):
+        self.batch_id = batch_id
+        super().process_batch(batch, batch_id)
 
+    def _append(self, rows, table):
+        stop = self.batch_id == self.fail_at and table == self.fail_table
+        if self.after or not stop:
+            super()._append(rows, table)
+        if stop:
+            raise RuntimeError(f"stopped at batch {self.batch_id}")
 
-@pytest.mark.parametrize("keep,rollup,sql", [
-    ("earliest", None, sj.STREAM_INGEST_STATION_ENTRIES_SQL),
-    ("latest", "yearly", sj.STREAM_YEARLY_ROLLUP_SQL),
-    ("earliest", "daily", sj.STREAM_DAILY_TOTALS_SQL),
+
+@pytest.mark.parametrize("keep,sql,table,after", [
+    ("earliest", sj.STREAM_INGEST_STATION_ENTRIES_SQL, "reports", False),
+    ("earliest", sj.STREAM_INGEST_STATION_ENTRIES_SQL, "reports", True),
+    ("latest", sj.STREAM_YEARLY_ROLLUP_SQL, "totals", False),
+    ("latest", sj.STREAM_YEARLY_ROLLUP_SQL, "totals", True),
+    ("earliest", sj.STREAM_DAILY_TOTALS_SQL, "totals", True),
 ])
-def test_restart_after_failure_gives_the_same_result(spark, odd, split_feed, scratch, keep, rollup, sql):
-    rollups = {"yearly": {"yearly": ["year", "transport_type"]}, "daily": {"daily": ["date", "transport_type"]}}.get(rollup)
-    job = StoppingStream(spark, scratch, keep=keep, rollups=rollups,
-                              only_on_time_days=8 if rollup == "daily" else None, compact_every=2)
-    job.fail_at_epoch = 3
+def test_restart_after_failure_gives_the_same_result(spark, odd, split_feed, scratch, keep, sql, table, after):
+    daily = sql == sj.STREAM_DAILY_TOTALS_SQL
+    job = StoppingStream(spark, scratch, keep=keep, totals=table == "totals", only_on_time_days=8 if daily else None)
+    job.fail_at, job.fail_table, job.after = 3, table, after
     with pytest.raises(Exception):
         job.run(st.read_station_stream(spark, split_feed, max_files_per_trigger=1))
-    job.fail_at_epoch = None
+    job.fail_at = None
     job.run(st.read_station_stream(spark, split_feed, max_files_per_trigger=1))
-    if rollup is None:
-        result = job.table.read()
-    else:
-        result = job.latest_rollup(rollup)
-        if rollup == "yearly":
-            result = result.select("year", "transport_type", "total_ridership")
+    result = job.read()
+    if daily:
+        result = job.daily_totals().select("date", "transport_type", "total_ridership", "stations")
+    elif table == "totals":
+        result = job.daily_totals().groupBy("year", "transport_type").agg(F.sum("total_ridership"))
     assert_same_rows(result.collect(), duckdb_rows(sql, odd))
 
 
@@ -99,13 +106,10 @@ def test_continuous_run_picks_up_new_files(spark, odd, scratch):
 def test_quarantine_holds_every_invalid_report_once(spark, odd, split_feed, scratch):
     from farebox.plans.stations import WHITESPACE_SQL
 
-    job = StoppingStream(spark, scratch, keep="earliest")
-    job.fail_at_epoch = 2
-    with pytest.raises(Exception):
-        job.run(st.read_station_stream(spark, split_feed, max_files_per_trigger=1))
-    job.fail_at_epoch = None
-    job.run(st.read_station_stream(spark, split_feed, max_files_per_trigger=1))
-    got = job.quarantine().groupBy("reason").count().collect()
+    # The second run goes on where the first one ended, and finds nothing new.
+    for _ in range(2):
+        st.quarantine_to(st.read_station_stream(spark, split_feed, max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ck")
+    got = spark.read.parquet(f"{scratch}/out").groupBy("reason").count().collect()
     expected = duckdb_rows(f"""
         SELECT reason, count(*) FROM (
           SELECT CASE WHEN m IS NULL THEN 'null_mode' WHEN length(m) > 20 THEN 'long_mode'
@@ -117,36 +121,6 @@ def test_quarantine_holds_every_invalid_report_once(spark, odd, split_feed, scra
     assert_same_rows([tuple(r) for r in got], expected)
 
 
-def test_compaction_does_not_change_reads(spark, scratch):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from farebox.plans.stations import latest_report_order
-    from farebox.streaming.keyed import KeyedTable
-
-    def batch(rows):
-        return spark.createDataFrame(
-            [(r, s, 7, dt.date(2021, 1, d), 2021, "bus", float(v), dt.datetime(2021, 1, 9, h)) for r, s, d, v, h in rows],
-            st.CLEAN_SCHEMA)
-
-    epochs = [[(1, 1, 1, 10, 1), (2, 1, 2, 20, 1)], [(3, 1, 1, 11, 2), (4, 2, 1, 5, 1)],
-              [(5, 1, 1, 9, 0), (6, 2, 1, 6, 3)]]
-    plain = KeyedTable(spark, f"{scratch}/plain", ["station_id", "date"], latest_report_order(), st.CLEAN_SCHEMA)
-    packed = KeyedTable(spark, f"{scratch}/packed", ["station_id", "date"], latest_report_order(), st.CLEAN_SCHEMA)
-    for i, rows in enumerate(epochs):
-        plain.write_epoch(batch(rows), i)
-        packed.write_epoch(batch(rows), i)
-        if i == 1:
-            packed.compact_through(1)
-    for before in (None, 1, 2, 3):
-        a = sorted(tuple(r) for r in plain.read(before).collect())
-        b = sorted(tuple(r) for r in packed.read(before).collect())
-        assert a == b, before
-    assert sorted(r.record_id for r in packed.read().collect()) == [2, 3, 6]
-    assert packed.all_rows().filter(F.col("epoch") == 0).count() == 0
-
-
 def _reports(spark, rows):
     """Made-up reports of one day: (record, station, mode, riders, hour reported)."""
     import datetime as dt
@@ -157,24 +131,19 @@ def _reports(spark, rows):
 
 
 def test_quarantine_keeps_the_landed_text(spark, scratch):
-    job = st.StationDayStream(spark, scratch)
-    job.process_batch(_reports(spark, [(1, 1, "  Light Rail ", None, 1)]), 0)
-    job.process_batch(_reports(spark, [(2, 1, " BUS", float("nan"), 1), (3, 1, " BUS", 4.0, 1)]), 1)
-    got = sorted((x.record_id, x.transport_type, x.reason) for x in job.quarantine().collect())
+    rows = [(1, 1, "  Light Rail ", None, 1), (2, 1, " BUS", float("nan"), 1), (3, 1, " BUS", 4.0, 1)]
+    _reports(spark, rows).write.parquet(f"{scratch}/source")
+    st.quarantine_to(st.read_station_stream(spark, f"{scratch}/source"), f"{scratch}/out", f"{scratch}/ck")
+    got = sorted((x.record_id, x.transport_type, x.reason) for x in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [(1, "  Light Rail ", "bad_ridership"), (2, " BUS", "bad_ridership")]
 
 
-def test_a_batch_written_halfway_is_not_read(spark, scratch):
-    from farebox.streaming.keyed import BatchFolders
-
-    folders = BatchFolders(spark, f"{scratch}/rows", st.ENTRY_SCHEMA)
-    both = _reports(spark, [(1, 1, "bus", 1.0, 1), (2, 2, "bus", 2.0, 1)])
-    # Stopped after some of its files: the rows are there, but not entered as complete.
-    both.limit(1).write.parquet(f"{scratch}/rows/epoch=0/attempt=0")
-    assert folders.read().count() == 0 and folders.last() is None
-    folders.write(both, 0)
-    folders.write(both, 0)
-    folders.write(both, 130)
-    assert sorted((x.epoch, x.record_id) for x in folders.read().collect()) == [(0, 1), (0, 2), (130, 1), (130, 2)]
-    assert folders.last() == 130 and folders.last(130) == 0
-    assert set(folders.complete(after=0)) == {130} and set(folders.complete(before=130)) == {0}
+def test_corrections_move_riders_between_modes(spark, scratch):
+    job = st.StationDayStream(spark, scratch, keep="latest", totals=True)
+    assert job.daily_totals().collect() == [] and job.read().collect() == []
+    batches = [[(1, 1, "bus", 5.0, 1), (2, 2, "bus", 7.0, 1)], [(3, 1, "tram", 6.0, 2), (4, 2, "bus", 9.0, 0)], [(5, 2, "tram", 8.0, 3)]]
+    totals = []
+    for number, rows in enumerate(batches):
+        job.process_batch(_reports(spark, rows), number)
+        totals.append({x.transport_type: (x.total_ridership, x.stations) for x in job.daily_totals().collect()})
+    assert totals == [{"bus": (12.0, 2)}, {"bus": (7.0, 1), "tram": (6.0, 1)}, {"tram": (14.0, 2)}]

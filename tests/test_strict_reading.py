@@ -13,7 +13,7 @@ from farebox.functions.numbers import round_half_up, to_number_lenient, to_numbe
 from farebox.sources import feeds
 from farebox.sources.materialized import input_signature
 
-NOT_NUMBERS = ["NaN", "Infinity", "-Infinity", "12d", "12f", "0x1p3", "1,000", "", "n/a"]
+NOT_NUMBERS = ["NaN", "Infinity", "-Infinity", "12d", "12f", "0x1p3", "1,000", "", "n/a", "1e400", "-1e400"]
 
 
 def test_lenient_counts(spark):
@@ -71,8 +71,8 @@ def test_corrected_mode_leaves_the_yearly_rollup(spark, scratch):
 
     day, sent = dt.date(2023, 5, 1), dt.datetime(2023, 5, 2)
     values = {"station_id": 1, "operator_id": 1, "date": day, "ridership": 10.0}
-    job = StationDayStream(spark, scratch, keep="latest", rollups={"yearly": ["year", "transport_type"]})
+    job = StationDayStream(spark, scratch, keep="latest", totals=True)
     for batch, mode in enumerate(["bus", "ferry"]):
         row = values | {"record_id": batch, "transport_type": mode, "reported_at": sent + dt.timedelta(days=batch)}
         job.process_batch(spark.createDataFrame([tuple(row[x] for x in ENTRY_SCHEMA.fieldNames())], ENTRY_SCHEMA), batch)
-    assert [x.transport_type for x in job.latest_rollup("yearly").collect()] == ["ferry"]
+    assert [x.transport_type for x in job.daily_totals().collect()] == ["ferry"]
