@@ -43,8 +43,14 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def _pivots(rows: DataFrame, count: int) -> np.ndarray:
-    """Up to ``count`` vectors from a bounded sample by hash, no two with a cosine above ``PIVOT_COSINE``."""
+def _pivots(rows: DataFrame, total: int, count: int) -> np.ndarray:
+    """Up to ``count`` vectors from a bounded sample by hash, no two with a cosine above ``PIVOT_COSINE``.
+
+    ``total`` is the number of rows.  Only those of the smallest hashes are sorted, some
+    times as many as wanted, so tasks don't send more the more of them there are.
+    """
+    if (share := 16 * count / max(total, 1)) < 1:
+        rows = rows.where(F.xxhash64("vector") < int(share * 2**64) - 2**63)
     sample = rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(4 * count).toArrow()
     if not sample.num_rows:
         return np.zeros((0, 0))
@@ -89,7 +95,8 @@ def nearest_vectors(
         # One more number gives all rows the same length; the nearest then have the largest inner product.
         return np.c_[vectors, np.sqrt(np.maximum(largest - (vectors**2).sum(axis=1), 0))]
 
-    found = _pivots(rows, pivots)
+    total = rows.count()
+    found = _pivots(rows, total, pivots)
     centres = lifted(found) if len(found) else found
     nearest = min(nearest, max(1, len(centres) * 3 // 8))
 
@@ -119,7 +126,7 @@ def nearest_vectors(
         kinds = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
         return pa.table({name: pa.array(x).cast(kind) for (name, kind), x in zip(kinds.items(), columns)})
 
-    row_blocks = 1 + rows.count() // BLOCK_ROWS
+    row_blocks = 1 + total // BLOCK_ROWS
     query_blocks = 1 + queries.count() // QUERY_ROWS
 
     def dealt(table: DataFrame, blocks: int, name: str, others: int, other: str) -> DataFrame:
@@ -150,7 +157,8 @@ def near_vectors(rows: DataFrame, least_cosine: float = 0.95, nearest: int = 8,
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     rows = rows.withColumn("length", length).select("key", F.transform("vector", lambda x: x / F.col("length")).alias("vector"))
     classes = rows.groupBy("vector").agg(F.min("key").alias("node"), F.count("*").alias("copies")).checkpoint()
-    pivots = _pivots(classes, max(128, min(8192, classes.count() // ROWS_PER_PIVOT)))
+    total = classes.count()
+    pivots = _pivots(classes, total, max(128, min(8192, total // ROWS_PER_PIVOT)))
     nearest, shared = min(nearest, len(pivots)), min(shared, len(pivots))
 
     def order(batches):
