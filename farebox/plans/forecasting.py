@@ -1,4 +1,4 @@
-"""Forecast each operator's riders per mode for the coming week, tested on its last known week.
+"""Forecast each operator's riders per mode for the coming week, and estimate the days that stations missed.
 
 Riders follow the day of the week, so a day is forecast from the same weekday of the
 weeks before.  How many weeks to average is fitted per series: the choice that would
@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.plans import feeds as feed_plans
+from farebox.plans.stations import clean_rows
+from farebox.session import new_run_folder
+from farebox.sources.tables import write_parquet
 
 SERIES = ("operator_id", "transport_type")
 WEEKS = (1, 2, 3, 4, 6, 8, 12)
 FITTED_DAYS = 56
 LEVEL_DAYS = 56
+NEAR_DAYS = 28
+TEST_DAY = 15
 
 
 def forecast_week(history: DataFrame) -> DataFrame:
@@ -68,6 +73,49 @@ def forecast_error(forecasts: DataFrame, history: DataFrame, least_rows: int = 2
                     F.sum(F.abs(F.col("repeated") - F.col("actual"))).alias("repeated_error"))
 
 
+def estimate_missing_days(clean: DataFrame) -> DataFrame:
+    """Estimated riders of each station's days without a row between its first and last, and a test of the estimates.
+
+    A day is estimated by the mean of the same weekdays within four weeks before and
+    after it, or else by the station's mean.  Part 'test' has the known rows of the 15th of
+    each month, estimated from the rows of other days only; a station without such rows
+    gets none.  Part 'missing' has no actual riders.
+    """
+    rows = clean.select("station_id", "date", F.col("ridership").cast("double").alias("actual"))
+    spans = rows.groupBy("station_id").agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
+    days = spans.join(rows, ["station_id", "date"], "left").withColumn("day", F.unix_date("date"))
+    days = days.withColumn("other", F.when(F.dayofmonth("date") != TEST_DAY, F.col("actual")))
+    near = Window.partitionBy("station_id", F.pmod("day", F.lit(7))).orderBy("day").rangeBetween(-NEAR_DAYS, NEAR_DAYS)
+    station = Window.partitionBy("station_id")
+
+    def estimate(known):
+        mean = F.coalesce(F.avg(known).over(near), F.avg(known).over(station))
+        return F.when(mean < 0, 0.0).otherwise(mean)
+
+    missing = F.col("actual").isNull()
+    found = days.withColumns({"from_all": estimate("actual"), "from_others": estimate("other")})
+    return found.filter(missing | (F.dayofmonth("date") == TEST_DAY)).select(
+        "station_id", "date", F.when(missing, "missing").otherwise("test").alias("part"), "actual",
+        F.when(missing, F.col("from_all")).otherwise(F.col("from_others")).alias("estimate"))
+
+
+def estimate_error(estimates: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row: the summed error of the test days next to that of the mean of the weeks before and after."""
+    tests = estimates.filter("part = 'test'")
+    for name, days in (("before", 7), ("after", -7)):
+        week = clean.select("station_id", F.date_add("date", days).alias("date"), F.col("ridership").alias(name))
+        tests = tests.join(week, ["station_id", "date"])
+    return tests.agg(F.count("*").alias("days"), F.sum(F.abs(F.col("estimate") - F.col("actual"))).alias("estimate_error"),
+                     F.sum(F.abs((F.col("before") + F.col("after")) / 2 - F.col("actual"))).alias("neighbour_error"))
+
+
+def fill_missing_station_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the estimates to a table of their own, apart from the reported values."""
+    out = new_run_folder(spark, "estimated-station-days")
+    write_parquet(estimate_missing_days(clean_rows(spark, root)), out)
+    return spark.read.parquet(out)
+
+
 def forecast_daily_ridership_job(spark: SparkSession, root: str) -> DataFrame:
     """The coming week of every operator and mode of the stored feeds, after the test of its last week."""
     return forecast_week(feed_plans.first_wins(feed_plans.strict_rows(spark, root)))

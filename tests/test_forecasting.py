@@ -8,6 +8,7 @@ import math
 import pytest
 
 from farebox.plans import feeds, forecasting
+from farebox.plans.stations import clean_rows
 
 FIRST = dt.date(2023, 1, 2)
 SCHEMA = "operator_id bigint, transport_type string, date date, ridership double"
@@ -52,3 +53,29 @@ def test_no_worse_than_repeating_the_week_before(spark, data_dir, scale):
     rows = forecasts.collect()
     assert len(rows) == 14 * history.select(*forecasting.SERIES).distinct().count()
     assert all(x.forecast is None or 0 <= x.forecast < math.inf for x in rows)
+
+
+def test_missing_days_of_made_up_stations(spark):
+    pattern = [100, 110, 120, 130, 140, 50, 40]
+    days = [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(60)]
+    gone = {dt.date(2023, 1, 20), dt.date(2023, 2, 15)}
+    rows = [(1, day, float(pattern[i % 7])) for i, day in enumerate(days) if day not in gone]
+    rows += [(2, dt.date(2023, 3, 15), 9.0), (3, dt.date(2023, 3, 15), 9.0), (3, dt.date(2023, 3, 17), -5.0)]
+    table = spark.createDataFrame(rows, "station_id bigint, date date, ridership double")
+    found = {(x.station_id, x.date): (x.part, x.actual, x.estimate) for x in forecasting.estimate_missing_days(table).collect()}
+    assert found == {
+        (1, dt.date(2023, 1, 15)): ("test", 100.0, 100.0),
+        (1, dt.date(2023, 1, 20)): ("missing", None, 50.0),
+        (1, dt.date(2023, 2, 15)): ("missing", None, 130.0),
+        (2, dt.date(2023, 3, 15)): ("test", 9.0, None),
+        (3, dt.date(2023, 3, 15)): ("test", 9.0, 0.0),
+        (3, dt.date(2023, 3, 16)): ("missing", None, 2.0),
+    }
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_estimates_no_worse_than_the_neighbouring_weeks(spark, data_dir, scale):
+    clean = clean_rows(spark, f"{data_dir}/{scale}")
+    error = forecasting.estimate_error(forecasting.estimate_missing_days(clean), clean).first()
+    print(error)
+    assert error.days and error.estimate_error <= error.neighbour_error
