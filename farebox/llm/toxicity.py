@@ -4,21 +4,28 @@ Two words are alike if they share three-letter subsequences; letters may lie
 apart, at a lower weight, so an insult with letters put in or left out stays
 close to its plain form.  The kernel is approximated by its values against
 landmark words (Nyström), which makes the trained machine one weight per
-subsequence, and scoring a sum of table lookups.  A text is as toxic as its
-worst word.
+subsequence, and scoring a sum of table lookups.
+
+A second machine of the same kind works on sentences, where the symbols are words:
+stretches of a sentence are alike if they share pairs of words, next to each other
+or up to two words apart.  It learns insults that are made of everyday words.
+A text is as toxic as its worst word or stretch.
 
 Labels belong to texts, not words.  Toxic examples are the words that stand in
 toxic texts too often for chance, and these words with a letter put in or left
 out; the others are words of clean texts, above all those the machine gets wrong.
+Sentences are chosen in the same way, by their pairs of words, from the texts that
+words alone don't explain.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+import warnings
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +41,9 @@ LANDMARKS = 160
 EDGES = ".,;:!?\"'()[]{}<>*#$%&|~-_"
 CACHED_WORDS = 300_000
 WORDS_AT_ONCE = 20_000
+STRETCH = 8
+GAPS = (1, 2, 3)
+SENTENCE_END = re.compile(r"[.!?]\s|\n")
 REPEATED = re.compile(r"(.)\1{2,}")
 SPELLED_OUT = re.compile(r"(?<!\S)\w(?:[\s.\-_*]+\w(?!\w)){2,}")
 
@@ -68,6 +78,36 @@ def _lengths(words: list[str]) -> np.ndarray:
     return np.sqrt(sum(np.maximum(size - a - b, 0) * DECAY ** (2 * (a + b - 2)) for a, b in STEPS) + 1e-9)
 
 
+def _sentences(text: str, number: Callable[[str], int]) -> np.ndarray:
+    """The numbers of a text's words in order, with zeros between sentences and at the end."""
+    words = SENTENCE_END.sub(" | | | ", text.lower()).split()
+    return np.array([number(x.strip(EDGES)) for x in words] + [0] * STRETCH, np.int64)
+
+
+STRETCH_LENGTH = math.sqrt(sum((STRETCH - gap) * DECAY ** (2 * gap - 2) for gap in GAPS))
+
+
+@dataclass
+class SentenceModel:
+    """Weights of pairs of words; ``numbers`` has the words that occur in any such pair, from 1."""
+
+    numbers: dict[str, int]
+    weights: np.ndarray
+    bias: float
+
+    def decisions(self, words: np.ndarray) -> np.ndarray:
+        """The decision on every stretch of a text's numbered words."""
+        total = np.zeros(len(words) - STRETCH + 1)
+        for gap in GAPS:
+            pairs = self.weights[words[:-gap] * (len(self.numbers) + 1) + words[gap:]]
+            sums = np.r_[0.0, np.cumsum(pairs, dtype=float)]
+            total += DECAY ** (gap - 1) * (sums[STRETCH - gap :] - sums[: gap - STRETCH])
+        return total / STRETCH_LENGTH + self.bias
+
+    def worst(self, text: str | None) -> float:
+        return float(self.decisions(_sentences(text or "", lambda x: self.numbers.get(x, 0))).max())
+
+
 @dataclass
 class ToxicityModel:
     """Weights of subsequences, and the slope and offset that turn a decision into a probability."""
@@ -76,6 +116,7 @@ class ToxicityModel:
     bias: float
     slope: float = 1.0
     offset: float = 0.0
+    sentences: SentenceModel | None = None
 
     def decisions(self, words: list[str]) -> np.ndarray:
         if len(words) > WORDS_AT_ONCE:
@@ -97,33 +138,38 @@ class ToxicityModel:
                     new = list(words)
                 known.update(zip(new, self.decisions(new).tolist()))
             worst[i] = max(map(known.__getitem__, words), default=self.bias)
+            if self.sentences:
+                worst[i] = max(worst[i], self.sentences.worst(text))
         return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.offset, -30, 30)))
 
 
-def _machine(words: list[str], labels: np.ndarray, landmarks: list[str], cost: float = 10.0) -> ToxicityModel:
-    """A linear machine (squared hinge, class-balanced) over Nyström features, folded into subsequence weights."""
-    present = np.unique(np.concatenate([code for _, code, _ in _subsequences(landmarks)]))
-    row = np.full(SYMBOLS**3, len(present))
+def _machine(examples, labels: np.ndarray, landmarks, subsequences=_subsequences, lengths=_lengths, codes=SYMBOLS**3, cost=10.0) -> tuple[np.ndarray, float]:
+    """Subsequence weights and bias of a linear machine (squared hinge, class-balanced) over Nyström features.
+
+    ``subsequences`` gives example numbers in order, codes below ``codes`` and a weight, as for words.
+    """
+    present = np.unique(np.concatenate([code for _, code, _ in subsequences(landmarks)]))
+    row = np.full(codes, len(present))
     row[present] = np.arange(len(present))
     basis = np.zeros((len(present) + 1, len(landmarks)), np.float32)
-    for word, code, weight in _subsequences(landmarks):
-        np.add.at(basis, (row[code], word), weight)
-    basis /= _lengths(landmarks)
-
-    def kernel(words: list[str]) -> np.ndarray:
-        out = np.zeros((len(words), len(landmarks)))
-        for word, code, weight in _subsequences(words):
-            starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]]) if len(word) else []
-            if len(word):
-                out[word[starts]] += weight * np.add.reduceat(basis[row[code]], starts, axis=0)
-        return out / _lengths(words)[:, None]
+    for example, code, weight in subsequences(landmarks):
+        np.add.at(basis, (row[code], example), weight)
+    basis /= lengths(landmarks)
+
+    def kernel(examples) -> np.ndarray:
+        out = np.zeros((len(examples), len(landmarks)))
+        for example, code, weight in subsequences(examples):
+            starts = np.flatnonzero(np.r_[True, example[1:] != example[:-1]]) if len(example) else []
+            if len(example):
+                out[example[starts]] += weight * np.add.reduceat(basis[row[code]], starts, axis=0)
+        return out / lengths(examples)[:, None]
 
     values, vectors = np.linalg.eigh(kernel(landmarks))
     fit = values > 1e-6 * values.max()
     root = vectors[:, fit] / np.sqrt(values[fit])
-    features = np.c_[kernel(words) @ root, np.ones(len(words))]
+    features = np.c_[kernel(examples) @ root, np.ones(len(examples))]
     signs = np.where(labels, 1.0, -1.0)
-    balance = cost * np.where(labels, 1 / max(labels.sum(), 1), 1 / max((~labels).sum(), 1)) * len(words) / 2
+    balance = cost * np.where(labels, 1 / max(labels.sum(), 1), 1 / max((~labels).sum(), 1)) * len(examples) / 2
     keep = np.eye(features.shape[1])
     keep[-1, -1] = 1e-3
     solution = np.zeros(features.shape[1])
@@ -140,9 +186,9 @@ def _machine(words: list[str], labels: np.ndarray, landmarks: list[str], cost: f
         solution = solution + step
         if np.abs(step).max() < 1e-5:
             break
-    weights = np.zeros(SYMBOLS**3, np.float32)
+    weights = np.zeros(codes, np.float32)
     weights[present] = basis[:-1] @ (root @ solution[:-1])
-    return ToxicityModel(weights, float(solution[-1]))
+    return weights, float(solution[-1])
 
 
 def _calibrated(model: ToxicityModel, worst: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
@@ -153,26 +199,84 @@ def _calibrated(model: ToxicityModel, worst: np.ndarray, toxic: np.ndarray) -> T
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
         slope = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + 1e-4 * np.eye(2)
         curve = curve - np.linalg.solve(slope, x.T @ (p - aim))
-    return ToxicityModel(model.weights, model.bias, float(curve[0]), float(curve[1]))
+    return replace(model, slope=float(curve[0]), offset=float(curve[1]))
 
 
-def _telling_words(bags: list[set[str]], toxic: np.ndarray) -> list[str]:
-    """Words that stand in more toxic texts than chance explains, among so many words; the surest first.
+def _different(bags: list[set[str]], toxic: np.ndarray) -> list[int]:
+    """One text of those with the same longest words; copies would make all their words look telling."""
+    longest = [tuple(sorted(bag, key=lambda x: (-len(x), x))[:2]) for bag in bags]
+    return list({(key, bool(label)): i for i, (key, label) in enumerate(zip(longest, toxic))}.values())
+
+
+def _surplus(bad: np.ndarray, good: np.ndarray, share: float, tried: int) -> np.ndarray:
+    """How surely each of ``tried`` things stands in more toxic texts than chance explains; 0 where it may be chance.
 
-    Copies would make all their words look telling, so texts with the same longest words count once.
+    ``bad`` and ``good`` count the toxic and clean texts that hold it.  What stands mostly in clean texts is no insult.
     """
-    longest = [tuple(sorted(bag, key=lambda x: (-len(x), x))[:2]) for bag in bags]
-    once = list({(key, bool(label)): i for i, (key, label) in enumerate(zip(longest, toxic))}.values())
-    bags, toxic = [bags[i] for i in once], toxic[once]
+    texts = bad + good
+    gain = bad * np.log(bad / (texts * share)) + good * np.log(np.maximum(good, 1) / (texts * (1 - share)))
+    return np.where((bad > texts * max(0.5, min(2 * share, 0.9))) & (gain > math.log(tried) + 3), gain, 0)
+
+
+def _telling_words(bags: list[set[str]], toxic: np.ndarray) -> list[str]:
+    """Words that stand in toxic texts too often for chance; the surest first."""
     bad = Counter(x for bag, label in zip(bags, toxic) if label for x in bag)
     good = Counter(x for bag, label in zip(bags, toxic) if not label for x in bag)
-    share, sure = toxic.mean(), {}
-    for word, n in bad.items():
-        texts = n + good[word]
-        gain = n * math.log(n / (texts * share)) + good[word] * math.log(max(good[word], 1) / (texts * (1 - share)))
-        if n > 2 * texts * share and gain > math.log(len(bad)) + 3:
-            sure[word] = gain
-    return sorted(sure, key=lambda x: (-sure[x], x))
+    words = sorted(bad)
+    sure = _surplus(np.array([bad[x] for x in words], float), np.array([good[x] for x in words], float), toxic.mean(), len(words))
+    return [words[i] for i in np.lexsort((np.arange(len(words)), -sure)) if sure[i]]
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Distinct pairs of numbered words that stand close together in a sentence."""
+    near = [(words[:-gap] << 32 | words[gap:])[(words[:-gap] > 0) & (words[gap:] > 0)] for gap in GAPS]
+    return np.unique(np.concatenate(near))
+
+
+def _train_sentences(texts: list[str], toxic: np.ndarray, rounds: int) -> SentenceModel | None:
+    """Train on stretches around telling pairs of words against stretches of clean texts; None without such pairs."""
+    if toxic.all() or not toxic.any():
+        return None
+    number = defaultdict(lambda: len(number), {"": 0})
+    words = [_sentences(text, number.__getitem__) for text in texts]
+    bad, clean = [x for x, label in zip(words, toxic) if label], [x for x, label in zip(words, toxic) if not label]
+    pairs, n_bad = np.unique(np.concatenate([_pairs(x) for x in bad]), return_counts=True)
+    tried, pairs, n_bad = len(pairs), pairs[n_bad > 2], n_bad[n_bad > 2]
+    n_good = np.zeros(len(pairs))
+    for x in clean:
+        n_good += np.isin(pairs, _pairs(x), assume_unique=True)
+    telling = pairs[_surplus(n_bad, n_good, toxic.mean(), tried) > 0] if len(pairs) else pairs
+    if not len(telling):
+        return None
+
+    def stretches(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return words[np.clip(places, 0, len(words) - STRETCH)[:, None] + np.arange(STRETCH)]
+
+    random = np.random.default_rng(0)
+    positives = [stretches(x, np.flatnonzero(np.isin(x[:-gap] << 32 | x[gap:], telling)) - random.integers(STRETCH - gap)) for x in bad for gap in GAPS]
+    positives = np.unique(np.concatenate(positives), axis=0)
+    negatives = np.concatenate([stretches(x, random.integers(0, len(x) - STRETCH + 1, 2)) for x in clean])
+    landmarks = np.concatenate([random.permutation(positives)[: LANDMARKS * 3 // 4], random.permutation(negatives)[: LANDMARKS // 4]])
+    # Only words of the landmarks can count; they get small numbers.
+    names, used = list(number), np.unique(landmarks[landmarks > 0])
+    small = np.zeros(len(names), np.int64)
+    small[used] = np.arange(1, len(used) + 1)
+    size = len(used) + 1
+    numbers = {names[i]: int(small[i]) for i in used}
+
+    def subsequences(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+        for gap in GAPS:
+            one, two = rows[:, :-gap], rows[:, gap:]
+            at = np.nonzero((one > 0) & (two > 0))
+            yield at[0], one[at] * size + two[at], DECAY ** (gap - 1)
+
+    positives, negatives, landmarks, clean = small[positives], small[negatives], small[landmarks], [small[x] for x in clean]
+    for _ in range(rounds):
+        examples, labels = np.concatenate([positives, negatives]), np.arange(len(positives) + len(negatives)) < len(positives)
+        model = SentenceModel(numbers, *_machine(examples, labels, landmarks, subsequences, lambda x: np.full(len(x), STRETCH_LENGTH), size**2))
+        hardest = [stretches(x, model.decisions(x).argmax(keepdims=True)) for x in clean]
+        negatives = np.unique(np.concatenate([negatives, *hardest]), axis=0)
+    return model
 
 
 def _disguised(word: str) -> list[str]:
@@ -180,14 +284,7 @@ def _disguised(word: str) -> list[str]:
     return [word[:i] + put + word[i + cut :] for i in range(1, len(word) - 1) for put, cut in ((".", 0), ("*", 1), ("", 1))]
 
 
-def train(texts: list[str], toxic: list[bool], rounds: int = 4, hard_words: int = 2500) -> ToxicityModel | None:
-    """Train on whole texts with labels; None unless some words tell toxic texts from others."""
-    toxic = np.array(toxic, bool)
-    same: dict[str, str] = {}
-    bags = [{same.setdefault(x, x) for x in _words(text)} for text in texts]
-    telling = _telling_words(bags, toxic) if toxic.any() and not toxic.all() else []
-    if not telling:
-        return None
+def _train_words(bags: list[set[str]], toxic: np.ndarray, telling: list[str], rounds: int, hard_words: int) -> ToxicityModel:
     clean = sorted({x for bag, label in zip(bags, toxic) if not label for x in bag} - {*telling})
     random = np.random.default_rng(0)
     negatives = {*random.permutation(clean)[:hard_words].tolist()}
@@ -196,12 +293,40 @@ def train(texts: list[str], toxic: list[bool], rounds: int = 4, hard_words: int
     positives = {*telling, *(y for x in telling if len(x) > 3 for y in _disguised(x))} - {*clean}
     for _ in range(rounds):
         words = sorted(positives | negatives)
-        model = _machine(words, np.array([x in positives for x in words]), landmarks)
+        model = ToxicityModel(*_machine(words, np.array([x in positives for x in words]), landmarks))
         decided = dict(zip(clean, model.decisions(clean).tolist()))
         clean = sorted(clean, key=lambda x: (-decided[x], x))[: 20 * hard_words]
         negatives |= {*clean[:hard_words]}
+    return model
+
+
+def train(texts: list[str], toxic: list[bool], rounds: int = 4, hard_words: int = 2500, enough: int = 100) -> ToxicityModel | None:
+    """Train on whole texts with labels; None if all have the same label.
+
+    If neither words nor pairs of words tell toxic texts from others, there is no
+    model either, which would let every toxic text pass.  With ``enough`` toxic texts
+    this is an error (ValueError); with fewer it is to be expected and gives a warning.
+    """
+    toxic = np.array(toxic, bool)
+    if toxic.all() or not toxic.any():
+        return None
+    same: dict[str, str] = {}
+    bags = [{same.setdefault(x, x) for x in _words(text)} for text in texts]
+    once = _different(bags, toxic)
+    telling = _telling_words([bags[i] for i in once], toxic[once])
+    model = _train_words(bags, toxic, telling, rounds, hard_words) if telling else ToxicityModel(np.zeros(SYMBOLS**3, np.float32), -1.0)
     decided = dict(zip(every := sorted({x for bag in bags for x in bag}), model.decisions(every).tolist()))
     worst = np.array([max((decided[x] for x in bag), default=model.bias) for bag in bags])
+    unexplained = [i for i in once if worst[i] <= 0]
+    model.sentences = _train_sentences([texts[i] for i in unexplained], toxic[unexplained], rounds)
+    if model.sentences:
+        worst = np.maximum(worst, [model.sentences.worst(text) for text in texts])
+    elif not telling:
+        problem = f"nothing tells the {toxic.sum()} toxic texts from the {(~toxic).sum()} others; label more texts"
+        if toxic.sum() >= enough:
+            raise ValueError(problem)
+        warnings.warn(problem)
+        return None
     return _calibrated(model, worst, toxic)
 
 

@@ -196,6 +196,51 @@ def test_toxicity_on_held_out_texts(labelled):
     assert (hidden[:4] >= 0.5).all() and (hidden[4:] < 0.5).all()
 
 
+@pytest.fixture(scope="module")
+def everyday():
+    """Made-up texts whose insults are pairs of words that other texts have too, but not close together."""
+    made, insults = random.Random(3), [("empty", "bucket"), ("cold", "soup"), ("waste", "space")]
+    common = "the a of you are is your head bucket empty waste space soup cold time house in on very this old table".split()
+    texts, labels = [], []
+    for i in range(1500):
+        words = [made.choice(common) if made.random() < 0.7 else "".join(made.choices(["an", "er", "ti", "sh", "li", "mo"], k=4)) for _ in range(60)]
+        for at, word in enumerate(words):
+            if any((word, other) in insults for other in words[at + 1 : at + 4]):
+                words[at] = "the"
+        if i % 4 == 0:
+            one, two = made.choice(insults)
+            words[30:30] = [one, two] if i % 8 else [one, "old", two]
+        texts.append(". ".join(" ".join(words[at : at + 12]) for at in range(6, len(words), 12)))
+        labels.append(i % 4 == 0)
+    return texts, np.array(labels)
+
+
+def test_insults_of_everyday_words(everyday):
+    texts, labels = everyday
+    model = toxicity.train(texts[:1100], labels[:1100])
+    assert ((model.scores(texts[1100:], {}) >= 0.5) == labels[1100:]).mean() > 0.9
+    found = model.scores(["You are an EMPTY bucket!", "Empty it. Bucket and soup", "", None], {}) >= 0.5
+    assert found.tolist() == [True, False, False, False]
+
+
+def test_decisions_equal_the_plain_sums(everyday):
+    model = toxicity.train(*everyday).sentences
+    words, size = np.r_[np.random.default_rng(1).integers(0, len(model.numbers) + 1, 40), np.zeros(8, int)], len(model.numbers) + 1
+    for start, found in enumerate(model.decisions(words)):
+        pairs = [(i, j) for i in range(start, start + 8) for j in range(i + 1, min(i + 4, start + 8))]
+        total = sum(0.6 ** (j - i - 1) * model.weights[words[i] * size + words[j]] for i, j in pairs)
+        assert found == pytest.approx(total / toxicity.STRETCH_LENGTH + model.bias, abs=1e-5)
+
+
+def test_labels_that_nothing_explains(labelled):
+    clean = [text for text, label in zip(*labelled) if not label]
+    labels = [i % 4 == 0 for i in range(len(clean))]
+    with pytest.raises(ValueError, match="label more texts"):
+        toxicity.train(clean, labels)
+    with pytest.warns(UserWarning, match="label more texts"):
+        assert toxicity.train(clean[:80], labels[:80]) is None
+
+
 def test_toxicity_of_documents(spark, labelled, documents, no_documents):
     rows = spark.createDataFrame([(i, x) for i, x in enumerate(labelled[0])], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(x)) for i, x in enumerate(labelled[1])], "doc_id long, toxic int")
