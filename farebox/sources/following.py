@@ -4,7 +4,8 @@
     spark.read.format("feed_pages").option("endpoints", endpoint_list(endpoints)).load()
     spark.readStream.format("feed_pages").option("endpoints", ...).load()
 
-Every page is a partition of its own.  A stream's offset is the number of records
+Every page is a partition of its own, until there are so many that each partition takes
+several pages in turn.  A stream's offset is the number of records
 landed of each feed, which Spark keeps in the query's checkpoint: after a restart
 only later records are asked for.  A failed request fails the batch, and the batch is
 asked for again when the query is restarted.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -28,10 +30,11 @@ TEXT_FIELDS = {"wide": WIDE_FIELDS[1:], "terminal": TERMINAL_FIELDS[1:]}
 LANDED = ["feed", "operator_id", "position", "date", *TEXT_FIELDS["wide"], *TEXT_FIELDS["terminal"], "transport_type", "fetched_at"]
 KINDS = {"operator_id": "bigint", "position": "bigint", "fetched_at": "timestamp"}
 COUNTS_AT_ONCE = 16
+MOST_PARTITIONS = 256
 
 
 @dataclass
-class Page(InputPartition):
+class Page:
     """Records ``start`` (counted from 0) up to ``end`` of one feed."""
 
     operator_id: int
@@ -42,6 +45,13 @@ class Page(InputPartition):
     end: int
 
 
+@dataclass
+class Pages(InputPartition):
+    """Pages that one task fetches in turn."""
+
+    pages: list[Page]
+
+
 class FeedPages:
     """The pages of many feeds; counts map each feed to its number of records."""
 
@@ -55,14 +65,21 @@ class FeedPages:
             counts = pool.map(lambda x: paged.count_records(self.source.fetch, x["url"]), self.feeds.values())
             return dict(zip(self.feeds, counts))
 
-    def between(self, start: dict[str, int], end: dict[str, int]) -> list[Page]:
-        return [
+    def between(self, start: dict[str, int], end: dict[str, int]) -> list[Pages]:
+        """The pages from ``start`` up to ``end``, in ``MOST_PARTITIONS`` partitions at most."""
+        pages = [
             Page(**self.feeds[name], start=first, end=min(first + self.page_size, total))
             for name, total in end.items()
             for first in range(start.get(name, 0), total, self.page_size)
         ]
+        together = max(1, math.ceil(len(pages) / MOST_PARTITIONS))
+        return [Pages(pages[i: i + together]) for i in range(0, len(pages), together)]
+
+    def read(self, partition: Pages) -> Iterator[tuple]:
+        for page in partition.pages:
+            yield from self.read_page(page)
 
-    def read(self, page: Page) -> Iterator[tuple]:
+    def read_page(self, page: Page) -> Iterator[tuple]:
         fetched = dt.datetime.now(dt.timezone.utc)
         known = {"feed": page.feed, "operator_id": page.operator_id, "fetched_at": fetched,
                  "transport_type": FERRY if page.feed == "terminal" else None}
@@ -74,7 +91,7 @@ class FeedPages:
 
 
 class FeedReader(FeedPages, DataSourceReader):
-    def partitions(self) -> list[Page]:
+    def partitions(self) -> list[Pages]:
         return self.between({}, self.counts())
 
 
@@ -87,7 +104,7 @@ class FeedStreamReader(FeedPages, DataSourceStreamReader):
     def latestOffset(self) -> dict:
         return self.counts()
 
-    def partitions(self, start: dict, end: dict) -> list[Page]:
+    def partitions(self, start: dict, end: dict) -> list[Pages]:
         return self.between(start, end)
 
 

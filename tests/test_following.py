@@ -67,6 +67,13 @@ def test_read_once(spark, endpoints, scratch):
     assert {(x.feed, x.transport_type, x.date) for x in rows.collect()} == {("wide", None, "2020-01-01"), ("terminal", "ferry", "2020-01-01")}
 
 
+def test_many_pages_share_partitions(spark, endpoints, scratch):
+    resize(scratch, 400)
+    spark.dataSource.register(service(scratch))
+    rows = spark.read.format("made_up_feeds").option("endpoints", following.endpoint_list(endpoints)).option("pageSize", 1).load()
+    assert landed(rows) == expected(400) and 100 < rows.rdd.getNumPartitions() <= following.MOST_PARTITIONS
+
+
 def test_follow_a_growing_service(spark, endpoints, scratch):
     out, checkpoint = f"{scratch}/out", f"{scratch}/checkpoint"
 
