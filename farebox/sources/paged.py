@@ -33,6 +33,8 @@ from farebox.session import workspace
 from farebox.sources.feeds import FERRY, TERMINAL_FIELDS, WIDE_FIELDS
 
 DEFAULT_PAGE_SIZE = 1000
+MOST_TASKS = 400
+ROWS_AT_ONCE = 10_000
 ENDPOINT_SCHEMA = "operator_id bigint, feed string, url string, format string"
 
 
@@ -131,6 +133,7 @@ def count_records(fetcher: Callable[[str], str], address: str) -> int:
 
 def _fetch_pages(fetcher: Callable[[str], str], page_size: int):
     def run(batches):
+        columns = ["operator_id", "feed", "position", "record", "fetched_at"]
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
@@ -138,7 +141,10 @@ def _fetch_pages(fetcher: Callable[[str], str], page_size: int):
                 end = min(row.offset + page_size, row.total)
                 for i, rec in enumerate(fetch_records(fetcher, row.url, row.format, row.offset, end)):
                     out.append((row.operator_id, row.feed, row.offset + i + 1, json.dumps(rec), fetched))
-            yield pd.DataFrame(out, columns=["operator_id", "feed", "position", "record", "fetched_at"])
+                if len(out) >= ROWS_AT_ONCE:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+            yield pd.DataFrame(out, columns=columns)
     return run
 
 
@@ -148,12 +154,13 @@ def fetch_feed_pages(endpoints: DataFrame, page_size: int = DEFAULT_PAGE_SIZE,
 
     Output: feed, operator_id, position, the text fields of both feeds (null
     where a feed lacks them), transport_type ('ferry' on terminal records)
-    and fetched_at.
+    and fetched_at.  A task fetches ``pages_per_task`` pages, or more where
+    that would take over ``MOST_TASKS`` tasks.
     """
     fetcher = fetcher or http_get
     workspace(endpoints.sparkSession)
     # The count requests run once, spread over tasks; their small result is kept for the page plan.
-    tasks = 1 + endpoints.count() // pages_per_task
+    tasks = min(MOST_TASKS, 1 + endpoints.count() // pages_per_task)
     counted = endpoints.repartition(tasks, "operator_id", "feed").mapInPandas(_count_pages(fetcher, page_size),
                                     ENDPOINT_SCHEMA + ", total bigint, pages int").checkpoint()
     n_pages = counted.select(F.coalesce(F.sum("pages"), F.lit(0))).first()[0]
@@ -161,9 +168,10 @@ def fetch_feed_pages(endpoints: DataFrame, page_size: int = DEFAULT_PAGE_SIZE,
                            F.explode(F.sequence(F.lit(0), F.col("pages") - 1)).alias("page"))
     pages = pages.filter(F.col("page") >= 0).withColumn("offset", (F.col("page") * page_size).cast("long"))
     # An explicit partition count: adaptive execution would otherwise merge these
-    # few bytes of page requests into one task.
-    tasks = max(1, math.ceil(n_pages / pages_per_task))
-    spread = pages.repartition(tasks, "operator_id", "feed", "offset")
+    # few bytes of page requests into one task.  Pages that follow each other stay together.
+    tasks = min(MOST_TASKS, max(1, math.ceil(n_pages / pages_per_task)))
+    stretch = F.floor(F.col("page") / pages_per_task)
+    spread = pages.repartition(tasks, "operator_id", "feed", stretch).sortWithinPartitions("operator_id", "feed", "offset")
     raw = spread.select("operator_id", "feed", "url", "format", "total", "offset").mapInPandas(
         _fetch_pages(fetcher, page_size),
         "operator_id bigint, feed string, position bigint, record string, fetched_at timestamp")

@@ -84,3 +84,10 @@ def test_colliding_field_names_fail():
 def test_missing_records_fail(spark):
     with pytest.raises(Exception, match="sent 0 records"):
         paged.fetch_feed_pages(endpoints(spark), page_size=3, fetcher=LostRecords()).collect()
+
+
+def test_many_pages_share_tasks(spark, monkeypatch):
+    monkeypatch.setattr(paged, "MOST_TASKS", 2)
+    out = paged.fetch_feed_pages(endpoints(spark), page_size=1, fetcher=MadeUpService(), pages_per_task=1)
+    assert out.rdd.getNumPartitions() == 2
+    assert sorted((r.feed, r.position) for r in out.collect()) == [("terminal", i) for i in (1, 2, 3)] + [("wide", i) for i in range(1, 8)]
