@@ -51,6 +51,17 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) ->
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def first_per_rare_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """As :func:`first_per_key`, for large tables in which few keys repeat.
+
+    Dropping losers before the shuffle makes every task sort all that it has read, and
+    spill it, for the few rows saved.  Here rows are sorted once, after the shuffle, and
+    come out in the order of ``key``.
+    """
+    earlier = F.lag(F.lit(True)).over(Window.partitionBy(*key).orderBy(*order))
+    return df.withColumn("_earlier", earlier).filter(F.col("_earlier").isNull()).drop("_earlier")
+
+
 def filter_year_range(df: DataFrame, first: int = 2020, last: int = 2024, year_col: str = "year") -> DataFrame:
     """Keep rows whose year lies in ``first``..``last``, both included."""
     return df.filter(F.col(year_col).between(first, last))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.text import WHITESPACE, normalize_mode
-from farebox.operators.cleaning import first_per_key
+from farebox.operators.cleaning import first_per_rare_key
 from farebox.sources import tables
 from farebox.sources.materialized import materialized
 from farebox.sources.tables import write_parquet
@@ -86,13 +86,11 @@ def clean_station_entries(entries: DataFrame, first=FIRST_DAY, last=LAST_DAY) ->
     transport_type, ridership, reported_at.
     """
     kept = entries.filter(in_day_range(F.col("date"), first, last) & valid_ridership(F.col("ridership")))
-    norm = with_normalized_mode(kept)
+    norm = with_normalized_mode(kept).withColumn("year", F.year("date"))
     usable = valid_mode(F.col("transport_type"))
-    winners = first_per_key(norm, STATION_KEY, [usable.desc(), *earliest_report_order()]).filter(usable)
-    return winners.select(
-        "record_id", "station_id", "operator_id", "date", F.year("date").alias("year"),
-        "transport_type", "ridership", "reported_at",
-    )
+    # With the year first, rows come out in the order in which a table in folders by year is written.
+    winners = first_per_rare_key(norm, ("year", *STATION_KEY), [usable.desc(), *earliest_report_order()])
+    return winners.filter(usable).select(*CLEAN_COLUMNS)
 
 
 def classify_station_rows(entries: DataFrame, first=FIRST_DAY, last=LAST_DAY) -> DataFrame:

@@ -46,14 +46,15 @@ def test_no_python_in_the_dashboard_plans(spark, tiny):
 
 
 def test_clean_rows_limit_before_the_shuffle(spark, tiny):
+    """Only the filters limit the rows before the one shuffle: sorting there would spill the whole feed."""
     import re
 
     text = plan_text(stations.clean_station_entries(tables.station_entries(spark, tiny)))
     # Formatted plans number operators from the scan upwards, each with its arguments.
-    nodes = re.findall(r"^\((\d+)\) (\w+)[^\n]*\n(?:[^\n]+\n)*?Arguments: ([^\n]*)", text, re.M)
-    partial = [int(n) for n, op, args in nodes if op == "WindowGroupLimit" and args.rstrip().endswith("Partial")]
-    exchanges = [int(n) for n, op, _ in nodes if op == "Exchange"]
-    assert partial and exchanges and min(partial) < min(exchanges)
+    nodes = re.findall(r"^\((\d+)\) (\w+)", text, re.M)
+    found = {op: [int(n) for n, x in nodes if x == op] for op in ("Filter", "Exchange", "Sort", "WindowGroupLimit")}
+    assert len(found["Exchange"]) == 1 and len(found["Sort"]) == 1 and not found["WindowGroupLimit"]
+    assert min(found["Filter"]) < found["Exchange"][0] < found["Sort"][0]
 
 
 def test_results_survive_repartitioning(spark, tiny):
@@ -101,3 +102,8 @@ def test_materialized_table_is_reused_until_the_input_changes(spark, tiny, scrat
     assert changed != first and len(calls) == 2
     assert spark.read.parquet(changed).count() == 105
     assert materialized(spark, "probe", [src], "v2", build) not in (first, changed)
+
+
+def test_clean_rows_come_in_the_order_of_their_folders(spark, tiny):
+    clean = stations.clean_station_entries(tables.station_entries(spark, tiny))
+    assert clean._jdf.queryExecution().sparkPlan().outputOrdering().head().toString().startswith("year#")
