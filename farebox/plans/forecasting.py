@@ -21,6 +21,7 @@ FITTED_DAYS = 56
 LEVEL_DAYS = 56
 NEAR_DAYS = 28
 TEST_DAY = 15
+ROWS_PER_TASK = 500_000
 
 
 def forecast_week(history: DataFrame) -> DataFrame:
@@ -82,8 +83,14 @@ def estimate_missing_days(clean: DataFrame) -> DataFrame:
     gets none.  Part 'missing' has no actual riders.
     """
     rows = clean.select("station_id", "date", F.col("ridership").cast("double").alias("actual"))
-    spans = rows.groupBy("station_id").agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
-    days = spans.join(rows, ["station_id", "date"], "left").withColumn("day", F.unix_date("date"))
+    # Whole stations go to as many tasks as keep each task's sorts small, however large the table is.
+    rows = rows.repartition(1 + rows.count() // ROWS_PER_TASK, "station_id")
+    # Each row brings the days without a row that follow it.
+    following = F.lead("date").over(Window.partitionBy("station_id").orderBy("date"))
+    until = F.greatest("date", F.date_sub(following, 1))
+    days = rows.withColumn("until", until).select(
+        "station_id", F.posexplode(F.sequence("date", "until")).alias("later", "date"), "actual")
+    days = days.withColumns({"actual": F.when(F.col("later") == 0, F.col("actual")), "day": F.unix_date("date")})
     days = days.withColumn("other", F.when(F.dayofmonth("date") != TEST_DAY, F.col("actual")))
     near = Window.partitionBy("station_id", F.pmod("day", F.lit(7))).orderBy("day").rangeBetween(-NEAR_DAYS, NEAR_DAYS)
     station = Window.partitionBy("station_id")

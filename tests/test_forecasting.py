@@ -79,3 +79,14 @@ def test_estimates_no_worse_than_the_neighbouring_weeks(spark, data_dir, scale):
     error = forecasting.estimate_error(forecasting.estimate_missing_days(clean), clean).first()
     print(error)
     assert error.days and error.estimate_error <= error.neighbour_error
+
+
+def test_missing_days_in_tasks_of_bounded_size(spark, tiny, monkeypatch):
+    clean = clean_rows(spark, tiny)
+    whole = sorted(forecasting.estimate_missing_days(clean).collect(), key=lambda x: (x.station_id, x.date))
+    monkeypatch.setattr(forecasting, "ROWS_PER_TASK", 1000)
+    cut = forecasting.estimate_missing_days(clean)
+    # One exchange by station serves every window.
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "hashpartitioning(station_id" in plan and f", {1 + clean.count() // 1000})" in plan
+    assert sorted(cut.collect(), key=lambda x: (x.station_id, x.date)) == whole
