@@ -12,9 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.quantiles import PLACE_BITS
 from farebox.plans.stations import CLEAN_ROWS_SQL, clean_rows
-from farebox.session import new_run_folder, workspace
+from farebox.session import new_run_folder
 from farebox.sources.materialized import written
 from farebox.sources.tables import write_parquet
 
@@ -26,23 +25,21 @@ def write_pages(clean: DataFrame, path: str, page_rows: int = PAGE_ROWS) -> None
 
     The order is date descending, then station_id ascending.
     """
-    workspace(clean.sparkSession)
-    order = [F.desc("date"), F.asc("station_id")]
-    # A place is the number of the row's range and, below it, its number there.
-    placed = (clean.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_place", F.monotonically_increasing_id()).checkpoint())
-    ranges = placed.groupBy(F.shiftright("_place", PLACE_BITS).alias("_range")).agg(F.count("*").alias("_rows"))
-    before = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")
-    ranges = written(ranges.select("_range", before.alias("_before")), "page-ranges")
-    rows = placed.withColumn("_range", F.shiftright("_place", PLACE_BITS)).join(ranges, "_range")
-    number = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) + 1
-    rows = rows.withColumn("number", number).withColumn("page", F.floor((F.col("number") - 1) / page_rows) + 1)
+    # Numbers of days that rise from the newest day to the oldest.
+    rows = clean.withColumn("_day", -F.unix_date("date"))
+    days = rows.groupBy("_day").agg(F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_day")) - F.col("_rows")
+    days = written(days.select("_day", before.alias("_before")), "page-days")
+    # Each task has whole days, next to each other, so one shuffle and one sort number and store the rows.
+    place = F.row_number().over(Window.partitionBy("_day").orderBy("station_id"))
+    rows = rows.repartitionByRange("_day").withColumn("_place", place).join(F.broadcast(days), "_day")
+    rows = rows.withColumn("number", F.col("_before") + F.col("_place"))
+    rows = rows.withColumn("page", F.floor((F.col("number") - 1) / page_rows) + 1)
     write_parquet(rows.select(*clean.columns, "page", "number"), f"{path}/rows")
 
-    stored, row = clean.sparkSession.read.parquet(f"{path}/rows"), F.struct("date", "station_id")
-    ends = stored.groupBy("page").agg(F.count("*").alias("rows"), F.min_by(row, "number").alias("first"), F.max_by(row, "number").alias("last"))
-    write_parquet(ends.select("page", "rows", *[F.col(f"{end}.{x}").alias(f"{end}_{x}") for end in ("first", "last") for x in ("date", "station_id")]),
-                  f"{path}/index")
+    stored = clean.sparkSession.read.parquet(f"{path}/rows")
+    ends = [end(x, "number").alias(f"{name}_{x}") for name, end in (("first", F.min_by), ("last", F.max_by)) for x in ("date", "station_id")]
+    write_parquet(stored.groupBy("page").agg(F.count("*").alias("rows"), *ends), f"{path}/index")
 
 
 def open_page(spark: SparkSession, path: str, page: int) -> DataFrame:

@@ -68,3 +68,13 @@ def test_renamed_field(spark, scratch):
     spark.createDataFrame([(json.dumps(x),) for x in lines], "value string").write.text(f"{scratch}/feed")
     rows = sorted(map(tuple, feeds.read_renamed_wide_json(spark, f"{scratch}/feed").collect()))
     assert rows == [(1, 7, "2022-01-01", None, "05"), (2, 7, None, None, "6 "), (3, 7, None, "3.0", "2"), (4, 7, None, None, None)]
+
+
+def test_pages_are_stored_with_one_sort(spark, tiny, scratch, monkeypatch):
+    stored = {}
+    write = browsing.write_parquet
+    monkeypatch.setattr(browsing, "write_parquet", lambda df, path: (stored.update({path.rsplit("/", 1)[1]: df}), write(df, path)))
+    browsing.write_pages(clean_rows(spark, tiny), scratch)
+    plans = {name: df._jdf.queryExecution().executedPlan().toString() for name, df in stored.items()}
+    assert plans["rows"].count("Sort [") == 1 and plans["rows"].count("Exchange rangepartitioning") == 1
+    assert "Sort" not in plans["index"]
