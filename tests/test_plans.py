@@ -105,5 +105,5 @@ def test_materialized_table_is_reused_until_the_input_changes(spark, tiny, scrat
 
 
 def test_clean_rows_come_in_the_order_of_their_folders(spark, tiny):
-    clean = stations.clean_station_entries(tables.station_entries(spark, tiny))
-    assert clean._jdf.queryExecution().sparkPlan().outputOrdering().head().toString().startswith("year#")
+    text = plan_text(stations.clean_station_entries(tables.station_entries(spark, tiny)))
+    assert text.split(") Sort\n")[1].split("Arguments: [")[1].startswith("year#")
